@@ -83,8 +83,8 @@ class Pipeline:
 
     @cached_property
     def features(self) -> DataFrame:
-        """Enriched panel with rates and one-year lags."""
-        return panel.lag_features(panel.execution_rates(self.enriched))
+        """Enriched panel with rates and one-year lags (checkpointed: panel-sized)."""
+        return panel.lag_features(panel.execution_rates(self.enriched)).checkpoint(eager=True)
 
     @cached_property
     def function_codes(self) -> DataFrame:
@@ -94,6 +94,11 @@ class Pipeline:
     def model_table(self) -> DataFrame:
         return panel.model_table(self.features, self.function_codes)
 
+    @cached_property
+    def causal_base(self) -> DataFrame:
+        """Model columns for every panel row; each estimate keeps its own complete cases."""
+        return panel.model_table(self.features, self.function_codes, required=["election_year"])
+
     @cached_property
     def flagged(self) -> DataFrame:
         """Rated panel with the whole-panel quantile anomaly flag."""

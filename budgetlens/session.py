@@ -15,13 +15,14 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "budgetlens") -> SparkSession:
+                  app_name: str = "budgetlens", driver_memory: str = "8g") -> SparkSession:
     """Session with adaptive execution, skew-join splitting and no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {
         "spark.ui.enabled": "false",
+        "spark.driver.memory": driver_memory,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
