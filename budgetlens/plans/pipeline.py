@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from budgetlens.operators import consolidate as cons
 from budgetlens.operators import ingest, panel, taxonomy
-from budgetlens.session import checkpoint_dir
+from budgetlens.session import materialize
 from budgetlens.sources.tables import Tables
 
 
@@ -64,8 +64,7 @@ class Pipeline:
         """The budget panel, checkpointed (small: countries × functions × years)."""
         labelled = panel.label_functions(self.consolidated, self.functions)
         built = panel.budget_panel(labelled)
-        checkpoint_dir(self.spark)
-        return built.checkpoint(eager=True)
+        return materialize(built, "panel")
 
     @cached_property
     def rated(self) -> DataFrame:
@@ -84,7 +83,7 @@ class Pipeline:
     @cached_property
     def features(self) -> DataFrame:
         """Enriched panel with rates and one-year lags (checkpointed: panel-sized)."""
-        return panel.lag_features(panel.execution_rates(self.enriched)).checkpoint(eager=True)
+        return materialize(panel.lag_features(panel.execution_rates(self.enriched)), "features")
 
     @cached_property
     def function_codes(self) -> DataFrame:

@@ -85,3 +85,43 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = os.path.join(checkpoint_dir(spark), "outputs")
     return os.path.join(base, name)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Python helpers run inside executor tasks (Arrow-batched UDFs, grouped
+    map functions); they import this package, so a zip of it is added to
+    the context's Python path, written to the shared checkpoint folder.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_dir(spark), f"budgetlens-{os.getpid()}-{id(sc)}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts the lineage (later stages plan against a plain scan and survive
+    executor loss) at the cost of one write of a small, bounded table.
+    """
+    import uuid
+
+    path = os.path.join(checkpoint_dir(df.sparkSession), "stages", f"{label}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
