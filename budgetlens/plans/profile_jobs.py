@@ -19,9 +19,9 @@ CORRELATION_VARIABLES = ["rate_recurrent", "rate_capital", "log_budget", *pn.IND
                          "election_year"]
 
 
-def panel_overview(spark: SparkSession, root: str) -> DataFrame:
+def panel_overview(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Rows, columns, distinct keys, year range and filled/missing cells."""
-    df = Pipeline(spark, root).enriched
+    df = (p or Pipeline(spark, root)).enriched
     cols = df.columns
     filled = sum((F.count(F.col(c)) for c in cols[1:]), F.count(F.col(cols[0])))
     return df.agg(
@@ -43,15 +43,15 @@ def _rated_enriched(p: Pipeline) -> DataFrame:
     return pn.execution_rates(p.enriched)
 
 
-def describe_panel_columns(spark: SparkSession, root: str) -> DataFrame:
+def describe_panel_columns(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Count, mean, spread, quartiles, extremes, missing % and CV per variable."""
-    long = pf.to_long(_rated_enriched(Pipeline(spark, root)), pn.PANEL_KEY, NUMERIC_PANEL)
+    long = pf.to_long(_rated_enriched((p or Pipeline(spark, root))), pn.PANEL_KEY, NUMERIC_PANEL)
     return pf.describe(long)
 
 
-def completeness_by_variable(spark: SparkSession, root: str) -> DataFrame:
+def completeness_by_variable(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Filled share of every panel column with its dictionary entry and band."""
-    p = Pipeline(spark, root)
+    p = (p or Pipeline(spark, root))
     df = _rated_enriched(p)
     cols = df.columns
     row = df.agg(F.count(F.lit(1)).alias("_rows"),
@@ -70,9 +70,9 @@ def completeness_by_variable(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def missing_by_year(spark: SparkSession, root: str) -> DataFrame:
+def missing_by_year(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Missing amount cells per year, with a warning at half or more."""
-    df = Pipeline(spark, root).panel
+    df = (p or Pipeline(spark, root)).panel
     missing = sum((F.count_if(F.col(m).isNull()) for m in pn.MEASURES[1:]),
                   F.count_if(F.col(pn.MEASURES[0]).isNull()))
     return df.groupBy("year").agg(
@@ -98,14 +98,14 @@ def annual_totals(p: Pipeline) -> DataFrame:
     )
 
 
-def annual_execution_totals(spark: SparkSession, root: str) -> DataFrame:
+def annual_execution_totals(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Total planned and spent amounts per country and year with their rates."""
-    return annual_totals(Pipeline(spark, root))
+    return annual_totals((p or Pipeline(spark, root)))
 
 
-def status_bands(spark: SparkSession, root: str) -> DataFrame:
+def status_bands(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Red, amber or green bands of each country-year's execution rates."""
-    totals = annual_totals(Pipeline(spark, root))
+    totals = annual_totals((p or Pipeline(spark, root)))
     return totals.select(
         "country_code", "year",
         pn.status_band(F.col("rate_recurrent_pct"), 60, 80).alias("band_recurrent"),
@@ -113,18 +113,18 @@ def status_bands(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def mean_rate_by_function(spark: SparkSession, root: str) -> DataFrame:
+def mean_rate_by_function(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Mean of row-level rates per country and function (a mean of ratios)."""
-    return Pipeline(spark, root).rated.groupBy("country_code", "function").agg(
+    return (p or Pipeline(spark, root)).rated.groupBy("country_code", "function").agg(
         (100.0 * F.avg("rate_recurrent")).alias("mean_recurrent_pct"),
         (100.0 * F.avg("rate_capital")).alias("mean_capital_pct"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 
 
-def mean_by_year(spark: SparkSession, root: str) -> DataFrame:
+def mean_by_year(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Mean rates per country and year and the year's growth and inflation."""
-    df = _rated_enriched(Pipeline(spark, root))
+    df = _rated_enriched((p or Pipeline(spark, root)))
     return df.groupBy("country_code", "year").agg(
         (100.0 * F.avg("rate_recurrent")).alias("mean_recurrent_pct"),
         (100.0 * F.avg("rate_capital")).alias("mean_capital_pct"),
@@ -133,9 +133,9 @@ def mean_by_year(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def regime_summary(spark: SparkSession, root: str) -> DataFrame:
+def regime_summary(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Mean, median, std and regime shares of both rates in percent."""
-    rated = Pipeline(spark, root).rated
+    rated = (p or Pipeline(spark, root)).rated
     long = rated.select(
         F.inline(F.array(
             F.struct(F.lit("recurrent").alias("rate"), (100.0 * F.col("rate_recurrent")).alias("pct")),
@@ -159,9 +159,9 @@ def regime_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def regime_value_counts(spark: SparkSession, root: str) -> DataFrame:
+def regime_value_counts(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Rows per recurrent regime (null included) and share of all rows."""
-    rated = Pipeline(spark, root).rated
+    rated = (p or Pipeline(spark, root)).rated
     counts = rated.groupBy(pn.regime(100.0 * F.col("rate_recurrent")).alias("regime")).agg(
         F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy())
@@ -176,14 +176,14 @@ def correlation_table(p: Pipeline) -> DataFrame:
     return pf.pearson_pairs(df, CORRELATION_VARIABLES)
 
 
-def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Pairwise-complete Pearson correlation of every pair of panel variables."""
-    return correlation_table(Pipeline(spark, root))
+    return correlation_table((p or Pipeline(spark, root)))
 
 
-def top_correlations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_correlations(spark: SparkSession, root: str, k: int = 10, p: Pipeline | None = None) -> DataFrame:
     """Variables most correlated with the recurrent rate, by |r|."""
-    pairs = correlation_table(Pipeline(spark, root)).filter(
+    pairs = correlation_table((p or Pipeline(spark, root))).filter(
         (F.col("var_a") == "rate_recurrent") & (F.col("var_b") != "rate_recurrent")
         & F.col("r").isNotNull()
     )
@@ -194,16 +194,16 @@ def top_correlations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return ranked.filter(F.col("rank") <= k)
 
 
-def rate_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
+def rate_histogram(spark: SparkSession, root: str, bins: int = 30, p: Pipeline | None = None) -> DataFrame:
     """Equal-width histogram of recurrent rates in percent."""
-    rated = Pipeline(spark, root).rated
+    rated = (p or Pipeline(spark, root)).rated
     pct = rated.select((100.0 * F.col("rate_recurrent")).alias("pct")).filter("pct IS NOT NULL")
     return pf.equal_width_histogram(pct, "pct", bins)
 
 
-def box_stats_by_function(spark: SparkSession, root: str) -> DataFrame:
+def box_stats_by_function(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Box-plot statistics of recurrent rates per function, ordered by median."""
-    rated = Pipeline(spark, root).rated
+    rated = (p or Pipeline(spark, root)).rated
     long = rated.select("function", (100.0 * F.col("rate_recurrent")).alias("value"))
     stats = pf.box_stats(long, "function")
     return stats.select(
@@ -212,9 +212,9 @@ def box_stats_by_function(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def era_distribution(spark: SparkSession, root: str) -> DataFrame:
+def era_distribution(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Per era and indicator, the distribution of country-year means."""
-    df = Pipeline(spark, root).enriched
+    df = (p or Pipeline(spark, root)).enriched
     yearly = df.groupBy("country_code", "year").agg(*[F.avg(c).alias(c) for c in pn.INDICATORS])
     long = pf.to_long(yearly.withColumn("era", pn.period_bucket(F.col("year"))),
                       ["era"], pn.INDICATORS, "indicator", "value").filter("value IS NOT NULL")
@@ -226,9 +226,9 @@ def era_distribution(spark: SparkSession, root: str) -> DataFrame:
              F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max")
 
 
-def kpi_alerts(spark: SparkSession, root: str) -> DataFrame:
+def kpi_alerts(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Headline indicators of the default slice and their alert flags."""
-    sl = filtered_panel(Pipeline(spark, root))
+    sl = filtered_panel((p or Pipeline(spark, root)))
     under = pn.regime(100.0 * F.col("rate_recurrent")) == "under"
     agg = sl.agg(
         (100.0 * F.avg("rate_recurrent")).alias("mean_recurrent_pct"),
@@ -251,7 +251,7 @@ def kpi_alerts(spark: SparkSession, root: str) -> DataFrame:
 def compare_two_functions(spark: SparkSession, root: str, a: str = "SANTE",
                           b: str = "DEFENSE") -> DataFrame:
     """Two functions side by side, per year and overall (one grouping-sets pass)."""
-    df = Pipeline(spark, root).flagged.filter(F.col("function").isin(a, b))
+    df = (p or Pipeline(spark, root)).flagged.filter(F.col("function").isin(a, b))
     return df.groupingSets([["function", "year"], ["function"]], "function", "year").agg(
         (100.0 * F.avg("rate_recurrent")).alias("mean_recurrent_pct"),
         (100.0 * F.avg("rate_capital")).alias("mean_capital_pct"),
@@ -264,9 +264,9 @@ def compare_two_functions(spark: SparkSession, root: str, a: str = "SANTE",
 ERA_RANGES = [("early", 1996, 2001), ("middle", 2006, 2011), ("late", 2018, 2023)]
 
 
-def era_summary(spark: SparkSession, root: str, ranges=ERA_RANGES) -> DataFrame:
+def era_summary(spark: SparkSession, root: str, ranges=ERA_RANGES, p: Pipeline | None = None) -> DataFrame:
     """Unweighted mean of yearly rates per country over named year ranges."""
-    totals = annual_totals(Pipeline(spark, root))
+    totals = annual_totals((p or Pipeline(spark, root)))
     era = None
     for name, lo, hi in ranges:
         cond = F.col("year").between(lo, hi)
@@ -279,9 +279,9 @@ def era_summary(spark: SparkSession, root: str, ranges=ERA_RANGES) -> DataFrame:
     )
 
 
-def election_timeline(spark: SparkSession, root: str) -> DataFrame:
+def election_timeline(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Yearly mean recurrent rate, election flag and the country's overall mean."""
-    df = _rated_enriched(Pipeline(spark, root))
+    df = _rated_enriched((p or Pipeline(spark, root)))
     yearly = df.groupBy("country_code", "year").agg(
         (100.0 * F.avg("rate_recurrent")).alias("mean_rate_pct"),
         F.max("election_year").alias("election_year"),
@@ -290,9 +290,9 @@ def election_timeline(spark: SparkSession, root: str) -> DataFrame:
     return yearly.withColumn("overall_mean_pct", overall)
 
 
-def pivot_rate_matrix(spark: SparkSession, root: str, country: str = "KVR") -> DataFrame:
+def pivot_rate_matrix(spark: SparkSession, root: str, country: str = "KVR", p: Pipeline | None = None) -> DataFrame:
     """Function × year matrix of one country's recurrent rates in percent."""
-    rated = Pipeline(spark, root).rated.filter(F.col("country_code") == country)
+    rated = (p or Pipeline(spark, root)).rated.filter(F.col("country_code") == country)
     years = list(range(pn.FIRST_YEAR, pn.LAST_YEAR + 1))
     wide = rated.groupBy("function").pivot("year", years).agg(
         (100.0 * F.avg("rate_recurrent")))
@@ -301,27 +301,27 @@ def pivot_rate_matrix(spark: SparkSession, root: str, country: str = "KVR") -> D
     return wide.filter(any_value)
 
 
-def top_functions_by_budget(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_functions_by_budget(spark: SparkSession, root: str, k: int = 10, p: Pipeline | None = None) -> DataFrame:
     """The k functions with the largest mean planned recurrent budget per country."""
-    means = Pipeline(spark, root).panel.groupBy("country_code", "function").agg(
+    means = (p or Pipeline(spark, root)).panel.groupBy("country_code", "function").agg(
         F.avg("budget_recurrent").alias("mean_budget")).filter("mean_budget IS NOT NULL")
     ranked = means.withColumn(
         "rank", pf.rank_column([F.col("mean_budget").desc(), F.col("function")], ["country_code"]))
     return ranked.filter(F.col("rank") <= k).select("country_code", "rank", "function", "mean_budget")
 
 
-def rank_functions_by_rate(spark: SparkSession, root: str) -> DataFrame:
+def rank_functions_by_rate(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Functions ordered by median recurrent rate across countries and years."""
     pct = 100.0 * F.col("rate_recurrent")
-    stats = Pipeline(spark, root).rated.groupBy("function").agg(
+    stats = (p or Pipeline(spark, root)).rated.groupBy("function").agg(
         F.avg(pct).alias("mean_pct"), F.percentile(pct, 0.5).alias("median_pct"))
     return stats.withColumn(
         "rank", pf.rank_column([F.col("median_pct").desc_nulls_last(), F.col("function")]))
 
 
-def list_anomalies(spark: SparkSession, root: str) -> DataFrame:
+def list_anomalies(spark: SparkSession, root: str, p: Pipeline | None = None) -> DataFrame:
     """Flagged rows of the default slice and their share of the slice."""
-    sl = filtered_panel(Pipeline(spark, root))
+    sl = filtered_panel((p or Pipeline(spark, root)))
     counts = sl.agg(F.sum("anomaly").alias("flagged"), F.count(F.lit(1)).alias("rows")).first()
     share = 100.0 * counts["flagged"] / counts["rows"] if counts["rows"] else None
     return sl.withColumn("share_pct", F.lit(share).cast("double")).filter(F.col("anomaly") == 1).select(
