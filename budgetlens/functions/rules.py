@@ -9,6 +9,7 @@ every executor evaluates without Python.
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,20 +26,32 @@ class Rule:
     label: str
 
 
-def load_rules(rules: DataFrame, rule_set: str) -> list[Rule]:
-    """Rules of one set in priority order; repeated (set, priority) rows count once."""
-    selected = (
-        rules.filter(F.col("rule_set") == rule_set)
-        .dropDuplicates(["rule_set", "priority"])
-        .select("priority", "pattern", "label")
-    )
-    rows = selected.limit(MAX_RULES + 1).collect()
+_LOADED: "weakref.WeakKeyDictionary[DataFrame, dict[str, list[Rule]]]" = weakref.WeakKeyDictionary()
+
+
+def load_rule_sets(rules: DataFrame) -> dict[str, list[Rule]]:
+    """All rule sets of a rule table, each in priority order (one small read).
+
+    Repeated (set, priority) rows count once. The result is remembered for
+    the same DataFrame object, so a job compiling several sets reads once.
+    """
+    if rules in _LOADED:
+        return _LOADED[rules]
+    rows = (rules.dropDuplicates(["rule_set", "priority"])
+            .select("rule_set", "priority", "pattern", "label")
+            .limit(MAX_RULES + 1).collect())
     if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
-    return sorted(
-        (Rule(r["priority"], r["pattern"], r["label"]) for r in rows),
-        key=lambda r: r.priority,
-    )
+        raise ValueError(f"rule table has more than {MAX_RULES} rules")
+    sets: dict[str, list[Rule]] = {}
+    for r in sorted(rows, key=lambda r: (r["rule_set"], r["priority"])):
+        sets.setdefault(r["rule_set"], []).append(Rule(r["priority"], r["pattern"], r["label"]))
+    _LOADED[rules] = sets
+    return sets
+
+
+def load_rules(rules: DataFrame, rule_set: str) -> list[Rule]:
+    """Rules of one set in priority order."""
+    return list(load_rule_sets(rules).get(rule_set, []))
 
 
 def first_match(col: Column, rules: list[Rule], value: str = "label") -> Column:
