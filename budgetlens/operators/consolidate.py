@@ -9,7 +9,7 @@ both with map-side partial aggregation, and no join chain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetlens.session import join_lookup
@@ -39,39 +39,56 @@ def report_sums(lines: DataFrame, canonical: DataFrame) -> DataFrame:
     ).agg(F.sum("amount").alias("amount"))
 
 
+def report_ranks(reports: DataFrame) -> DataFrame:
+    """Rank of each report within its administration, oldest first.
+
+    Order: (vintage, release, received_at, report_id). The window runs per
+    administration, a handful of reports each.
+    """
+    w = Window.partitionBy("admin_code").orderBy("vintage", "release", "received_at", "report_id")
+    return reports.select("report_id", "admin_code", "vintage",
+                          F.row_number().over(w).cast("long").alias("report_rank"))
+
+
 def with_report_order(sums: DataFrame, reports: DataFrame) -> DataFrame:
-    """Attach the report's (vintage, release, received_at) ordering fields."""
-    order = reports.select("report_id", "vintage", "release", "received_at")
-    return join_lookup(sums, order, "report_id")
+    """Attach the report's rank within its administration (and its vintage)."""
+    ranks = report_ranks(reports).drop("admin_code")
+    return join_lookup(sums, ranks, "report_id")
 
 
-def newest_non_null(sums: DataFrame, key: list[str]) -> DataFrame:
+# Ranks stay below this bound; a present amount outranks every missing one.
+_RANK_SPAN = 1 << 40
+
+
+def newest_non_null(sums: DataFrame, key: list[str], ranks: DataFrame | None = None) -> DataFrame:
     """Per key, the amount of the greatest report having a non-null amount.
 
     Reports are ordered by (vintage, release, received_at, report_id). A key
     whose amounts are all null keeps a null amount and its newest report.
-    ``n_reports`` counts the reports carrying the key.
+    ``n_reports`` counts the reports carrying the key. The choice is one
+    hash aggregation over fixed-width values: an order code that puts any
+    present amount above every missing one, ``max`` of it, and the amount
+    at it (``max_by``). The winning report's id is looked up by rank.
     """
-    best = F.max(
-        F.struct(
-            F.col("amount").isNotNull().alias("has_amount"),
-            "vintage", "release", "received_at", "report_id", "amount",
-        )
-    )
-    return sums.groupBy(*key).agg(
-        best.alias("best"), F.count(F.lit(1)).alias("n_reports")
-    ).select(
-        *key,
-        F.col("best.amount").alias("amount"),
-        F.col("best.report_id").alias("source_report_id"),
-        "n_reports",
-    )
+    code = F.when(F.col("amount").isNotNull(), F.lit(_RANK_SPAN)).otherwise(F.lit(0)) \
+        + F.col("report_rank")
+    best = sums.withColumn("_code", code).groupBy(*key).agg(
+        F.max("_code").alias("_best"),
+        F.max_by("amount", "_code").alias("amount"),
+        F.count(F.lit(1)).alias("n_reports"),
+    ).withColumn("report_rank", F.col("_best") % F.lit(_RANK_SPAN))
+    if ranks is None:
+        ranks = sums.select("admin_code", "report_rank", "report_id").distinct()
+    ids = ranks.select("admin_code", "report_rank", F.col("report_id").alias("source_report_id"))
+    return join_lookup(best, ids, ["admin_code", "report_rank"]).select(
+        *key, "amount", "source_report_id", "n_reports")
 
 
 def consolidate(lines: DataFrame, canonical: DataFrame, reports: DataFrame) -> DataFrame:
     """Consolidated long table: one amount per (admin, label, year, measure)."""
     sums = with_report_order(report_sums(lines, canonical), reports)
-    return newest_non_null(sums, KEY + ["country_code"]).select(*CONSOLIDATED_COLUMNS)
+    return newest_non_null(sums, KEY + ["country_code"], report_ranks(reports)).select(
+        *CONSOLIDATED_COLUMNS)
 
 
 def merge_two_vintages(lines: DataFrame, canonical: DataFrame, reports: DataFrame,
@@ -87,7 +104,7 @@ def merge_two_vintages(lines: DataFrame, canonical: DataFrame, reports: DataFram
         report_sums(lines.filter(F.col("measure") == measure), canonical), reports
     ).filter(F.col("vintage").isin(older, newer))
     per_vintage = newest_non_null(
-        sums, ["admin_code", "canonical_label", "year", "vintage"]
+        sums, ["admin_code", "canonical_label", "year", "vintage"], report_ranks(reports)
     )
     key = ["admin_code", "canonical_label", "year"]
     is_old = F.col("vintage") == older

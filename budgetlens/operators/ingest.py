@@ -24,12 +24,23 @@ CAPTION_WORD = "TABLEAU"
 HEADING_PATTERN = "^(?:[A-Z]|[IVX]+)\\.\\s"
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+# Columns the consolidation needs from a line.
+CONSOLIDATION_COLUMNS = ["line_id", "report_id", "admin_code", "country_code",
+                         "ministry_label", "year", "measure", "amount_text"]
+
+
+def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``line_id``: re-delivered copies are identical, keep one.
 
-    A hash shuffle on ``line_id`` with map-side partial de-duplication.
+    Because copies are identical, a plain ``distinct`` over the wanted
+    columns (which include ``line_id``) is the same as de-duplicating by
+    ``line_id``; it lets Catalyst prune the other columns at the scan and
+    runs as a hash aggregation with map-side de-duplication.
     """
-    return lines.dropDuplicates(["line_id"])
+    columns = list(columns or lines.columns)
+    if "line_id" not in columns:
+        columns = ["line_id", *columns]
+    return lines.select(*columns).distinct()
 
 
 def label_table(lines: DataFrame) -> DataFrame:
@@ -54,25 +65,35 @@ def parse_lines(lines: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     printed label, which may be null). ``raw`` (the lines before
     de-duplication, same labels) lets the label table skip the shuffle.
     """
-    labels, small = bounded_lookup(label_table(lines if raw is None else raw))
-    right = F.broadcast(labels) if small else labels
-    joined = lines.join(
-        right.withColumnRenamed("ministry_label", "_label"),
-        lines["ministry_label"].eqNullSafe(F.col("_label")),
-        "left",
-    ).drop("_label")
-    amount = parse_amount(F.col("amount_text"))
-    return joined.withColumns(
-        {
-            "amount": amount,
-            "parse_ok": amount.isNotNull() | is_blank(F.col("amount_text")),
-        }
-    )
-
-
-def ingest_lines(lines: DataFrame) -> DataFrame:
-    """Distinct, parsed execution lines (ingest columns and ``is_ministry``)."""
-    return parse_lines(distinct_lines(lines), lines).select(*INGEST_COLUMNS, "is_ministry")
+    out = lines
+    if "ministry_label" in lines.columns:
+        labels, small = bounded_lookup(label_table(lines if raw is None else raw))
+        right = F.broadcast(labels) if small else labels
+        out = out.join(
+            right.withColumnRenamed("ministry_label", "_label"),
+            out["ministry_label"].eqNullSafe(F.col("_label")),
+            "left",
+        ).drop("_label")
+    if "amount_text" in lines.columns:
+        amount = parse_amount(F.col("amount_text"))
+        out = out.withColumns(
+            {
+                "amount": amount,
+                "parse_ok": amount.isNotNull() | is_blank(F.col("amount_text")),
+            }
+        )
+    return out
+
+
+def ingest_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct, parsed execution lines with ``label_norm``, ``amount``, flags.
+
+    ``columns`` limits the raw columns kept (and read); by default all.
+    """
+    out = parse_lines(distinct_lines(lines, columns), lines)
+    if columns is None:
+        return out.select(*INGEST_COLUMNS, "is_ministry")
+    return out
 
 
 def is_ministry_label(norm) -> F.Column:

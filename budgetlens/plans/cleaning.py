@@ -34,13 +34,16 @@ def ingest_execution_lines(spark: SparkSession, root: str, out: str | None = Non
 
 def parse_amount_text(spark: SparkSession, root: str) -> DataFrame:
     """Printed amount text of every distinct line and its parsed value."""
-    return Pipeline(spark, root).lines.select("line_id", "amount_text", "amount")
+    raw = Pipeline(spark, root).tables.execution_lines
+    return ingest.ingest_lines(raw, ["line_id", "amount_text"]).select(
+        "line_id", "amount_text", "amount")
 
 
 def normalize_ministry_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct printed label, its normalised form and its line count."""
     return (
-        Pipeline(spark, root).lines.groupBy("ministry_label")
+        ingest.ingest_lines(Pipeline(spark, root).tables.execution_lines,
+                            ["line_id", "ministry_label"]).groupBy("ministry_label")
         .agg(F.first("label_norm").alias("label_norm"),
              F.count(F.lit(1)).alias("n_lines"))
         .select("ministry_label", "label_norm", "n_lines")

@@ -36,7 +36,9 @@ class Pipeline:
 
     @cached_property
     def ministry_lines(self) -> DataFrame:
-        return ingest.ministry_lines(self.lines)
+        """Distinct ministry lines with only the columns consolidation reads."""
+        return ingest.ministry_lines(
+            ingest.ingest_lines(self.tables.execution_lines, ingest.CONSOLIDATION_COLUMNS))
 
     @cached_property
     def rules(self) -> DataFrame:

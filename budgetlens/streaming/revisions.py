@@ -104,7 +104,8 @@ def merge_sums(old: DataFrame | None, new: DataFrame) -> DataFrame:
 def consolidated_from_sums(sums: DataFrame, reports: DataFrame) -> DataFrame:
     as_amount = sums.select(*SUM_KEY, F.when(F.col("has_amount"), F.col("amount_sum")).alias("amount"))
     ordered = cons.with_report_order(as_amount, reports)
-    return cons.newest_non_null(ordered, cons.KEY + ["country_code"]).select(
+    return cons.newest_non_null(ordered, cons.KEY + ["country_code"],
+                                cons.report_ranks(reports)).select(
         *cons.CONSOLIDATED_COLUMNS)
 
 

@@ -6,13 +6,14 @@ from budgetlens.operators import consolidate as cons
 
 LINE_SCHEMA = ("report_id string, admin_code string, country_code string, label_norm string, "
                "year int, measure string, amount double")
-REPORT_SCHEMA = "report_id string, vintage int, release int, received_at timestamp_ntz"
+REPORT_SCHEMA = "report_id string, admin_code string, vintage int, release int, received_at timestamp_ntz"
 
 
 def _reports(spark):
     d = dt.datetime(2020, 1, 1)
     return spark.createDataFrame([
-        ("R05", 2005, 1, d), ("R14", 2014, 1, d), ("R14b", 2014, 2, d), ("R23", 2023, 1, d),
+        ("R05", "A", 2005, 1, d), ("R14", "A", 2014, 1, d), ("R14b", "A", 2014, 2, d),
+        ("R23", "A", 2023, 1, d),
     ], REPORT_SCHEMA)
 
 
