@@ -249,7 +249,7 @@ def kpi_alerts(spark: SparkSession, root: str, p: Pipeline | None = None) -> Dat
 
 
 def compare_two_functions(spark: SparkSession, root: str, a: str = "SANTE",
-                          b: str = "DEFENSE") -> DataFrame:
+                          b: str = "DEFENSE", p: Pipeline | None = None) -> DataFrame:
     """Two functions side by side, per year and overall (one grouping-sets pass)."""
     df = (p or Pipeline(spark, root)).flagged.filter(F.col("function").isin(a, b))
     return df.groupingSets([["function", "year"], ["function"]], "function", "year").agg(
