@@ -55,37 +55,35 @@ def describe(long: DataFrame, key: str = "variable") -> DataFrame:
 def pearson_pairs(df: DataFrame, variables: list[str]) -> DataFrame:
     """Pearson r and pair count for every ordered pair of ``variables``.
 
-    Each unordered pair is one set of ``regr_*`` aggregates over the rows
-    where both are present, all in a single pass; the result is turned into
-    rows with ``inline``. r is null with fewer than two pairs or a constant
-    side.
+    Each row is projected to one (pair, x, y) entry per unordered pair and
+    the entries are grouped by pair: four ``regr_*`` aggregates over the rows
+    where both are present. The projection and the partial aggregate stay in
+    one code-generated stage and the shuffle carries one buffer per pair and
+    task, so the cost is linear in rows × pairs without a wide aggregate whose
+    generated code grows with the square of the variable count. r is null
+    with fewer than two pairs or a constant side.
     """
-    aggs = []
-    names = []
-    for i, a in enumerate(variables):
-        for b in variables[i:]:
-            ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            tag = f"{i}_{variables.index(b)}"
-            aggs += [
-                F.regr_count(ya, xb).alias(f"n_{tag}"),
-                F.regr_sxy(ya, xb).alias(f"sxy_{tag}"),
-                F.regr_sxx(ya, xb).alias(f"sxx_{tag}"),
-                F.regr_syy(ya, xb).alias(f"syy_{tag}"),
-            ]
-            names.append((a, b, tag))
-    wide = df.agg(*aggs)
-    entries = []
-    for a, b, tag in names:
-        n = F.col(f"n_{tag}")
-        denom = F.sqrt(F.col(f"sxx_{tag}") * F.col(f"syy_{tag}"))
-        r = F.when((n >= 2) & (denom > 0), F.col(f"sxy_{tag}") / denom)
-        r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
-        entries.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),
-                                r.alias("r"), n.alias("n_pairs")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("var_a"), F.lit(a).alias("var_b"),
-                                    r.alias("r"), n.alias("n_pairs")))
-    return wide.select(F.inline(F.array(*entries)))
+    pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i:]]
+    entries = F.array(*[
+        F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y"))
+        for k, (a, b) in enumerate(pairs)])
+    sums = (df.select(F.inline(entries))
+            .groupBy("pair")
+            .agg(F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+                 F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy")))
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / denom)
+    r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    a = F.element_at(names_a, F.col("pair") + 1)
+    b = F.element_at(names_b, F.col("pair") + 1)
+    both = F.array(F.struct(a.alias("var_a"), b.alias("var_b")),
+                   F.struct(b.alias("var_a"), a.alias("var_b")))
+    ordered = F.when(a == b, F.slice(both, 1, 1)).otherwise(both)
+    return (sums.select(F.explode(ordered).alias("o"), r.alias("r"), F.col("n").alias("n_pairs"))
+            .select("o.var_a", "o.var_b", "r", "n_pairs"))
 
 
 def equal_width_histogram(values: DataFrame, col: str, bins: int = 30) -> DataFrame:

@@ -223,6 +223,115 @@ FROM (
   FROM sliced
 )""")
 
+# Variables correlated pairwise, and the numeric and all columns profiled.
+CORRELATED = ["rate_recurrent", "rate_capital", "log_budget",
+              *[i.lower() for i in INDICATORS], "election_year"]
+AMOUNTS = ["budget_recurrent", "exec_recurrent", "budget_capital", "exec_capital"]
+DESCRIBED = [*AMOUNTS, *[i.lower() for i in INDICATORS], "election_year",
+             "rate_recurrent", "rate_capital"]
+ALL_COLUMNS = ["country_code", "function", "year", *DESCRIBED]
+
+
+def _unpivot(columns: list[str], cast: str, nulls: bool) -> str:
+    """Long (rid, var, val) rows of the rated and enriched panel."""
+    keep = "INCLUDE NULLS" if nulls else "EXCLUDE NULLS"
+    cols = ", ".join(f"CAST({c} AS {cast}) AS {c}" for c in columns)
+    return f"""
+, wide AS (
+  SELECT row_number() OVER () AS rid, {cols}
+  FROM (SELECT e.*, r.rate_recurrent, r.rate_capital,
+          ln(1 + CASE WHEN e.budget_recurrent > 0 THEN e.budget_recurrent
+                    WHEN e.budget_recurrent IS NOT NULL THEN 0 END) AS log_budget
+        FROM enriched e JOIN rated r USING (country_code, function, year))
+),
+long AS (SELECT * FROM wide UNPIVOT {keep} (val FOR var IN ({", ".join(columns)})))"""
+
+
+PAIRWISE_PEARSON = with_profile_chain(_unpivot(CORRELATED, "DOUBLE", False) + """,
+pearson AS (
+  SELECT a.var AS var_a, b.var AS var_b,
+    CASE WHEN count(*) >= 2 AND var_pop(a.val) > 0 AND var_pop(b.val) > 0
+         THEN greatest(-1.0, least(1.0, corr(a.val, b.val))) END AS r,
+    CAST(count(*) AS BIGINT) AS n_pairs
+  FROM long a JOIN long b USING (rid) GROUP BY ALL
+)
+SELECT * FROM pearson""")
+
+STRONGEST_RATE_CORRELATIONS = PAIRWISE_PEARSON.replace("SELECT * FROM pearson", """
+SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, var_b) AS INTEGER) AS rank,
+  var_b AS variable, r, n_pairs
+FROM pearson WHERE var_a = 'rate_recurrent' AND var_b <> 'rate_recurrent' AND r IS NOT NULL
+ORDER BY rank LIMIT 10""")
+
+NUMERIC_COLUMN_SUMMARY = with_profile_chain(_unpivot(DESCRIBED, "DOUBLE", True) + """
+SELECT var AS variable, CAST(count(val) AS BIGINT) AS n, avg(val) AS mean, stddev_samp(val) AS std,
+  min(val) AS min, quantile_cont(val, 0.25) AS q25, quantile_cont(val, 0.5) AS median,
+  quantile_cont(val, 0.75) AS q75, max(val) AS max,
+  100.0 * count_if(val IS NULL) / count(*) AS missing_pct,
+  CASE WHEN avg(val) <> 0 THEN 100.0 * stddev_samp(val) / abs(avg(val)) END AS cv
+FROM long GROUP BY var""")
+
+VARIABLE_COMPLETENESS = with_profile_chain(_unpivot(ALL_COLUMNS, "VARCHAR", True) + """
+SELECT l.var AS variable, 100.0 * count(l.val) / count(*) AS filled_pct,
+  CAST(count(*) - count(l.val) AS BIGINT) AS n_missing, d.vtype, d.category,
+  CASE WHEN 100.0 * count(l.val) / count(*) < 60 THEN 'low'
+       WHEN 100.0 * count(l.val) / count(*) < 80 THEN 'medium' ELSE 'high' END AS band
+FROM long l LEFT JOIN variable_dictionary d ON d.variable = l.var
+GROUP BY l.var, d.vtype, d.category""")
+
+PANEL_SIZE_OVERVIEW = with_profile_chain("""
+SELECT CAST(count(*) AS BIGINT) AS n_rows, 19 AS n_columns,
+  CAST(count(DISTINCT country_code) AS BIGINT) AS n_countries,
+  CAST(count(DISTINCT function) AS BIGINT) AS n_functions,
+  CAST(count(DISTINCT year) AS BIGINT) AS n_years,
+  min(year) AS year_min, max(year) AS year_max,
+  CAST(""" + " + ".join(f"count({c})" for c in [
+      "country_code", "function", "year", *AMOUNTS, *[i.lower() for i in INDICATORS],
+      "election_year"]) + """ AS BIGINT) AS filled_cells,
+  CAST(19 * count(*) - (""" + " + ".join(f"count({c})" for c in [
+      "country_code", "function", "year", *AMOUNTS, *[i.lower() for i in INDICATORS],
+      "election_year"]) + """) AS BIGINT) AS missing_cells
+FROM enriched""")
+
+RATE_BOX_STATS_BY_FUNCTION = with_profile_chain("""
+, vals AS (SELECT function, 100.0 * rate_recurrent AS v FROM rated WHERE rate_recurrent IS NOT NULL),
+quart AS (
+  SELECT function, CAST(count(*) AS BIGINT) AS n, quantile_cont(v, 0.25) AS q1,
+    quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+  FROM vals GROUP BY function
+),
+whisk AS (
+  SELECT q.*, q.q3 - q.q1 AS iqr,
+    min(v.v) FILTER (WHERE v.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_lo,
+    max(v.v) FILTER (WHERE v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_hi
+  FROM quart q JOIN vals v USING (function) GROUP BY ALL
+)
+SELECT w.function, w.n, w.q1, w.median, w.q3, w.whisker_lo, w.whisker_hi,
+  CAST(count_if(v.v < w.whisker_lo OR v.v > w.whisker_hi) AS BIGINT) AS n_outliers,
+  CAST(row_number() OVER (ORDER BY w.median, w.function) AS INTEGER) AS "order"
+FROM whisk w JOIN vals v USING (function)
+GROUP BY w.function, w.n, w.q1, w.median, w.q3, w.whisker_lo, w.whisker_hi""")
+
+INDICATOR_DISTRIBUTION_BY_ERA = with_profile_chain("""
+, yearly AS (
+  UNPIVOT (
+    SELECT country_code, year, """ + ", ".join(
+        f"avg({i.lower()}) AS {i.lower()}" for i in INDICATORS) + """
+    FROM enriched GROUP BY country_code, year
+  ) ON """ + ", ".join(i.lower() for i in INDICATORS) + """ INTO NAME indicator VALUE v
+)
+SELECT CASE WHEN year <= 2005 THEN '1996-2005' WHEN year <= 2015 THEN '2006-2015'
+            ELSE '2016-2023' END AS era, indicator,
+  CAST(count(v) AS BIGINT) AS n, min(v) AS min, quantile_cont(v, 0.25) AS q1,
+  quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max
+FROM yearly GROUP BY ALL HAVING count(v) > 0""")
+
+COUNTRY_RATE_MATRIX = with_profile_chain("""
+SELECT function, """ + ",\n  ".join(
+    f'100.0 * avg(rate_recurrent) FILTER (WHERE year = {y}) AS "{y}"' for y in range(1996, 2024)) + """
+FROM rated WHERE country_code = 'KVR'
+GROUP BY function HAVING count(rate_recurrent) > 0""")
+
 SQL_BY_JOB = {
     "replace_faulty_series": REPAIRED_MACRO_SERIES,
     "attach_macro_indicators": PANEL_WITH_INDICATORS,
@@ -242,4 +351,12 @@ SQL_BY_JOB = {
     "compare_two_functions": TWO_FUNCTION_COMPARISON,
     "list_anomalies": FLAGGED_ANOMALY_LIST,
     "kpi_alerts": SLICE_KPI_ALERTS,
+    "correlation_matrix": PAIRWISE_PEARSON,
+    "top_correlations": STRONGEST_RATE_CORRELATIONS,
+    "describe_panel_columns": NUMERIC_COLUMN_SUMMARY,
+    "completeness_by_variable": VARIABLE_COMPLETENESS,
+    "panel_overview": PANEL_SIZE_OVERVIEW,
+    "box_stats_by_function": RATE_BOX_STATS_BY_FUNCTION,
+    "era_distribution": INDICATOR_DISTRIBUTION_BY_ERA,
+    "pivot_rate_matrix": COUNTRY_RATE_MATRIX,
 }
