@@ -220,6 +220,54 @@ FROM (
   UNION ALL SELECT 'capital', 100.0 * rate_capital FROM rated
 ) WHERE pct IS NOT NULL GROUP BY rate""")
 
+FUNCTION_LABEL_COVERAGE = "WITH" + LINES_CTE + "," + classified_cte() + """
+SELECT function, n_labels, 100.0 * n_labels / sum(n_labels) OVER () AS share_pct,
+  100.0 * coalesce(sum(n_labels) FILTER (WHERE function = 'NON_CLASSIFIE') OVER (), 0)
+    / sum(n_labels) OVER () AS unclassified_pct,
+  CASE WHEN 100.0 * coalesce(sum(n_labels) FILTER (WHERE function = 'NON_CLASSIFIE') OVER (), 0)
+         / sum(n_labels) OVER () > 5 THEN 'fail'
+       WHEN 100.0 * coalesce(sum(n_labels) FILTER (WHERE function = 'NON_CLASSIFIE') OVER (), 0)
+         / sum(n_labels) OVER () > 2 THEN 'warn' ELSE 'pass' END AS verdict
+FROM (SELECT function, CAST(count(DISTINCT canonical_label) AS BIGINT) AS n_labels
+      FROM classified GROUP BY function)"""
+
+OLD_AND_NEW_TAXONOMY_GAPS = "WITH" + LINES_CTE + """,
+labels AS (SELECT DISTINCT canonical_label FROM canon),
+matched AS (
+  SELECT l.canonical_label,
+    EXISTS (SELECT 1 FROM rules r WHERE r.rule_set = 'function_v1'
+            AND regexp_matches(l.canonical_label, r.pattern)) AS m_old,
+    EXISTS (SELECT 1 FROM rules r WHERE r.rule_set = 'function_v2'
+            AND regexp_matches(l.canonical_label, r.pattern)) AS m_new
+  FROM labels l
+)
+SELECT CAST(count(*) AS BIGINT) AS n_labels,
+  CAST(count_if(NOT m_old) AS BIGINT) AS unclassified_old,
+  CAST(count_if(NOT m_new) AS BIGINT) AS unclassified_new,
+  100.0 * count_if(NOT m_old) / count(*) AS pct_old,
+  100.0 * count_if(NOT m_new) / count(*) AS pct_new,
+  100.0 * count_if(NOT m_new) / count(*) - 100.0 * count_if(NOT m_old) / count(*) AS difference_pct
+FROM matched"""
+
+FUNCTION_MEMBERS = "WITH" + LINES_CTE + "," + classified_cte() + """
+SELECT function, list_sort(list(DISTINCT canonical_label)) AS members,
+  CAST(count(DISTINCT canonical_label) AS BIGINT) AS n_members
+FROM classified GROUP BY function"""
+
+TWO_VINTAGE_MERGE = "WITH" + LINES_CTE + "," + CONSOLIDATED_CTE + """,
+vintage_sums AS (
+  SELECT s.admin_code, s.canonical_label, CAST(s.year AS INTEGER) AS year, rf.vintage, s.amount,
+    row_number() OVER (PARTITION BY s.admin_code, s.canonical_label, s.year, rf.vintage
+      ORDER BY (s.amount IS NOT NULL) DESC, rf.release DESC NULLS LAST,
+               rf.received_at DESC NULLS LAST, s.report_id DESC) AS rn
+  FROM report_sums s JOIN report_files rf USING (report_id)
+  WHERE s.measure = 'budget_recurrent' AND rf.vintage IN (2005, 2014)
+)
+SELECT admin_code, canonical_label, year,
+  coalesce(max(amount) FILTER (WHERE vintage = 2014), max(amount) FILTER (WHERE vintage = 2005)) AS amount,
+  bool_or(vintage = 2005) AS in_old, bool_or(vintage = 2014) AS in_new
+FROM vintage_sums WHERE rn = 1 GROUP BY admin_code, canonical_label, year"""
+
 SQL_BY_JOB = {
     "parse_amount_text": PARSE_AMOUNT_TEXT,
     "normalize_ministry_labels": NORMALIZE_MINISTRY_LABELS,
@@ -238,4 +286,8 @@ SQL_BY_JOB = {
     "unpivot_macro_series": UNPIVOT_MACRO_SERIES,
     "period_bucket": PERIOD_BUCKET,
     "regime_summary": REGIME_SUMMARY,
+    "taxonomy_coverage": FUNCTION_LABEL_COVERAGE,
+    "compare_taxonomies": OLD_AND_NEW_TAXONOMY_GAPS,
+    "category_members": FUNCTION_MEMBERS,
+    "merge_two_vintages": TWO_VINTAGE_MERGE,
 }

@@ -332,6 +332,55 @@ SELECT function, """ + ",\n  ".join(
 FROM rated WHERE country_code = 'KVR'
 GROUP BY function HAVING count(rate_recurrent) > 0""")
 
+MODEL_TABLE_CTE = """
+, codes AS (
+  SELECT function, CAST(row_number() OVER (ORDER BY function COLLATE "C") - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT function FROM panel)
+),
+model AS (
+  SELECT e.country_code, e.function, e.year,
+    CASE WHEN r.rate_recurrent IS NOT NULL THEN least(100.0 * r.rate_recurrent, 300) END
+      AS rate_recurrent_pct,
+    CASE WHEN r.rate_capital IS NOT NULL THEN least(100.0 * r.rate_capital, 300) END
+      AS rate_capital_pct,
+    ln(1 + CASE WHEN e.budget_recurrent > 0 THEN e.budget_recurrent
+                WHEN e.budget_recurrent IS NOT NULL THEN 0 END) AS log_budget,
+    c.code AS function_code, e.election_year, """ + ", ".join(
+        f"e.{i.lower()}" for i in INDICATORS) + """
+  FROM enriched e JOIN rated r USING (country_code, function, year)
+  JOIN codes c USING (function)
+  WHERE r.rate_recurrent IS NOT NULL AND e.election_year IS NOT NULL
+    AND """ + " AND ".join(f"e.{i.lower()} IS NOT NULL" for i in INDICATORS) + """
+)"""
+
+MODEL_TABLE = with_profile_chain(MODEL_TABLE_CTE + """
+SELECT country_code, function, year, rate_recurrent_pct, rate_capital_pct, log_budget,
+  function_code, election_year FROM model""")
+
+TRAIN_TEST_YEARS = with_profile_chain(MODEL_TABLE_CTE + """
+SELECT country_code, function, year, CASE WHEN year <= 2015 THEN 'train' ELSE 'test' END AS split
+FROM model WHERE year <= 2023""")
+
+STANDARDIZED_INDICATORS = with_profile_chain(MODEL_TABLE_CTE + """,
+long AS (
+  SELECT * FROM model UNPIVOT INCLUDE NULLS (x FOR variable IN (""" + ", ".join(
+      i.lower() for i in INDICATORS) + """))
+)
+SELECT country_code, function, year, variable,
+  CASE WHEN stddev_pop(x) OVER w = 0 THEN 0.0
+       ELSE (x - avg(x) OVER w) / stddev_pop(x) OVER w END AS z
+FROM long WINDOW w AS (PARTITION BY variable)""")
+
+MEDIAN_IMPUTED_INDICATORS = with_profile_chain("""
+, long AS (
+  SELECT country_code, function, year, variable, x FROM enriched
+  UNPIVOT INCLUDE NULLS (x FOR variable IN (""" + ", ".join(i.lower() for i in INDICATORS) + """))
+),
+med AS (SELECT variable, quantile_cont(x, 0.5) AS m FROM long GROUP BY variable)
+SELECT country_code, function, year, variable, coalesce(x, m) AS value,
+  x IS NULL AND m IS NOT NULL AS imputed
+FROM long JOIN med USING (variable)""")
+
 SQL_BY_JOB = {
     "replace_faulty_series": REPAIRED_MACRO_SERIES,
     "attach_macro_indicators": PANEL_WITH_INDICATORS,
@@ -359,4 +408,8 @@ SQL_BY_JOB = {
     "box_stats_by_function": RATE_BOX_STATS_BY_FUNCTION,
     "era_distribution": INDICATOR_DISTRIBUTION_BY_ERA,
     "pivot_rate_matrix": COUNTRY_RATE_MATRIX,
+    "model_features": MODEL_TABLE,
+    "temporal_split": TRAIN_TEST_YEARS,
+    "standardize_features": STANDARDIZED_INDICATORS,
+    "impute_median": MEDIAN_IMPUTED_INDICATORS,
 }
