@@ -56,19 +56,27 @@ def label_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+def label_lookup(lines: DataFrame) -> tuple[DataFrame, bool]:
+    """The distinct-label table, persisted, and whether it may be broadcast."""
+    return bounded_lookup(label_table(lines))
+
+
+def parse_lines(lines: DataFrame, raw: DataFrame | None = None,
+                labels: tuple[DataFrame, bool] | None = None) -> DataFrame:
     """Add ``label_norm``, ``is_ministry``, ``amount`` and ``parse_ok``.
 
     ``parse_ok`` is false only when some text was printed but is not a
     plain decimal; blank amounts are simply missing. Labels come from the
     distinct-label table, broadcast after a size check (null-safe on the
-    printed label, which may be null). ``raw`` (the lines before
-    de-duplication, same labels) lets the label table skip the shuffle.
+    printed label, which may be null). ``labels`` is that table when the
+    caller already built it (see ``label_lookup``); otherwise it is built
+    from ``raw`` (the lines before de-duplication, same labels), which
+    skips the de-duplication shuffle.
     """
     out = lines
     if "ministry_label" in lines.columns:
-        labels, small = bounded_lookup(label_table(lines if raw is None else raw))
-        right = F.broadcast(labels) if small else labels
+        table, small = labels or label_lookup(lines if raw is None else raw)
+        right = F.broadcast(table) if small else table
         out = out.join(
             right.withColumnRenamed("ministry_label", "_label"),
             out["ministry_label"].eqNullSafe(F.col("_label")),
@@ -85,12 +93,14 @@ def parse_lines(lines: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     return out
 
 
-def ingest_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def ingest_lines(lines: DataFrame, columns: list[str] | None = None,
+                 labels: tuple[DataFrame, bool] | None = None) -> DataFrame:
     """Distinct, parsed execution lines with ``label_norm``, ``amount``, flags.
 
     ``columns`` limits the raw columns kept (and read); by default all.
+    ``labels`` is a prebuilt ``label_lookup`` of the same lines.
     """
-    out = parse_lines(distinct_lines(lines, columns), lines)
+    out = parse_lines(distinct_lines(lines, columns), lines, labels)
     if columns is None:
         return out.select(*INGEST_COLUMNS, "is_ministry")
     return out
@@ -114,6 +124,16 @@ def is_ministry_label(norm) -> F.Column:
     )
 
 
+def ministry_label_norms(labels: DataFrame) -> DataFrame:
+    """Distinct normalised labels of ministry lines, from the label table.
+
+    Every printed label of a line is in the label table and re-delivered
+    copies are identical, so this is the label set of the distinct ministry
+    lines without reading the lines again.
+    """
+    return labels.filter(F.col("is_ministry")).select("label_norm").distinct()
+
+
 def ministry_lines(parsed: DataFrame) -> DataFrame:
     """Keep lines whose normalised label names a ministry."""
     return parsed.filter(F.col("is_ministry"))

@@ -52,20 +52,24 @@ def budget_panel(labelled: DataFrame, first: int = FIRST_YEAR, last: int = LAST_
 
     Each measure sums the consolidated amounts, ignoring nulls (null when
     there is none). Every (country, function) with any consolidated row gets
-    all years, so gaps are explicit null rows. The skeleton rows are unioned
-    with the sums and folded by one aggregation instead of a join.
+    all years, so gaps are explicit null rows. After the per-year sums, one
+    aggregation per (country, function) gathers its in-range year cells (at
+    most ``last - first + 1``, bounded by the calendar) and every year of the
+    range is looked up in them, so the consolidation runs once and no
+    skeleton is joined or unioned back.
     """
     sums = labelled.groupBy(*PANEL_KEY).agg(
         *[F.sum(F.when(F.col("measure") == m, F.col("amount"))).alias(m) for m in MEASURES]
     )
-    skeleton = year_grid(sums.select("country_code", "function").distinct(), first, last)
-    skeleton = skeleton.select(*PANEL_KEY, *[F.lit(None).cast("double").alias(m) for m in MEASURES])
-    in_range = sums.filter(F.col("year").between(first, last))
-    return (
-        skeleton.unionByName(in_range)
-        .groupBy(*PANEL_KEY)
-        .agg(*[F.sum(m).alias(m) for m in MEASURES])
-    )
+    cell = F.struct(F.col("year").alias("key"),
+                    F.struct(*[F.col(m) for m in MEASURES]).alias("value"))
+    pairs = sums.groupBy("country_code", "function").agg(
+        F.collect_list(F.when(F.col("year").between(first, last), cell)).alias("_cells"))
+    years = pairs.select("country_code", "function", F.map_from_entries("_cells").alias("_m"),
+                         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("year"))
+    found = F.try_element_at(F.col("_m"), F.col("year"))
+    return years.select("country_code", "function", "year",
+                        *[found.getField(m).alias(m) for m in MEASURES])
 
 
 def execution_rates(panel: DataFrame) -> DataFrame:

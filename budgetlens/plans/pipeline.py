@@ -29,16 +29,22 @@ class Pipeline:
 
     # --- cleaning -----------------------------------------------------------
 
+    @cached_property
+    def labels(self) -> tuple[DataFrame, bool]:
+        """Distinct printed labels with normalised form and ministry flag (size-checked)."""
+        return ingest.label_lookup(self.tables.execution_lines)
+
     @cached_property
     def lines(self) -> DataFrame:
         """Distinct execution lines with parsed amount and normalised label."""
-        return ingest.ingest_lines(self.tables.execution_lines)
+        return ingest.ingest_lines(self.tables.execution_lines, labels=self.labels)
 
     @cached_property
     def ministry_lines(self) -> DataFrame:
         """Distinct ministry lines with only the columns consolidation reads."""
         return ingest.ministry_lines(
-            ingest.ingest_lines(self.tables.execution_lines, ingest.CONSOLIDATION_COLUMNS))
+            ingest.ingest_lines(self.tables.execution_lines, ingest.CONSOLIDATION_COLUMNS,
+                                labels=self.labels))
 
     @cached_property
     def rules(self) -> DataFrame:
@@ -46,7 +52,7 @@ class Pipeline:
 
     @cached_property
     def canonical(self) -> DataFrame:
-        return taxonomy.canonical_labels(self.ministry_lines, self.rules)
+        return taxonomy.canonical_labels(ingest.ministry_label_norms(self.labels[0]), self.rules)
 
     def classified(self, rule_set: str = "function_v2") -> DataFrame:
         return taxonomy.classify_labels(self.canonical, self.rules, rule_set)
