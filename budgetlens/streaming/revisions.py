@@ -177,9 +177,10 @@ def refresh_incremental(spark: SparkSession, root: str, base: str, n_batches: in
 
     Lines loaded after the recorded ``loaded_at`` are taken in ``n_batches``
     slices of ``loaded_at``; for each slice, lines already seen (by
-    ``line_id``) are skipped, the per-report sums are merged, and the
-    consolidated table, the panel and the progress record are written as a
-    new version before the marker moves. ``stop_after`` ends the run early
+    ``line_id``) are skipped, the per-report sums are merged, and the sums,
+    the seen line ids and the progress record are written as a new version
+    before the marker moves; the consolidated table and the panel are built
+    once, for the version the run ends on. ``stop_after`` ends the run early
     after that many slices (a planned stop). Returns the committed panel.
     """
     t = Tables(spark, root)
@@ -216,13 +217,6 @@ def refresh_incremental(spark: SparkSession, root: str, base: str, n_batches: in
             old = None if done is None else spark.read.parquet(version_path(base, "sums", done))
             sums = merge_sums(old, batch_report_sums(fresh, rules))
             sums.write.mode("overwrite").parquet(version_path(base, "sums", new_version))
-            sums = spark.read.parquet(version_path(base, "sums", new_version))
-            consolidated = consolidated_from_sums(sums, reports)
-            consolidated.write.mode("overwrite").parquet(
-                version_path(base, "consolidated", new_version))
-            consolidated = spark.read.parquet(version_path(base, "consolidated", new_version))
-            panel_from_consolidated(consolidated, rules).write.mode("overwrite").parquet(
-                version_path(base, "panel", new_version))
             (fresh.select("line_id").write.mode("overwrite")
              .parquet(os.path.join(base, "seen", f"version={new_version}")))
             batch_max = batch.agg(F.max("_micros").alias("m")).first()["m"]
@@ -236,4 +230,25 @@ def refresh_incremental(spark: SparkSession, root: str, base: str, n_batches: in
         return spark.createDataFrame([], ", ".join(
             ["country_code string", "function string", "year int"]
             + [f"{m} double" for m in panel.MEASURES]))
+    publish_version(spark, base, version, rules, reports)
     return spark.read.parquet(version_path(base, "panel", version)).select(*panel.PANEL_COLUMNS)
+
+
+def publish_version(spark: SparkSession, base: str, version: int, rules: DataFrame,
+                    reports: DataFrame) -> None:
+    """Write the consolidated table and panel of a committed version, once.
+
+    Both are functions of the version's per-report sums, so the slices of a
+    run only commit sums, seen lines and progress; the two tables are built
+    for the version the run ends on. A run stopped between a commit and this
+    step leaves a version without a panel, which the next run builds.
+    """
+    fs, done = _fs(spark, os.path.join(version_path(base, "panel", version), "_SUCCESS"))
+    if fs.exists(done):
+        return
+    sums = spark.read.parquet(version_path(base, "sums", version))
+    consolidated_from_sums(sums, reports).write.mode("overwrite").parquet(
+        version_path(base, "consolidated", version))
+    consolidated = spark.read.parquet(version_path(base, "consolidated", version))
+    panel_from_consolidated(consolidated, rules).write.mode("overwrite").parquet(
+        version_path(base, "panel", version))
