@@ -125,10 +125,46 @@ LEFT JOIN chosen c USING (report_id, page)
 LEFT JOIN hits h ON h.report_id = p.report_id AND h.page = p.page AND h.line_no = c.line_no
 LEFT JOIN report_files f ON f.report_id = p.report_id"""
 
+# Tables whose row 1 packs labels and the ten years' values into
+# newline-separated cells, with the non-blank lines of each cell.
+MERGED_CTE = GRID_ROWS_CTE + """,
+merged AS (
+  SELECT g.report_id, g.strategy_rank, g.page, g.table_idx, f.first_year, g.cells,
+    list_filter(string_split(g.cells[1], chr(10)), lambda x: trim(x) <> '') AS labels
+  FROM grid g LEFT JOIN report_files f USING (report_id)
+  WHERE g.row_idx = 1 AND contains(g.cells[1], chr(10))
+),
+per_year AS (
+  SELECT m.report_id, m.strategy_rank, m.page, m.table_idx, m.labels,
+    CAST(m.first_year + i.range AS INTEGER) AS year,
+    coalesce(list_filter(string_split(m.cells[i.range + 2], chr(10)), lambda x: trim(x) <> ''),
+             []) AS vals
+  FROM merged m CROSS JOIN range(0, 10) i
+)"""
+
+MERGED_CELL_PAIRS = "WITH" + MERGED_CTE + """
+SELECT report_id, strategy_rank, page, table_idx, CAST(k AS INTEGER) AS pos,
+  labels[k + 1] AS label, year, vals[k + 1] AS amount_text
+FROM (SELECT *, unnest(generate_series(0, len(labels) - 1)) AS k FROM per_year)"""
+
+MISALIGNED_MERGED_YEARS = "WITH" + MERGED_CTE + """
+SELECT report_id, strategy_rank, page, table_idx, year,
+  CAST(len(labels) AS INTEGER) AS n_labels, CAST(len(vals) AS INTEGER) AS n_values
+FROM per_year WHERE len(labels) <> len(vals)"""
+
+CONTINUED_MAIN_TABLES = "WITH" + GRID_ROWS_CTE + """
+SELECT report_id, strategy_rank,
+  CAST(row_number() OVER (PARTITION BY report_id, strategy_rank ORDER BY page, row_idx) - 1 AS INTEGER)
+    AS seq, page, row_idx, cells
+FROM grid WHERE table_idx = 1 AND page IN (1, 2)"""
+
 SQL_BY_JOB = {
     "clean_grid_cells": CLEANED_GRID_CELLS,
     "pick_widest_grid_table": WIDEST_TABLE_PER_PAGE,
     "pick_best_grid_table": BEST_SCORED_TABLE_PER_PAGE,
     "detect_header_years": HEADER_ROW_YEARS,
     "detect_page_text_years": PAGE_TEXT_YEARS,
+    "explode_merged_cells": MERGED_CELL_PAIRS,
+    "cell_alignment_report": MISALIGNED_MERGED_YEARS,
+    "concat_continuation_pages": CONTINUED_MAIN_TABLES,
 }
