@@ -62,7 +62,7 @@ def grow_forest(data: DataFrame, features: list[str], key: list[str], n_trees: i
 
     Returns the node table (at most ``n_trees`` × 2ψ rows, collected) and ψ.
     """
-    ship_package(data.sparkSession)
+    ship_package()
     n = data.count()
     psi = min(sample_size, n)
     frac = psi / n if n else 0.0

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import budgetlens
+
 # Largest number of rows a derived lookup table may have to be broadcast.
 # Beyond it the join falls back to a shuffle join (with AQE skew handling).
 BROADCAST_MAX_ROWS = 2_000_000
@@ -29,9 +32,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions or 8),
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -39,18 +43,26 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return spark
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is unset (a local run or a test), a fresh folder is
-    created and registered; a cluster always names a shared one.
+    A ``local`` master without the setting gets a temporary folder of its
+    own, one per application. On a cluster the executors share no local
+    folder, so there the setting is required.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="budgetlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if sc.applicationId not in _LOCAL_DIRS:
+        _LOCAL_DIRS[sc.applicationId] = tempfile.mkdtemp(prefix="budgetlens-ckpt-")
+        sc.setCheckpointDir(_LOCAL_DIRS[sc.applicationId])
+    return _LOCAL_DIRS[sc.applicationId]
 
 
 def bounded_lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
@@ -87,31 +99,9 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per context).
-
-    Python helpers run inside executor tasks (Arrow-batched UDFs, grouped
-    map functions); they import this package, so a zip of it is added to
-    the context's Python path, written to the shared checkpoint folder.
-    """
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    import zipfile
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_dir(spark), f"budgetlens-{os.getpid()}-{id(sc)}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+def ship_package(package=budgetlens) -> None:
+    """Pickle the package's functions by value, so that workers need no copy of it."""
+    cloudpickle.register_pickle_by_value(package)
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
@@ -120,8 +110,6 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     Cuts the lineage (later stages plan against a plain scan and survive
     executor loss) at the cost of one write of a small, bounded table.
     """
-    import uuid
-
     path = os.path.join(checkpoint_dir(df.sparkSession), "stages", f"{label}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
