@@ -7,8 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from budgetlens.llm.common import fold
+from budgetlens.llm.context_tree import language_model_scores
 from budgetlens.llm.exact_dedup import exact_groups
+from budgetlens.llm.fingerprints import edited_versions
+from budgetlens.llm.near_dedup import near_groups
+from budgetlens.llm.span_dedup import drop_repeated_passages
 from budgetlens.llm.token_files import read_token_files, write_token_files
+from budgetlens.llm.toxicity import toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,3 +31,33 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of equal texts and the one that stays."""
     return exact_groups(table(spark, root, "documents"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's class of near duplicates and the one that stays."""
+    return near_groups(table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the passages that stand elsewhere first."""
+    return drop_repeated_passages(table(spark, root, "documents"))
+
+
+def toxic_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document; every fifth is held out of the learning."""
+    labels = table(spark, root, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    return toxicity(table(spark, root, "documents"), labels).select(
+        "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", "predicted",
+        "abuse", "misspelled", "quoted")
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document; every tenth is held out of the learning."""
+    held_out = fold(F.col("doc_id"), 10) == 0
+    return language_model_scores(table(spark, root, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def version_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint every document and an edited version, and compare them."""
+    return edited_versions(table(spark, root, "documents"))

@@ -61,7 +61,7 @@ class PieceEncoder:
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
         known = self.known
-        new = list({p for found in pieces for p in found} - known.keys())
+        new = list({p for found in pieces for p in found if p not in known})
         known.update(zip(new, self._ids(new), strict=True))
         out = [b"".join([known[p] for p in found]) for found in pieces]
         for i, text in enumerate(texts):
