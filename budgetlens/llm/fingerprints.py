@@ -1,7 +1,6 @@
 """Document fingerprints that tell how much two versions differ.
 
-A text is cut into passages at line and sentence ends, and long sentences after
-every few words. The digests of its distinct passages go into an invertible Bloom
+A text is cut into passages at line ends, and long lines after every 16 words. The digests of its distinct passages go into an invertible Bloom
 lookup table: each digest is added to one cell in every third of the table, and a
 cell holds the number of its digests, their exclusive or and that of their second
 hashes. The cells of a small table, written in a row, are the fingerprint.
@@ -23,10 +22,12 @@ from budgetlens.llm.common import materialize
 
 #: Cells in each third of a fingerprint.
 THIRD = 8
-#: A passage: words up to a sentence or line end, at most eight.
-PASSAGE = r"((?:\S*[^\s.!?][ \t]+){0,7}\S+)"
+#: A passage: up to 16 words of a line.
+PASSAGE = r"((?:\S+[ \t]+){0,15}\S+)"
 #: Passes over the thirds of a table while peeling.
-SWEEPS = 4
+SWEEPS = 3
+#: Versions that a text is compared with.
+OTHERS = 2
 #: Ids are dealt out in blocks of this many (a power of two), so a block's rows are bounded.
 BLOCK_BITS = 7
 
@@ -44,46 +45,51 @@ def _check(digest: Column) -> Column:
     return F.hash(digest, F.lit("check"))
 
 
-def _add(rows: DataFrame, keys: list[str]) -> DataFrame:
+#: What cells are grouped by. A ``load`` is a pair of versions and the cells in each third of its table.
+KEYS = ["block", "row", "load"]
+SIZE = F.pmod("load", F.lit(1 << 30))
+
+
+def _load(version: Column, size: Column) -> Column:
+    return version.cast("long") * (1 << 30) + size
+
+
+def _add(rows: DataFrame) -> DataFrame:
     """Add up cells; those that come to nothing vanish."""
-    return rows.groupBy(*keys, "cell").agg(
-        F.sum("n").cast("int").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"),
-        F.sum("found").cast("int").alias("found")).where("n <> 0 or digest <> 0 or check <> 0 or found <> 0")
+    return rows.groupBy(*KEYS, "cell").agg(
+        F.sum("n").cast("int").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check")
+    ).where("n <> 0 or digest <> 0 or check <> 0")
 
 
-def _tables(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """Cells of rows ``(keys, size, n, held)``: the digests ``held``, each counted ``n`` times."""
-    held = versions.select(*keys, "n", F.explode("held").alias("digest"))
-    return _add(held.select(
-        *keys, "n", "digest", _check(F.col("digest")).alias("check"), F.lit(0).alias("found"),
-        F.explode(F.array(*[_cell(F.col("digest"), i, F.col("size")) for i in range(3)])).alias("cell")), keys)
+def _tables(versions: DataFrame) -> DataFrame:
+    """Cells of rows ``(KEYS, n, held)``: the digests ``held``, each counted ``n`` times."""
+    held = versions.select(*KEYS, "n", F.explode("held").alias("digest"))
+    return _add(held.select(*KEYS, "n", "digest", _check(F.col("digest")).alias("check"),
+                            F.explode(F.array(*[_cell(F.col("digest"), i, SIZE) for i in range(3)])).alias("cell")))
 
 
-def _peel(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Number of digests in each table, ``keys, found, left``; ``left`` counts cells that could not be peeled.
+def _peel(cells: DataFrame) -> DataFrame:
+    """Number of digests in each table as ``KEYS, found, left``; ``left`` counts the cells that stayed closed.
 
     Only one third of the table is searched at a time, as a digest may stand
     alone in several. The cell -1 counts what was found.
     """
-    def row(cell, n, digest, check, found):
-        return F.struct(cell.alias("cell"), n.alias("n"), digest.alias("digest"), check.alias("check"),
-                        found.alias("found"))
+    def row(cell, n, digest, check):
+        return F.struct(cell.alias("cell"), n.alias("n"), digest.alias("digest"), check.alias("check"))
 
     zero, digest = F.lit(0), F.col("digest")
-    own = row(*[F.col(c) for c in ("cell", "n", "digest", "check", "found")])
     for turn in range(3 * SWEEPS):
         third = turn % 3
         alone = ((F.abs("n") == 1) & (F.col("cell") % 3 == third) & (F.col("check") == _check(digest))
-                 & (F.col("cell") == _cell(digest, third, F.col("size"))))
-        out = F.array(row(F.lit(-1), zero, zero, zero, F.lit(1)), *[
-            row(_cell(digest, i, F.col("size")), -F.col("n"), digest, F.col("check"), zero)
-            for i in range(3) if i != third])
-        cells = _add(cells.select(*keys, F.explode(F.when(alone, out).otherwise(F.array(own))).alias("x"))
-                     .select(*keys, "x.*"), keys)
-    # Two digests that share all their cells stay; their number shows in any third.
-    stuck = F.when((F.col("cell") >= 0) & (F.col("cell") % 3 == 0), F.greatest(F.abs("n"), F.lit(2) - F.abs("n") % 2))
-    return cells.groupBy(*keys).agg(
-        (F.sum("found") + F.coalesce(F.sum(stuck), zero)).alias("found"),
+                 & (F.col("cell") == _cell(digest, third, SIZE)))
+        out = F.array(row(F.lit(-1), F.lit(1), zero, zero), *[
+            row(_cell(digest, i, SIZE), -F.col("n"), digest, F.col("check")) for i in range(3) if i != third])
+        stay = F.array(row(*[F.col(c) for c in ("cell", "n", "digest", "check")]))
+        cells = _add(cells.select(*KEYS, F.explode(F.when(alone, out).otherwise(stay)).alias("x")).select(*KEYS, "x.*"))
+    # Digests that share all their cells with others stay closed in; their number shows in any third.
+    closed = F.when(F.col("cell") % 3 == 0, F.greatest(F.abs("n"), F.lit(2) - F.abs("n") % 2))
+    return cells.groupBy(*KEYS).agg(
+        F.sum(F.when(F.col("cell") < 0, F.col("n")).otherwise(F.coalesce(closed, zero))).alias("found"),
         F.sum((F.col("cell") >= 0).cast("int")).alias("left"))
 
 
@@ -135,39 +141,51 @@ def version_likeness(versions: DataFrame) -> DataFrame:
     """Fingerprints of texts and their likeness to other versions.
 
     ``versions`` has ``block, row`` (a unique number), ``text`` and an array
-    ``others`` of texts, and is partitioned by ``block``. Returns ``row``,
-    ``fingerprint``, ``other_fingerprints`` and ``likeness`` (arrays): the share
-    of passages that two texts have in common, 1 for two texts without any. An
-    empty text has an empty fingerprint.
+    ``others`` of ``OTHERS`` texts, and is partitioned by ``block``. Returns ``row,
+    prints, likeness``: the fingerprints of the text and the others, and the
+    likeness of each other to the text, the share of passages that either has
+    and both have. It is 1 for texts with the same passages, none included.
     """
-    keys = ["block", "row", "version"]
     held = versions.select("block", "row", F.concat(
         F.array(digests(F.col("text"))), F.transform("others", digests)).alias("all"))
+    one = F.lit(1)
     each = held.select("block", "row", F.posexplode("all").alias("version", "held"))
-
-    sized = ["block", "row", "version", "size"]
-    cells = _tables(each.select(*keys, F.lit(THIRD).alias("size"), F.lit(1).alias("n"), "held"), sized)
+    small = _tables(each.select("block", "row", _load(F.col("version"), F.lit(THIRD)).alias("load"), one.alias("n"), "held"))
+    version = F.floor(F.col("load") / (1 << 30)).cast("int")
     written = F.format_string("%02x.%x.%08x%08x", "cell", "n", "digest", "check")
-    prints = cells.groupBy(*keys).agg(F.concat_ws("-", F.sort_array(F.collect_list(written))).alias("print"))
-
-    base = F.col("all")[0]
-    total = F.size(base) + F.size("held")
-    pair = held.select("block", "row", base.alias("base"), F.posexplode(F.slice("all", 2, 1000)).alias("version", "held"),
-                       "all").withColumn("total", total)
-    tried = pair.select("block", "row", "version", "total", F.explode(F.array(
-        *[F.struct(size.alias("size"), n.alias("n"), side.alias("held"))
-          for size in (F.lit(THIRD), F.col("total") + THIRD)
-          for n, side in ((F.lit(1), F.col("base")), (F.lit(-1), F.col("held")))])).alias("x"))
-    tables = ["block", "row", "version", "total", "size"]
-    differ = _peel(_tables(tried.select("block", "row", "version", "total", "x.*"), tables), tables)
-    # The small table counts if it came out empty, else the large one.
-    best = differ.groupBy("block", "row", "version", "total").agg(
-        F.coalesce(F.max(F.when((F.col("size") == THIRD) & (F.col("left") == 0), F.col("found"))),
-                   F.max(F.when(F.col("size") > THIRD, F.col("found")))).alias("found"))
-    found = F.least("found", "total")
-    likeness = best.select("block", "row", "version", ((F.col("total") - found) / (F.col("total") + found)).alias("likeness"))
-    return prints.select("row", (F.col("version") - 1).alias("version"), "print", F.lit(None).cast("double").alias("likeness")) \
-        .union(likeness.select("row", "version", F.lit(None).cast("string"), "likeness"))
+    prints = small.groupBy(*KEYS).agg(F.concat_ws("-", F.sort_array(F.collect_list(written))).alias("print"))
+
+    # The text's cells less those of each other version.
+    others = F.when(version == 0, F.sequence(one, F.lit(OTHERS))).otherwise(F.array(version))
+    less = small.select("block", "row", "cell", F.when(version == 0, F.col("n")).otherwise(-F.col("n")).alias("n"),
+                        "digest", "check", F.explode(others).alias("version"))
+    quick = _peel(_add(less.withColumn("load", _load(F.col("version"), F.lit(THIRD)))))
+    # The same from tables that can hold all passages of both.
+    both = held.select("block", "row", F.col("all")[0].alias("base"), F.posexplode("all").alias("version", "other")) \
+        .where("version > 0")
+    sides = F.explode(F.array(F.struct(one.alias("n"), F.col("base").alias("held")),
+                              F.struct((-one).alias("n"), F.col("other").alias("held"))))
+    whole = _peel(_tables(both.select(
+        "block", "row", _load(F.col("version"), F.size("base") + F.size("other") + THIRD).alias("load"),
+        sides.alias("x")).select(*KEYS, "x.*")))
+
+    none = F.lit(None)
+    parts = prints.select("row", version.alias("version"), "print", none.cast("long").alias("total"),
+                          none.cast("long").alias("quick"), none.cast("long").alias("whole")).union(
+        quick.where("left = 0").select("row", version, none, none, "found", none)).union(
+        whole.select("row", version, none, SIZE - THIRD, none, "found"))
+
+    def value(column: str, v: int) -> Column:
+        return F.max(F.when(F.col("version") == v, F.col(column)))
+
+    def likeness(v: int) -> Column:
+        total = value("total", v)
+        differ = F.least(F.coalesce(value("quick", v), value("whole", v)), total)
+        return F.coalesce((total - differ) / (total + differ), F.lit(1.0))
+
+    return parts.groupBy("row").agg(
+        F.array(*[F.coalesce(value("print", v), F.lit("")) for v in range(OTHERS + 1)]).alias("prints"),
+        F.array(*[likeness(v) for v in range(1, OTHERS + 1)]).alias("likeness"))
 
 
 def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,14 +203,8 @@ def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = with_next(docs).withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third)))
     facts = texts.select("row", "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    parts = version_likeness(texts.select("block", "row", "text", F.array("edited", "next_text").alias("others")))
-    value = lambda version, column: F.max(F.when(F.col("version") == version, F.col(column)))
-    wide = parts.groupBy("row").agg(
-        F.coalesce(value(-1, "print"), F.lit("")).alias("fingerprint"),
-        F.coalesce(value(0, "print"), F.lit("")).alias("edited_fingerprint"),
-        F.coalesce(value(0, "likeness"), F.lit(1.0)).alias("near_edited"),
-        F.coalesce(value(1, "likeness"), F.lit(1.0)).alias("near_next"))
-    return facts.join(wide, "row", "left").select(
-        "doc_id", "n_chars", "edited_sha256", F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),
-        F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"),
-        F.coalesce("near_edited", F.lit(1.0)).alias("near_edited"), F.coalesce("near_next", F.lit(1.0)).alias("near_next"))
+    known = version_likeness(texts.select("block", "row", "text", F.array("edited", "next_text").alias("others")))
+    return facts.join(known, "row", "left").select(
+        "doc_id", "n_chars", "edited_sha256", *[
+            F.coalesce(F.col("prints")[i], F.lit("")).alias(name) for i, name in enumerate(("fingerprint", "edited_fingerprint"))],
+        *[F.coalesce(F.col("likeness")[i], F.lit(1.0)).alias(name) for i, name in enumerate(("near_edited", "near_next"))])

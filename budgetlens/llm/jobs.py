@@ -11,7 +11,10 @@ from budgetlens.llm.common import fold
 from budgetlens.llm.context_tree import language_model_scores
 from budgetlens.llm.exact_dedup import exact_groups
 from budgetlens.llm.fingerprints import edited_versions
+from budgetlens.llm.line_dedup import drop_repeated_lines
+from budgetlens.llm.mixing import mixing_rates
 from budgetlens.llm.near_dedup import near_groups
+from budgetlens.llm.pieces import encode_pieces
 from budgetlens.llm.span_dedup import drop_repeated_passages
 from budgetlens.llm.token_files import read_token_files, write_token_files
 from budgetlens.llm.toxicity import toxicity
@@ -61,3 +64,28 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document and an edited version, and compare them."""
     return edited_versions(table(spark, root, "documents"))
+
+
+def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one."""
+    return drop_repeated_lines(table(spark, root, "documents"))
+
+
+#: Shares of words that good and poor writing should have in a mixture.
+QUALITY_SHARES = {"good": 0.95, "poor": 0.05}
+
+
+def quality_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled documents by the quality of their writing."""
+    return table(spark, root, "labels").select(
+        "doc_id", F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor").alias("domain"))
+
+
+def quality_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How often to read each document so that good and poor writing get their shares."""
+    return mixing_rates(table(spark, root, "documents"), quality_domains(spark, root), QUALITY_SHARES)
+
+
+def sentence_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode it again."""
+    return encode_pieces(table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

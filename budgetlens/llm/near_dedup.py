@@ -119,6 +119,7 @@ def _sets(batches):
             cuts = np.searchsorted(doc, np.arange(1, hi - lo))
             short = np.split((element >> np.uint64(32)).astype(np.uint32).view(np.int32), cuts)
             yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[lo:hi].astype("Int64").array,
+                                "tag": batch["tag"].iloc[lo:hi].to_numpy(),
                                 "signature": list(signature), "elements": short})
 
 
@@ -143,16 +144,17 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 similarity: float = SIMILARITY) -> DataFrame:
     """One row per document with the class of near duplicates it belongs to.
 
-    Returns ``doc_id, class_id, class_size, kept``: the class is named by its
-    smallest id, whose document stays. Words are compared in lower case. Null
-    and empty texts are copies of each other. Rows that repeat an id are one
-    document if their words are the same; documents without an id are classed by
+    Returns ``doc_id, class_id, class_size, kept, tag``: the class is named by its
+    smallest id, whose document stays; ``tag`` is a hash of the text. Words are compared in lower case. Null
+    and empty texts are copies of each other. Rows that repeat both id and text are
+    one document; documents without an id are classed by
     their text and stay only if no document of the class has an id. An empty
     table gives an empty result; other columns are ignored.
     """
-    docs = texts_of(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = texts_of(docs, id_col, text_col).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("tag"), "text")
     sets = materialize(
-        docs.mapInPandas(_sets, "doc_id long, signature array<int>, elements array<int>")
+        docs.mapInPandas(_sets, "doc_id long, tag long, signature array<int>, elements array<int>")
         .withColumn("set", F.xxhash64("elements")), "word-sets")
     band = F.explode(F.array(*[F.xxhash64(F.lit(b), F.slice("signature", b * ROWS + 1, ROWS))
                                for b in range(BANDS)]))
@@ -174,12 +176,21 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         members = settled.agg(F.max(F.coalesce("near", F.col("a") == F.col("b"))).alias("done")).where("not done") \
             .drop("done")
         pivots *= 4
-    ids = sets.select("doc_id", "set").distinct()
+    ids = sets.select("doc_id", "tag", "set").distinct()
     if links is not None and not links.isEmpty():
-        roots = connected_components(links)
-        ids = ids.join(roots, F.col("set") == F.col("node"), "left").select(
-            "doc_id", F.coalesce("root", "set").alias("set"))
-    ids = ids.distinct()
-    classes = ids.groupBy("set").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+        ids = ids.join(connected_components(links), F.col("set") == F.col("node"), "left").select(
+            "doc_id", "tag", F.coalesce("root", "set").alias("set"))
+    # A missing id sorts after every other.
+    first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tag")
+    classes = ids.groupBy("set").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("class_size"))
     return ids.join(classes, "set").select(
-        "doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+        "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (first == F.col("first")).alias("kept"), "tag")
+
+
+def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each class of near duplicates, all columns kept."""
+    kept = near_groups(docs, similarity=similarity).where("kept").select("doc_id", "tag")
+    tag = F.xxhash64(F.coalesce(F.col("d.text"), F.lit("")))
+    once = docs.alias("d").join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))
+                                & (tag == F.col("k.tag")), "left_semi")
+    return once.dropDuplicates(["doc_id", "text"])

@@ -11,13 +11,12 @@ verb of reporting it is a quotation, otherwise abuse. A logistic model over the
 numbers of hits of each kind gives the score.
 """
 
-from __future__ import annotations
-
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.llm.common import materialize, texts_of
@@ -161,15 +160,22 @@ def fit_weights(hits: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> np.nd
     return w
 
 
-def _with_hits(texts: DataFrame, terms: list[str], schema: str) -> DataFrame:
-    """Replace ``text`` by the numbers of hits."""
-    def count(batches):
+def hits(text: Column, terms: list[str]) -> Column:
+    """Numbers of hits of a text: ``abuse, misspelled, quoted``."""
+    @F.pandas_udf("abuse int, misspelled int, quoted int")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         lexicon = Lexicon(terms)
-        for batch in batches:
-            hits = np.array([lexicon.hits(t) for t in batch["text"]], np.int32).reshape(-1, 3)
-            yield batch.drop(columns="text").assign(abuse=hits[:, 0], misspelled=hits[:, 1], quoted=hits[:, 2])
+        for texts in batches:
+            found = np.array([lexicon.hits(t) for t in texts], np.int32).reshape(-1, 3)
+            yield pd.DataFrame(found, columns=["abuse", "misspelled", "quoted"])
+
+    return count(F.coalesce(text, F.lit("")))
+
 
-    return texts.mapInPandas(count, schema + ", abuse int, misspelled int, quoted int")
+def odds(found: Column, weights: np.ndarray) -> Column:
+    """Log odds of being toxic, given the hits."""
+    return F.lit(float(weights[0])) + sum(
+        F.log1p(found[c]) * float(w) for c, w in zip(("abuse", "misspelled", "quoted"), weights[1:], strict=True))
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -185,10 +191,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
     sample = materialize(docs.where(chosen).join(F.broadcast(labels.where(chosen)), "doc_id")
                          .select("text", "toxic"), "labelled")
     terms = learn_terms(sample)
-    found = _with_hits(sample.select("toxic", "text"), terms, "toxic int").groupBy(
+    found = sample.select("toxic", hits(F.col("text"), terms).alias("hits")).select("toxic", "hits.*").groupBy(
         "toxic", "abuse", "misspelled", "quoted").count().toPandas()
-    hits = found[["abuse", "misspelled", "quoted"]].to_numpy(float).reshape(-1, 3)
-    return terms, fit_weights(hits, found["toxic"].to_numpy(float), found["count"].to_numpy(float))
+    counts = found[["abuse", "misspelled", "quoted"]].to_numpy(float).reshape(-1, 3)
+    return terms, fit_weights(counts, found["toxic"].to_numpy(float), found["count"].to_numpy(float))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,8 +207,14 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     other columns are ignored.
     """
     docs = texts_of(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
-    terms, w = learn(docs, labels)
-    odds = F.lit(float(w[0])) + sum(F.log1p(c) * float(x) for c, x in zip(("abuse", "misspelled", "quoted"), w[1:], strict=True))
-    return (_with_hits(docs, terms, "doc_id long").withColumn("score", 1 / (1 + F.exp(-odds)))
-            .select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
-                    "abuse", "misspelled", "quoted"))
+    terms, weights = learn(docs, labels)
+    score = 1 / (1 + F.exp(-odds(F.col("hits"), weights)))
+    return docs.select("doc_id", hits(F.col("text"), terms).alias("hits")).select(
+        "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "hits.*")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text is toxic, all columns kept."""
+    terms, weights = learn(texts_of(docs), labels)
+    found = hits(F.col("d.text"), terms)
+    return docs.alias("d").where(odds(found, weights) < 0)
