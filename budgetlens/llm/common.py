@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,15 @@ def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def portions(batch: pd.DataFrame, characters: int = 1_500_000) -> Iterator[pd.DataFrame]:
+    """Split a batch with a ``text`` column into parts of about so many code points."""
+    part = np.cumsum(batch["text"].str.len().to_numpy(np.int64)) // characters
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    for lo, hi in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+        if hi > lo:
+            yield batch.iloc[lo:hi]
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document: crc32 of its id, written as text, modulo ``folds``."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from budgetlens.llm.common import materialize, texts_of
+from budgetlens.llm.common import materialize, portions, texts_of
 
 #: Bytes of context.
 DEPTH = 5
@@ -163,8 +163,7 @@ def _run_scores(run, times, upper) -> np.ndarray:
 def _count_block(block: pd.DataFrame) -> pd.DataFrame:
     """Distinct byte runs (``kind`` 0) and words (``kind`` 1) of a block with their number in training texts."""
     parts = []
-    for lo in range(0, len(block), 1000):
-        some = block.iloc[lo:lo + 1000]
+    for some in portions(block):
         words, train = [words_of(t) for t in some["text"]], some["train"].to_numpy()
         run, of = byte_runs([b" ".join(w) + END for w in words])
         name = np.fromiter((xxhash.xxh64_intdigest(w) for found in words for w in found), np.uint64).view(np.int64)
@@ -227,8 +226,7 @@ def language_model_scores(docs: DataFrame, train, id_col: str = "doc_id", text_c
         part = part.sort_values("key")
         tables = [(p["key"].to_numpy(), p["value"].to_numpy()) for p in (part[part["kind"] == k] for k in (0, 1))]
         out = []
-        for lo in range(0, len(texts), 1000):
-            some = texts.iloc[lo:lo + 1000]
+        for some in portions(texts):
             words = [words_of(t) for t in some["text"]]
             run, of = byte_runs([b" ".join(w) + END for w in words])
             log = np.bincount(of, tables[0][1][np.searchsorted(tables[0][0], run)], len(words))

@@ -25,14 +25,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from budgetlens.llm.common import connected_components, materialize, texts_of
+from budgetlens.llm.common import connected_components, materialize, portions, texts_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Bands and coordinates per band: a pair at similarity 0.8 shares a band with probability 0.99999.
 BANDS, ROWS = 30, 5
-#: Words whose sets are hashed at a time, and words whose hashes a task remembers.
-CHUNK_WORDS, CACHE_WORDS = 400_000, 400_000
+#: Words whose hashes a task remembers.
+CACHE_WORDS = 300_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -104,22 +104,19 @@ def dart_signatures(doc: np.ndarray, element: np.ndarray, documents: int, coordi
 def _sets(batches):
     known: dict[str, int] = {}
     for batch in batches:
-        words = [t.lower().split() for t in batch["text"]]
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        part = np.cumsum(sizes) // CHUNK_WORDS
-        for p in np.unique(part):
-            lo, hi = np.searchsorted(part, [p, p + 1])
+        for some in portions(batch):
+            words = [t.lower().split() for t in some["text"]]
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
             if len(known) > CACHE_WORDS:
                 known.clear()
-            for w in {w for found in words[lo:hi] for w in found if w not in known}:
+            for w in {w for found in words for w in found if w not in known}:
                 known[w] = xxhash.xxh64_intdigest(w)
-            hashes = np.fromiter((known[w] for found in words[lo:hi] for w in found), np.uint64)
-            doc, element = weighted_elements(hashes, sizes[lo:hi])
-            signature = dart_signatures(doc, element, hi - lo, BANDS * ROWS)
-            cuts = np.searchsorted(doc, np.arange(1, hi - lo))
+            hashes = np.fromiter((known[w] for found in words for w in found), np.uint64)
+            doc, element = weighted_elements(hashes, sizes)
+            signature = dart_signatures(doc, element, len(some), BANDS * ROWS)
+            cuts = np.searchsorted(doc, np.arange(1, len(some)))
             short = np.split((element >> np.uint64(32)).astype(np.uint32).view(np.int32), cuts)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[lo:hi].astype("Int64").array,
-                                "tag": batch["tag"].iloc[lo:hi].to_numpy(),
+            yield pd.DataFrame({"doc_id": some["doc_id"].astype("Int64").array, "tag": some["tag"].to_numpy(),
                                 "signature": list(signature), "elements": short})
 
 

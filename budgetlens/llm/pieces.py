@@ -20,12 +20,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from budgetlens.llm.common import texts_of
+from budgetlens.llm.common import portions, texts_of
 
 SPACE_MARK = "▁"
 CHUNK = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
 #: Characters that are indexed at a time, and chunks whose pieces a task remembers.
-INDEX_CHARACTERS, CACHE_CHUNKS = 500_000, 400_000
+INDEX_CHARACTERS, CACHE_CHUNKS = 500_000, 300_000
 #: Chunks of more characters are relaxed one by one with a heap.
 LONG_CHUNK = 60
 #: No piece is longer than this.
@@ -246,8 +246,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     def encode(batches):
         codec = PieceCodec(model_path)
         for batch in batches:
-            for lo in range(0, len(batch), 1000):
-                some = batch.iloc[lo:lo + 1000]
+            for some in portions(batch):
                 pieces = codec.encode(some["text"].tolist())
                 yield pd.DataFrame({
                     "doc_id": some["doc_id"].astype("Int64"), "n_pieces": [len(p) for p in pieces], "pieces": pieces,

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from budgetlens.llm.common import materialize, texts_of
+from budgetlens.llm.common import materialize, portions, texts_of
 
 #: Fewest words of a span, and of a passage that is removed.
 SPAN_WORDS = 20
@@ -61,8 +61,7 @@ def repeated_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
     """Places of repeated spans that are not their first: ``doc_id, tag, start, end, first_id``."""
     def spans(batches):
         for batch in batches:
-            for lo in range(0, len(batch), 1000):
-                some = batch.iloc[lo:lo + 1000]
+            for some in portions(batch):
                 found = [spans_of(t, span_words) for t in some["text"]]
                 times = [len(f[0]) for f in found]
                 start, end, span = (np.concatenate([f[i] for f in found]) for i in range(3))

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from budgetlens.llm.common import materialize, texts_of
+from budgetlens.llm.common import materialize, portions, texts_of
 from budgetlens.session import checkpoint_dir
 
 #: Characters with the Unicode property White_Space.
@@ -104,8 +104,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         part, name, out = TaskContext.get().partitionId(), uuid.uuid4().hex, None
         ids, sizes = [], []
         for batch in batches:
-            for lo in range(0, len(batch), 500):
-                some = batch.iloc[lo:lo + 500]
+            for some in portions(batch):
                 if out is None:
                     system.create_dir(path, recursive=True)
                     out = system.open_output_stream(f"{path}/{name}.tokens")
