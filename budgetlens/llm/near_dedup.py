@@ -121,11 +121,9 @@ def _sets(batches):
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Weighted Jaccard similarity of pairs ``(a, b)`` of set hashes, as ``(a, b, similarity)``."""
-    held = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi") \
-        .groupBy("set").agg(F.first("elements").alias("elements"))
+    """Weighted Jaccard similarity of pairs ``(a, b)`` of ``sets(set, elements)``, as ``(a, b, similarity)``."""
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(held.toDF("a", "x"), "a").join(held.toDF("b", "y"), "b")
+    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
             .select("a", "b", (both / (F.size("x") + F.size("y") - both)).alias("similarity")))
 
 
@@ -156,6 +154,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     band = F.explode(F.array(*[F.xxhash64(F.lit(b), F.slice("signature", b * ROWS + 1, ROWS))
                                for b in range(BANDS)]))
     members = central(sets.where(F.size("elements") > 0).select(band.alias("bucket"), "set").distinct())
+    # Only sets that share a bucket are compared, so their elements are picked out once.
+    held = materialize(sets.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(
+        F.first("elements").alias("elements")), "shared-sets")
     links, pivots = None, 1
     while True:
         members = materialize(members, "members")
@@ -166,7 +167,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         pairs = materialize(members.join(chosen, "bucket").select(
             "bucket", "set", "rank", "pivot", F.least("set", "pivot").alias("a"), F.greatest("set", "pivot").alias("b")),
             "pairs")
-        checked = similar(pairs.where("a <> b").select("a", "b").distinct(), sets)
+        checked = similar(pairs.where("a <> b").select("a", "b").distinct(), held)
         good = materialize(checked.where(F.col("similarity") >= similarity).select("a", "b"), "links")
         links = good if links is None else links.union(good)
         settled = pairs.join(good.withColumn("near", F.lit(True)), ["a", "b"], "left").groupBy("bucket", "set", "rank")
