@@ -29,7 +29,7 @@ from budgetlens.llm.common import materialize, portions, texts_of
 #: Bytes of context.
 DEPTH = 5
 #: Mean code points of text in a block.
-BLOCK_CHARACTERS = 40_000_000
+BLOCK_CHARACTERS = 30_000_000
 #: Context bytes by which the tree is dealt out. Levels above are summed up over all groups.
 SHARED = 2
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
@@ -42,6 +42,11 @@ def words_of(text: str) -> list[bytes]:
     return [w for w in text.encode("utf-8", "replace").translate(LOWER).split(b" ") if w]
 
 
+def word_keys(words: list[list[bytes]]) -> np.ndarray:
+    """62-bit hashes of all words in a row."""
+    return (np.fromiter((xxhash.xxh64_intdigest(w) for found in words for w in found), np.uint64) >> np.uint64(2)).view(np.int64)
+
+
 def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Each byte with its context as one integer, nearest context byte first, and the text of each.
 
@@ -164,13 +169,13 @@ def _count_block(block: pd.DataFrame) -> pd.DataFrame:
     """Distinct byte runs (``kind`` 0) and words (``kind`` 1) of a block with their number in training texts."""
     parts = []
     for some in portions(block):
-        words, train = [words_of(t) for t in some["text"]], some["train"].to_numpy()
+        words, train = [words_of(t) for t in some["text"]], some["train"].to_numpy().astype(np.int64)
         run, of = byte_runs([b" ".join(w) + END for w in words])
-        name = np.fromiter((xxhash.xxh64_intdigest(w) for found in words for w in found), np.uint64).view(np.int64)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        for kind, key, times in ((0, run, train[of]), (1, name, np.repeat(train, sizes))):
-            key, at = np.unique(key, return_inverse=True)
-            parts.append(pd.DataFrame({"kind": np.int32(kind), "key": key, "times": np.bincount(at, times, len(key))}))
+        for kind, key, learn in ((0, run, train[of]), (1, word_keys(words), np.repeat(train, sizes))):
+            # One sort counts both kinds of text.
+            key, times = np.unique(key << 1 | learn, return_counts=True)
+            parts.append(pd.DataFrame({"kind": np.int32(kind), "key": key >> 1, "times": times * (key & 1)}))
     out = pd.concat(parts).groupby(["kind", "key"], as_index=False)["times"].sum()
     return out.assign(times=out["times"].astype("int64"), block=block["block"].iloc[0])
 
@@ -182,7 +187,7 @@ def language_model_scores(docs: DataFrame, train, id_col: str = "doc_id", text_c
     ``score`` is the context tree's log10 probability of the text and its end,
     with A-Z in lower case and each run of white space as one space;
     ``base_score`` is that of its words and end under smoothed word frequencies.
-    Words are told apart by a 64-bit hash. Null and empty texts are an end alone.
+    Words are told apart by a 62-bit hash. Null and empty texts are an end alone.
     Each row is scored by itself, so repeated rows give equal scores, and each
     training row counts. Without training rows all estimates are even. An empty
     table gives an empty result; other columns are ignored.
@@ -229,8 +234,9 @@ def language_model_scores(docs: DataFrame, train, id_col: str = "doc_id", text_c
         for some in portions(texts):
             words = [words_of(t) for t in some["text"]]
             run, of = byte_runs([b" ".join(w) + END for w in words])
-            log = np.bincount(of, tables[0][1][np.searchsorted(tables[0][0], run)], len(words))
-            name = np.fromiter((xxhash.xxh64_intdigest(w) for found in words for w in found), np.uint64).view(np.int64)
+            run, place = np.unique(run, return_inverse=True)
+            log = np.bincount(of, tables[0][1][np.searchsorted(tables[0][0], run)][place], len(words))
+            name = word_keys(words)
             sizes = np.fromiter(map(len, words), np.int64, len(words))
             keys, times = tables[1]
             at = np.minimum(np.searchsorted(keys, name), max(len(keys) - 1, 0))

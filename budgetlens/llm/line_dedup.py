@@ -4,8 +4,12 @@ An exact set-similarity join over the distinct words of lines. Words are ordered
 by rarity, so that two lines with a Jaccard similarity of ``SIMILARITY`` must share
 one of their first few words; only lines that do are paired. Pairs whose lengths
 or whose places of the shared word rule the similarity out are dropped, and for
-the rest it is computed. Equal lines count once in all of this. Of matching lines
-the first one in the corpus stays.
+the rest it is computed. Equal lines count once in all of this.
+
+Thousands of versions of one line must not be paired with each other. So lines are
+first compared with the earliest of those that share a word, which settles nearly
+all of them; only lines that are left are paired among themselves. In the end no
+two lines that stay are similar, and each line that goes is similar to an earlier one.
 
 Rarity comes from a table of fixed size: the number of words per hash bucket, as a
 logarithm. Any order of words finds the same pairs; a rough one costs a few more
@@ -55,21 +59,41 @@ def by_rarity(line: Column, table: bytearray) -> Column:
     return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
 
 
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs ``(a, b)`` of keys of ``lines(key, words)``, ``words`` in order of rarity."""
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Keys of the later line of each similar pair ``(early, late)``."""
+    both = F.size(F.array_intersect("x", "y"))
+    words = lines.select("key", "words")
+    return (pairs.distinct().join(words.toDF("late", "x"), "late").join(words.toDF("early", "y"), "early")
+            .where(both >= (F.size("x") + F.size("y") - both) * similarity - 1e-9)
+            .select(F.col("late").alias("key")).distinct())
+
+
+def later_matches(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Keys of ``lines(key, words, turn)`` that go because a line with an earlier turn is similar.
+
+    ``words`` are in order of rarity.
+    """
     n = F.size("words")
     shared = n - F.ceil(n * similarity).cast("int") + 1
-    heads = lines.select("key", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), shared)).alias("place", "word"))
-    other = heads.toDF("key_b", "n_b", "place_b", "word")
-    least = F.ceil((F.col("n") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-9)
-    pairs = heads.join(other, "word").where(
-        (F.col("key") < F.col("key_b"))
-        & (F.least("n", "n_b") >= F.greatest("n", "n_b") * similarity - 1e-9)
-        & (F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) >= least)
-    ).select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
-    both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(lines.toDF("a", "x"), "a").join(lines.toDF("b", "y"), "b")
-            .where(both >= (F.size("x") + F.size("y") - both) * similarity - 1e-9).select("a", "b"))
+
+    def heads(of: DataFrame) -> DataFrame:
+        return of.select("key", "turn", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), shared)).alias("place", "word"))
+
+    def paired(late: DataFrame, early: DataFrame) -> DataFrame:
+        early = early.select("word", *[F.col(c).alias(f"{c}_1") for c in ("key", "turn", "n", "place")])
+        overlap = F.ceil((F.col("n") + F.col("n_1")) * (similarity / (1 + similarity)) - 1e-9)
+        return late.join(early, "word").where(
+            (F.col("turn_1") < F.col("turn"))
+            & (F.least("n", "n_1") >= F.greatest("n", "n_1") * similarity - 1e-9)
+            & (F.least(F.col("n") - F.col("place"), F.col("n_1") - F.col("place_1")) >= overlap)
+        ).select(F.col("key_1").alias("early"), F.col("key").alias("late"))
+
+    all_heads = heads(lines)
+    lead = all_heads.groupBy("word").agg(F.min("turn").alias("least"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    leaders = all_heads.join(lead, "word").where("turn = least")
+    settled = materialize(_verified(paired(all_heads, leaders), lines, similarity), "settled-lines")
+    rest = heads(lines.join(settled, "key", "left_anti"))
+    return settled.union(_verified(paired(rest, rest), lines, similarity)).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -85,17 +109,16 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     long_enough = F.size(_words(F.col("words"))) >= LINE_WORDS
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tag", "line")
     seen = lines.where(long_enough).select(key.alias("key"), place.alias("place"))
-    distinct = (lines.where(long_enough).select(key.alias("key"), by_rarity(F.col("words"), table).alias("words"))
-                .groupBy("key").agg(F.first("words").alias("words")).where(F.size("words") >= LINE_WORDS))
-    links = materialize(similar_lines(distinct, similarity), "line-links")
-
-    firsts = materialize(seen.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).join(
-        links.select(F.explode(F.array("a", "b")).alias("key")).distinct().withColumn("linked", F.lit(True)),
-        "key", "left").where("n > 1 or linked").select("key", "first"), "first-lines")
-    either = links.union(links.select("b", "a")).toDF("key", "other")
-    earliest = either.join(firsts.toDF("other", "first"), "other").select("key", "first").union(firsts) \
-        .groupBy("key").agg(F.min("first").alias("first"))
-    gone = seen.join(earliest, "key").where(F.col("place") > F.col("first")).groupBy(
+    turn = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit("9" * 19).cast("decimal(20,0)")) * 10**9 + F.col("line")
+    distinct = materialize(
+        lines.where(long_enough).select(key.alias("key"), by_rarity(F.col("words"), table).alias("words"), turn.alias("turn"))
+        .groupBy("key").agg(F.first("words").alias("words"), F.min("turn").alias("turn"))
+        .where(F.size("words") >= LINE_WORDS), "distinct-lines")
+    late = later_matches(distinct, similarity).withColumn("late", F.lit(True))
+
+    fates = materialize(seen.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).join(
+        late, "key", "left").where("n > 1 or late").select("key", "first", "late"), "line-fates")
+    gone = seen.join(fates, "key").where(F.coalesce("late", F.col("place") > F.col("first"))).groupBy(
         "place.none", "place.doc_id", "place.tag").agg(F.collect_set("place.line").alias("removed"))
     return materialize(gone.drop("none"), "gone-lines")
 
