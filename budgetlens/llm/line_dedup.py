@@ -62,38 +62,37 @@ def by_rarity(line: Column, table: bytearray) -> Column:
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Keys of the later line of each similar pair ``(early, late)``."""
     both = F.size(F.array_intersect("x", "y"))
-    words = lines.select("key", "words")
-    return (pairs.distinct().join(words.toDF("late", "x"), "late").join(words.toDF("early", "y"), "early")
-            .where(both >= (F.size("x") + F.size("y") - both) * similarity - 1e-9)
+    return (pairs.distinct().join(lines.select("key", "words", "turn").toDF("late", "x", "turn"), "late")
+            .join(lines.select("key", "words", "turn").toDF("early", "y", "turn_1"), "early")
+            .where((F.col("turn_1") < F.col("turn"))
+                   & (both >= (F.size("x") + F.size("y") - both) * similarity - 1e-9))
             .select(F.col("late").alias("key")).distinct())
 
 
 def later_matches(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Keys of ``lines(key, words, turn)`` that go because a line with an earlier turn is similar.
 
-    ``words`` are in order of rarity.
+    ``words`` are in order of rarity. All steps read the lines partitioned by
+    ``key`` as they come, so Spark shuffles their words once.
     """
     n = F.size("words")
     shared = n - F.ceil(n * similarity).cast("int") + 1
+    head = F.posexplode(F.slice("words", F.lit(1), shared)).alias("place", "word")
 
-    def heads(of: DataFrame) -> DataFrame:
-        return of.select("key", "turn", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), shared)).alias("place", "word"))
+    heads = lines.select("key", "turn", head)
+    leaders = heads.groupBy("word").agg(F.min_by("key", "turn").alias("early"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    led = heads.select("word", F.col("key").alias("late")).join(leaders.drop("n"), "word").where("early <> late")
+    settled = _verified(led.select("early", "late"), lines, similarity)
 
-    def paired(late: DataFrame, early: DataFrame) -> DataFrame:
-        early = early.select("word", *[F.col(c).alias(f"{c}_1") for c in ("key", "turn", "n", "place")])
-        overlap = F.ceil((F.col("n") + F.col("n_1")) * (similarity / (1 + similarity)) - 1e-9)
-        return late.join(early, "word").where(
-            (F.col("turn_1") < F.col("turn"))
-            & (F.least("n", "n_1") >= F.greatest("n", "n_1") * similarity - 1e-9)
-            & (F.least(F.col("n") - F.col("place"), F.col("n_1") - F.col("place_1")) >= overlap)
-        ).select(F.col("key_1").alias("early"), F.col("key").alias("late"))
-
-    all_heads = heads(lines)
-    lead = all_heads.groupBy("word").agg(F.min("turn").alias("least"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    leaders = all_heads.join(lead, "word").where("turn = least")
-    settled = materialize(_verified(paired(all_heads, leaders), lines, similarity), "settled-lines")
-    rest = heads(lines.join(settled, "key", "left_anti"))
-    return settled.union(_verified(paired(rest, rest), lines, similarity)).distinct()
+    rest = lines.join(settled, "key", "left_anti").select("key", n.alias("n"), head)
+    other = rest.toDF("key_1", "n_1", "place_1", "word")
+    overlap = F.ceil((F.col("n") + F.col("n_1")) * (similarity / (1 + similarity)) - 1e-9)
+    pairs = rest.join(other, "word").where(
+        (F.col("key") != F.col("key_1"))
+        & (F.least("n", "n_1") >= F.greatest("n", "n_1") * similarity - 1e-9)
+        & (F.least(F.col("n") - F.col("place"), F.col("n_1") - F.col("place_1")) >= overlap)
+    ).select(F.col("key_1").alias("early"), F.col("key").alias("late"))
+    return settled.union(_verified(pairs, lines, similarity)).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -110,10 +109,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tag", "line")
     seen = lines.where(long_enough).select(key.alias("key"), place.alias("place"))
     turn = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit("9" * 19).cast("decimal(20,0)")) * 10**9 + F.col("line")
-    distinct = materialize(
+    distinct = (
         lines.where(long_enough).select(key.alias("key"), by_rarity(F.col("words"), table).alias("words"), turn.alias("turn"))
-        .groupBy("key").agg(F.first("words").alias("words"), F.min("turn").alias("turn"))
-        .where(F.size("words") >= LINE_WORDS), "distinct-lines")
+        .groupBy("key").agg(F.first("words").alias("words"), F.min("turn").alias("turn")).where(F.size("words") >= LINE_WORDS))
     late = later_matches(distinct, similarity).withColumn("late", F.lit(True))
 
     fates = materialize(seen.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).join(
