@@ -28,8 +28,8 @@ from budgetlens.llm.common import SPACE, materialize, texts_of
 SIMILARITY = 0.8
 #: Lines of fewer distinct words are left alone.
 LINE_WORDS = 5
-#: Bits of a word's hash that name its frequency bucket.
-BUCKET_BITS = 18
+#: Bits of a word's hash that name its frequency bucket. The table is part of the query, so it is kept small.
+BUCKET_BITS = 13
 
 
 def _words(line: Column) -> Column:
