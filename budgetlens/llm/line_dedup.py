@@ -28,8 +28,10 @@ from budgetlens.llm.common import SPACE, materialize, texts_of
 SIMILARITY = 0.8
 #: Lines of fewer distinct words are left alone.
 LINE_WORDS = 5
-#: Bits of a word's hash that name its frequency bucket. The table is part of the query, so it is kept small.
-BUCKET_BITS = 13
+#: Bits of a word's hash that name its frequency bucket.
+BUCKET_BITS = 18
+#: Compared lines up to this number are sent to every task (8 bytes each) to pick out their words; more are joined.
+PICKED_LINES = 2_000_000
 
 
 def _words(line: Column) -> Column:
@@ -59,11 +61,26 @@ def by_rarity(line: Column, table: bytearray) -> Column:
     return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
 
 
+def _possible(late: DataFrame, early: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(early, late)`` of lines that share a leading word and can be similar by length and place."""
+    early = early.select("word", *[F.col(c).alias(f"{c}_1") for c in ("key", "n", "place")])
+    overlap = F.ceil((F.col("n") + F.col("n_1")) * (similarity / (1 + similarity)) - 1e-9)
+    return late.join(early, "word").where(
+        (F.col("key") != F.col("key_1"))
+        & (F.least("n", "n_1") >= F.greatest("n", "n_1") * similarity - 1e-9)
+        & (F.least(F.col("n") - F.col("place"), F.col("n_1") - F.col("place_1")) >= overlap)
+    ).select(F.col("key_1").alias("early"), F.col("key").alias("late")).distinct()
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Keys of the later line of each similar pair ``(early, late)``."""
+    """Keys of the later line of each similar pair, given all ``lines(key, words, turn)``."""
+    pairs = materialize(pairs, "line-pairs")
+    keys = materialize(pairs.select(F.explode(F.array("early", "late")).alias("key")).distinct(), "compared")
+    few = keys.count() <= PICKED_LINES
+    held = materialize(lines.join(F.broadcast(keys) if few else keys, "key", "left_semi")
+                       .groupBy("key").agg(F.first("words").alias("words"), F.min("turn").alias("turn")), "compared-lines")
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.distinct().join(lines.select("key", "words", "turn").toDF("late", "x", "turn"), "late")
-            .join(lines.select("key", "words", "turn").toDF("early", "y", "turn_1"), "early")
+    return (pairs.join(held.toDF("late", "x", "turn"), "late").join(held.toDF("early", "y", "turn_1"), "early")
             .where((F.col("turn_1") < F.col("turn"))
                    & (both >= (F.size("x") + F.size("y") - both) * similarity - 1e-9))
             .select(F.col("late").alias("key")).distinct())
@@ -72,27 +89,19 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 def later_matches(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Keys of ``lines(key, words, turn)`` that go because a line with an earlier turn is similar.
 
-    ``words`` are in order of rarity. All steps read the lines partitioned by
-    ``key`` as they come, so Spark shuffles their words once.
+    ``words`` are in order of rarity; lines with equal keys are the same line.
     """
     n = F.size("words")
-    shared = n - F.ceil(n * similarity).cast("int") + 1
-    head = F.posexplode(F.slice("words", F.lit(1), shared)).alias("place", "word")
-
-    heads = lines.select("key", "turn", head)
-    leaders = heads.groupBy("word").agg(F.min_by("key", "turn").alias("early"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    led = heads.select("word", F.col("key").alias("late")).join(leaders.drop("n"), "word").where("early <> late")
-    settled = _verified(led.select("early", "late"), lines, similarity)
-
-    rest = lines.join(settled, "key", "left_anti").select("key", n.alias("n"), head)
-    other = rest.toDF("key_1", "n_1", "place_1", "word")
-    overlap = F.ceil((F.col("n") + F.col("n_1")) * (similarity / (1 + similarity)) - 1e-9)
-    pairs = rest.join(other, "word").where(
-        (F.col("key") != F.col("key_1"))
-        & (F.least("n", "n_1") >= F.greatest("n", "n_1") * similarity - 1e-9)
-        & (F.least(F.col("n") - F.col("place"), F.col("n_1") - F.col("place_1")) >= overlap)
-    ).select(F.col("key_1").alias("early"), F.col("key").alias("late"))
-    return settled.union(_verified(pairs, lines, similarity)).distinct()
+    lead = F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
+    distinct = materialize(lines.select("key", "turn", n.alias("n"), lead.alias("lead")).groupBy("key").agg(
+        F.min("turn").alias("turn"), F.first("n").alias("n"), F.first("lead").alias("lead")), "distinct-lines")
+    heads = distinct.select("key", "n", "turn", F.posexplode("lead").alias("place", "word"))
+    leaders = heads.groupBy("word").agg(
+        *[F.min_by(c, "turn").alias(c) for c in ("key", "n", "place")], F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    settled = materialize(_verified(_possible(heads, leaders, similarity), lines, similarity), "settled-lines")
+    shared = heads.join(leaders.select("word"), "word", "left_semi").join(settled, "key", "left_anti").drop("turn")
+    rest = materialize(shared, "open-lines")
+    return settled.union(_verified(_possible(rest, rest, similarity), lines, similarity)).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -109,10 +118,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tag", "line")
     seen = lines.where(long_enough).select(key.alias("key"), place.alias("place"))
     turn = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit("9" * 19).cast("decimal(20,0)")) * 10**9 + F.col("line")
-    distinct = (
-        lines.where(long_enough).select(key.alias("key"), by_rarity(F.col("words"), table).alias("words"), turn.alias("turn"))
-        .groupBy("key").agg(F.first("words").alias("words"), F.min("turn").alias("turn")).where(F.size("words") >= LINE_WORDS))
-    late = later_matches(distinct, similarity).withColumn("late", F.lit(True))
+    worded = lines.where(long_enough).select(
+        key.alias("key"), F.col("words").alias("line_text"), turn.alias("turn")).select(
+        "key", "turn", by_rarity(F.col("line_text"), table).alias("words")).where(F.size("words") >= LINE_WORDS)
+    late = later_matches(worded, similarity).withColumn("late", F.lit(True))
 
     fates = materialize(seen.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).join(
         late, "key", "left").where("n > 1 or late").select("key", "first", "late"), "line-fates")
