@@ -47,7 +47,10 @@ def _check(digest: Column) -> Column:
 
 #: What cells are grouped by. A ``load`` is a pair of versions and the cells in each third of its table.
 KEYS = ["block", "row", "load"]
-SIZE = F.pmod("load", F.lit(1 << 30))
+
+
+def _size() -> Column:
+    return F.pmod("load", F.lit(1 << 30))
 
 
 def _load(version: Column, size: Column) -> Column:
@@ -65,7 +68,7 @@ def _tables(versions: DataFrame) -> DataFrame:
     """Cells of rows ``(KEYS, n, held)``: the digests ``held``, each counted ``n`` times."""
     held = versions.select(*KEYS, "n", F.explode("held").alias("digest"))
     return _add(held.select(*KEYS, "n", "digest", _check(F.col("digest")).alias("check"),
-                            F.explode(F.array(*[_cell(F.col("digest"), i, SIZE) for i in range(3)])).alias("cell")))
+                            F.explode(F.array(*[_cell(F.col("digest"), i, _size()) for i in range(3)])).alias("cell")))
 
 
 def _peel(cells: DataFrame) -> DataFrame:
@@ -81,9 +84,9 @@ def _peel(cells: DataFrame) -> DataFrame:
     for turn in range(3 * SWEEPS):
         third = turn % 3
         alone = ((F.abs("n") == 1) & (F.col("cell") % 3 == third) & (F.col("check") == _check(digest))
-                 & (F.col("cell") == _cell(digest, third, SIZE)))
+                 & (F.col("cell") == _cell(digest, third, _size())))
         out = F.array(row(F.lit(-1), F.lit(1), zero, zero), *[
-            row(_cell(digest, i, SIZE), -F.col("n"), digest, F.col("check")) for i in range(3) if i != third])
+            row(_cell(digest, i, _size()), -F.col("n"), digest, F.col("check")) for i in range(3) if i != third])
         stay = F.array(row(*[F.col(c) for c in ("cell", "n", "digest", "check")]))
         cells = _add(cells.select(*KEYS, F.explode(F.when(alone, out).otherwise(stay)).alias("x")).select(*KEYS, "x.*"))
     # Digests that share all their cells with others stay closed in; their number shows in any third.
@@ -173,7 +176,7 @@ def version_likeness(versions: DataFrame) -> DataFrame:
     parts = prints.select("row", version.alias("version"), "print", none.cast("long").alias("total"),
                           none.cast("long").alias("quick"), none.cast("long").alias("whole")).union(
         quick.where("left = 0").select("row", version, none, none, "found", none)).union(
-        whole.select("row", version, none, SIZE - THIRD, none, "found"))
+        whole.select("row", version, none, _size() - THIRD, none, "found"))
 
     def value(column: str, v: int) -> Column:
         return F.max(F.when(F.col("version") == v, F.col(column)))

@@ -31,6 +31,7 @@ from budgetlens.session import checkpoint_dir
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A byte-level tokenizer never joins text across these pieces.
 PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+BLANK = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{WHITE}]", c))
 #: Pieces whose ids a task remembers.
 CACHE_PIECES = 300_000
 #: Stands for a missing document id in an offsets file.
@@ -55,6 +56,17 @@ class PieceEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        """Ids of pieces without white space inside, encoded in one text with a line end after each."""
+        end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        ids = np.array(self.tokenizer.encode("\n".join(words) + "\n", add_special_tokens=False).ids, self.dtype)
+        cuts = np.flatnonzero(ids == end[0])
+        if len(end) != 1 or len(cuts) != len(words):
+            return self._ids(words)
+        size, packed = ids.itemsize, ids.tobytes()
+        ends = (cuts * size).tolist()
+        return [packed[a:b] for a, b in zip([0, *[e + size for e in ends[:-1]]], ends, strict=True)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed integers."""
         pieces = [PIECE.findall(t) for t in texts]
@@ -62,7 +74,11 @@ class PieceEncoder:
             self.known.clear()
         known = self.known
         new = list({p for found in pieces for p in found if p not in known})
-        known.update(zip(new, self._ids(new), strict=True))
+        words = [p for p in new if p[-1] not in BLANK]
+        if words:
+            known.update(zip(words, self._ids_of_words(words), strict=True))
+        blank = [p for p in new if p[-1] in BLANK]
+        known.update(zip(blank, self._ids(blank), strict=True))
         out = [b"".join([known[p] for p in found]) for found in pieces]
         for i, text in enumerate(texts):
             if any(s in text for s in self.special):
