@@ -99,8 +99,7 @@ def later_matches(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     leaders = heads.groupBy("word").agg(
         *[F.min_by(c, "turn").alias(c) for c in ("key", "n", "place")], F.count(F.lit(1)).alias("lines")).where("lines > 1")
     settled = materialize(_verified(_possible(heads, leaders, similarity), lines, similarity), "settled-lines")
-    shared = heads.join(leaders.select("word"), "word", "left_semi").join(settled, "key", "left_anti").drop("turn")
-    rest = materialize(shared, "open-lines")
+    rest = heads.join(settled, "key", "left_anti").select("key", "n", "place", "word")
     return settled.union(_verified(_possible(rest, rest, similarity), lines, similarity)).distinct()
 
 
