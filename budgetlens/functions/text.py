@@ -122,7 +122,7 @@ def normalize_label(col: Column) -> Column:
 
 
 # An amount is an optional minus, ASCII digits, and an optional fraction.
-AMOUNT_PATTERN = "^-?[0-9]+(\\.[0-9]+)?$"
+AMOUNT_PATTERN = "^-?[0-9]+(\\.[0-9]+)?\\z"
 
 
 def parse_amount(col: Column) -> Column:

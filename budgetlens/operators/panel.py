@@ -131,13 +131,14 @@ def _scaled(value: Column, unit: Column) -> Column:
     return expr
 
 
-def repaired_series(long: DataFrame) -> DataFrame:
+def repaired_series(long: DataFrame, fallback_only: bool = False) -> DataFrame:
     """Primary-provider series with implausible ones replaced by the fallback.
 
     A primary series is faulty when its largest absolute value, as stored,
     is below ``FAULTY_BELOW``. A sound one is kept and its gaps filled from
     the fallback; a faulty one is replaced by the fallback entirely. Values
-    are rescaled to units first.
+    are rescaled to units first. Series that only the fallback has are added
+    with ``fallback_only``.
     """
     key = ["country_code", "indicator"]
     value = _scaled(F.col("value"), F.col("unit_scale"))
@@ -149,8 +150,10 @@ def repaired_series(long: DataFrame) -> DataFrame:
         F.max(F.when(F.col("dataset") == PRIMARY, value)).alias("a"),
         F.max(F.when(F.col("dataset") == FALLBACK, value)).alias("b"),
         F.bool_or(F.col("dataset") == PRIMARY).alias("in_primary"),
-    ).filter("in_primary")
-    return both.join(faulty, key).select(
+    )
+    if not fallback_only:
+        both = both.filter("in_primary")
+    return both.join(faulty, key, "left" if fallback_only else "inner").select(
         *key,
         "year",
         F.when(F.col("faulty"), F.col("b")).otherwise(F.coalesce("a", "b")).alias("value"),

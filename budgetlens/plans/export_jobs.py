@@ -22,9 +22,9 @@ def export_result_tables(spark: SparkSession, root: str, out: str | None = None)
     out = out or output_dir(spark, "exports")
     p = Pipeline(spark, root)
     tables = {
-        "budget_panel": (p.panel.select(*pn.PANEL_COLUMNS), ["country_code"]),
-        "panel_statistics": (profile_jobs.describe_panel_columns(spark, root, p=p), None),
-        "annual_totals": (profile_jobs.annual_totals(p), None),
+        "build_budget_panel": (p.panel.select(*pn.PANEL_COLUMNS), ["country_code"]),
+        "describe_panel_columns": (profile_jobs.describe_panel_columns(spark, root, p=p), None),
+        "annual_execution_totals": (profile_jobs.annual_totals(p), None),
     }
     rows = []
     for name, (df, parts) in tables.items():

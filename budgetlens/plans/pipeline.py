@@ -80,7 +80,7 @@ class Pipeline:
 
     @cached_property
     def indicator_table(self) -> DataFrame:
-        repaired = panel.repaired_series(panel.macro_long(self.tables.macro_series))
+        repaired = panel.repaired_series(panel.macro_long(self.tables.macro_series), fallback_only=True)
         return panel.indicator_table(repaired)
 
     @cached_property

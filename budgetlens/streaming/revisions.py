@@ -43,32 +43,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 def current_version(spark: SparkSession, base: str) -> int | None:
-    """The committed version named by ``base/CURRENT``, if any."""
-    fs, marker = _fs(spark, os.path.join(base, "CURRENT"))
-    if not fs.exists(marker):
+    """The latest committed version: the highest number among the marker files."""
+    fs, markers = _fs(spark, os.path.join(base, "commits"))
+    if not fs.exists(markers):
         return None
-    stream = fs.open(marker)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-        text = reader.readLine()
-    finally:
-        stream.close()
-    return int(text.strip()) if text and text.strip() else None
+    names = [status.getPath().getName() for status in fs.listStatus(markers)]
+    return max((int(n) for n in names if n.isdigit()), default=None)
 
 
 def commit_version(spark: SparkSession, base: str, version: int) -> None:
-    """Point ``base/CURRENT`` at ``version``: write a new file, then rename over."""
-    fs, marker = _fs(spark, os.path.join(base, "CURRENT"))
-    _, tmp = _fs(spark, os.path.join(base, f".CURRENT-{version}"))
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(str(version).encode()))
-    finally:
-        out.close()
-    if fs.exists(marker):
-        fs.delete(marker, False)
-    fs.rename(tmp, marker)
+    """Add the marker file of ``version``. Earlier markers stay, so a stop leaves one that holds."""
+    fs, marker = _fs(spark, os.path.join(base, "commits", str(version)))
+    fs.create(marker, True).close()
 
 
 def version_path(base: str, table: str, version: int) -> str:
@@ -133,10 +119,13 @@ def stream_revisions(spark: SparkSession, root: str, base: str,
     t = Tables(spark, root)
     rules = t.label_rules
     reports = t.report_files
+    # A stream reads folders. A table that is a single file is picked out of its folder by name.
+    fs, table = _fs(spark, os.path.join(root, "execution_lines.parquet"))
+    folder, names = (table.toString(), "*.parquet") if fs.getFileStatus(table).isDirectory() else (root, table.getName())
     lines = (spark.readStream.schema(SCHEMAS["execution_lines"])
-             .option("pathGlobFilter", "execution_lines.parquet")
+             .option("pathGlobFilter", names)
              .option("maxFilesPerTrigger", max_files_per_trigger)
-             .parquet(root)
+             .parquet(folder)
              .dropDuplicates(["line_id"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -191,7 +180,9 @@ def refresh_incremental(spark: SparkSession, root: str, base: str, n_batches: in
     last = None
     if version is not None:
         last = spark.read.parquet(version_path(base, "progress", version)).first()["last_micros"]
-    pending = all_lines if last is None else all_lines.filter(F.col("_micros") > F.lit(last))
+    # Lines may arrive later with the same load time; those already seen are skipped below.
+    since = F.timestamp_micros(F.lit(last)).cast(t.execution_lines.schema["loaded_at"].dataType)
+    pending = all_lines if last is None else all_lines.filter(F.col("loaded_at") >= since)
     fractions = [i / n_batches for i in range(1, n_batches)]
     cuts = pending.agg(F.percentile_approx("_micros", fractions).alias("q"),
                        F.max("_micros").alias("hi")).first()

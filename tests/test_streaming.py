@@ -1,5 +1,6 @@
 """Incremental and streaming refreshes end equal to the one-shot jobs."""
 
+import os
 import tempfile
 
 from budgetlens.plans import panel_jobs
@@ -25,3 +26,27 @@ def test_stream_equals_consolidated_and_restarts(spark, small_root):
     second = revisions.stream_revisions(spark, small_root, base)
     assert_same_rows(second, small_root, panel_sql.CONSOLIDATE_VINTAGES)
     assert panel_jobs is not None
+
+
+def split_root(spark, root, parts):
+    """The tables of ``root``, with the lines in a folder of several files."""
+    copy = tempfile.mkdtemp(prefix="split-")
+    for name in os.listdir(root):
+        if name != "execution_lines.parquet":
+            os.symlink(os.path.join(root, name), os.path.join(copy, name))
+    lines = spark.read.parquet(os.path.join(root, "execution_lines.parquet"))
+    lines.repartition(parts).write.parquet(os.path.join(copy, "execution_lines.parquet"))
+    return copy
+
+
+def test_stream_reads_a_folder_of_files(spark, small_root):
+    found = revisions.stream_revisions(spark, split_root(spark, small_root, 3), tempfile.mkdtemp(prefix="stream-"))
+    assert_same_rows(found, small_root, panel_sql.CONSOLIDATE_VINTAGES)
+
+
+def test_highest_marker_counts(spark):
+    base = tempfile.mkdtemp(prefix="marks-")
+    assert revisions.current_version(spark, base) is None
+    for version in (1, 2, 10):
+        revisions.commit_version(spark, base, version)
+    assert revisions.current_version(spark, base) == 10
