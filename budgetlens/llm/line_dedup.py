@@ -3,12 +3,15 @@
 An exact set-similarity join over the distinct words of lines. Words are ordered
 by rarity, so that two lines with a Jaccard similarity of ``SIMILARITY`` must share
 one of their first few words; only lines that do are paired. Pairs whose lengths
-or whose places of the shared word rule the similarity out are dropped, and for
-the rest it is computed. Equal lines count once in all of this.
-
-Thousands of versions of one line must not be paired with each other. So lines are
-first compared with the earliest of those that share a word, which settles nearly
-all of them; only lines that are left are paired among themselves. In the end no
+or whose places of the shared word rule the similarity out are dropped. So are
+pairs whose word parities differ in too many bits: 64 counters modulo two of the
+words that hash to each, which cannot differ in more places than the lines have
+words of their own. For the few pairs left the words are read and the similarity is
+computed. Equal lines count once in all of this.
+
+Thousands of versions of one line must not be paired with each other. So lines with a
+word that many lines share are first compared with the earliest of these, which settles
+nearly all of them; only lines that are left are paired among themselves. In the end no
 two lines that stay are similar, and each line that goes is similar to an earlier one.
 
 Rarity comes from a table of fixed size: the number of words per hash bucket, as a
@@ -23,31 +26,44 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from budgetlens.llm.common import SPACE, materialize, texts_of
+from budgetlens.llm.common import materialize, texts_of
 
 SIMILARITY = 0.8
 #: Lines of fewer distinct words are left alone.
 LINE_WORDS = 5
 #: Bits of a word's hash that name its frequency bucket.
 BUCKET_BITS = 18
+#: Lines that share a word are compared with the earliest of them first if there are more than this.
+CROWD = 16
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(F.lower(line), SPACE + "+"), lambda w: w != "")
+    """Lower-case words of a line whose white space is blanks alone."""
+    return F.array_remove(F.split(F.lower(line), " "), "")
+
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """``text`` of the lines of ``docs(doc_id, text)`` and their ``place`` in the order of lines."""
+    text = F.col("text")
+    for blank in "\t\r\v\f":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tag", "line")
+    return docs.select("doc_id", F.xxhash64("text").alias("tag"), F.posexplode(F.split(text, "\n")).alias("line", "text")) \
+        .select(place.alias("place"), "text")
 
-def rarity_table(texts: DataFrame) -> bytearray:
-    """Frequency class of each word bucket: half the binary logarithm of its count, and so at most 31."""
-    counts = texts.select(F.explode(F.split(F.lower("text"), SPACE + "+")).alias("word")).groupBy(
+
+def rarity_table(lines: DataFrame) -> bytearray:
+    """Frequency class of each word bucket: 0.7 times the binary logarithm of its count, and at most 31."""
+    counts = lines.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(
         F.hash("word").bitwiseAND((1 << BUCKET_BITS) - 1).alias("bucket")).count()
     table = bytearray(1 << BUCKET_BITS)
     for bucket, n in counts.toLocalIterator():
-        table[bucket] = min(31, int(math.log2(n) / 2 * 1.4))
+        table[bucket] = min(31, int(math.log2(n) * 0.7))
     return table
 
 
-def by_rarity(line: Column, table: bytearray) -> Column:
-    """Distinct words of a line as integers, rare ones first: frequency class, then 26 bits of the hash."""
+def by_rarity(words: Column, table: bytearray) -> Column:
+    """Distinct words as integers, rare ones first: frequency class, then 26 bits of the hash."""
     frequency = F.lit(table)
 
     def number(word: Column) -> Column:
@@ -56,44 +72,61 @@ def by_rarity(line: Column, table: bytearray) -> Column:
         return F.shiftleft(F.ascii(F.substring(frequency, place, F.lit(1)).cast("string")), 26).bitwiseOR(
             F.shiftrightunsigned(h, 6))
 
-    return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
+    return F.sort_array(F.array_distinct(F.transform(words, number)))
+
 
+def _parities(numbers: Column) -> Column:
+    """64 bits: whether an odd number of the distinct ``numbers`` falls on each."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(numbers, F.lit(0).cast("long"),
+                       lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", one, x.bitwiseAND(63))))
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Keys of the later line of each similar pair ``(early, late)``."""
+
+def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Keys of the later line of each similar pair of lines ``(a, b)``."""
+    pairs = materialize(pairs.distinct(), "line-pairs")
+    wanted = distinct.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key", "left_semi")
+    read = materialize(
+        _lines(docs).join(wanted.select("key", F.col("first").alias("place")), "place").dropDuplicates(["key"])
+        .select("key", "place", F.array_distinct(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))).alias("words")),
+        "paired-lines")
     both = F.size(F.array_intersect("x", "y"))
-    words = lines.select("key", "words")
-    return (pairs.distinct().join(words.toDF("late", "x"), "late").join(words.toDF("early", "y"), "early")
+    return (pairs.join(read.toDF("a", "place_a", "x"), "a").join(read.toDF("b", "place_b", "y"), "b")
             .where(both >= (F.size("x") + F.size("y") - both) * similarity - 1e-9)
-            .select(F.col("late").alias("key")).distinct())
+            .select(F.when(F.col("place_a") < F.col("place_b"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct())
 
 
-def later_matches(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Keys of ``lines(key, words, turn)`` that go because a line with an earlier turn is similar.
+def later_matches(distinct: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Keys of ``distinct`` lines that go because an earlier one is similar.
 
-    ``words`` are in order of rarity.
+    ``distinct`` has a line's ``key``, its ``first`` place in ``docs``, its ``rare``
+    words, their number ``n`` in all and their ``parities``.
     """
-    n = F.size("words")
-    shared = n - F.ceil(n * similarity).cast("int") + 1
-
-    def heads(of: DataFrame) -> DataFrame:
-        return of.select("key", "turn", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), shared)).alias("place", "word"))
-
-    def paired(late: DataFrame, early: DataFrame) -> DataFrame:
-        early = early.select("word", *[F.col(c).alias(f"{c}_1") for c in ("key", "turn", "n", "place")])
-        overlap = F.ceil((F.col("n") + F.col("n_1")) * (similarity / (1 + similarity)) - 1e-9)
-        return late.join(early, "word").where(
-            (F.col("turn_1") < F.col("turn"))
+    def heads(of: DataFrame, *more: str) -> DataFrame:
+        """One row per rare word; ``after`` counts the words from it to the line's end."""
+        return of.select("key", "parities", "n", *more, F.posexplode("rare").alias("place", "word")).select(
+            "word", "key", "parities", "n", (F.col("n") - F.col("place")).alias("after"), *more)
+
+    def paired(x: DataFrame, y: DataFrame, order: str) -> DataFrame:
+        y = y.select("word", *[F.col(c).alias(f"{c}_1") for c in y.columns if c != "word"])
+        words = F.col("n") + F.col("n_1")
+        overlap = F.ceil(words * (similarity / (1 + similarity)) - 1e-9)
+        return x.join(y, "word").where(
+            (F.col(f"{order}_1") < F.col(order))
+            & (F.bit_count(F.col("parities").bitwiseXOR(F.col("parities_1"))) <= words - 2 * overlap)
             & (F.least("n", "n_1") >= F.greatest("n", "n_1") * similarity - 1e-9)
-            & (F.least(F.col("n") - F.col("place"), F.col("n_1") - F.col("place_1")) >= overlap)
-        ).select(F.col("key_1").alias("early"), F.col("key").alias("late"))
+            & (F.least("after", "after_1") >= overlap)
+        ).select(F.col("key_1").alias("a"), F.col("key").alias("b"))
 
-    all_heads = heads(lines)
-    lead = all_heads.groupBy("word").agg(F.min("turn").alias("least"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    leaders = all_heads.join(lead, "word").where("turn = least")
-    settled = materialize(_verified(paired(all_heads, leaders), lines, similarity), "settled-lines")
-    rest = heads(lines.join(settled, "key", "left_anti"))
-    return settled.union(_verified(paired(rest, rest), lines, similarity)).distinct()
+    turn = (F.coalesce(F.col("first.doc_id").cast("decimal(20,0)"), F.lit("9" * 19).cast("decimal(20,0)")) * 10**9
+            + F.col("first.line"))
+    ordered = heads(distinct.withColumn("turn", turn), "turn")
+    crowds = materialize(ordered.groupBy("word").agg(F.min("turn").alias("least"), F.count(F.lit(1)).alias("lines"))
+                         .where(F.col("lines") > CROWD).drop("lines"), "crowded-words")
+    leaders = materialize(ordered.join(crowds, "word").where("turn = least").drop("least"), "leading-lines")
+    settled = materialize(_verified(paired(ordered, leaders, "turn"), distinct, docs, similarity), "settled-lines")
+    rest = heads(distinct.join(settled, "key", "left_anti"))
+    return settled.union(_verified(paired(rest, rest, "key"), distinct, docs, similarity)).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -102,23 +135,22 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     ``tag`` is a hash of the text and ``removed`` holds line numbers from 0.
     Documents that lose nothing are left out.
     """
-    docs = docs.withColumn("tag", F.xxhash64("text"))
-    table = rarity_table(docs)
-    lines = docs.select("doc_id", "tag", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    key = F.xxhash64(F.trim(F.regexp_replace(F.lower("words"), SPACE + "+", " ")))
-    long_enough = F.size(_words(F.col("words"))) >= LINE_WORDS
-    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tag", "line")
-    seen = lines.where(long_enough).select(key.alias("key"), place.alias("place"))
-    turn = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit("9" * 19).cast("decimal(20,0)")) * 10**9 + F.col("line")
+    lines = _lines(docs)
+    table = rarity_table(lines)
+    words = lines.select("place", _words(F.col("text")).alias("words"))
+    key = F.xxhash64("words").alias("key")
+    numbers, n = F.col("numbers"), F.size("numbers")
+    shared = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
     distinct = materialize(
-        lines.where(long_enough).select(key.alias("key"), by_rarity(F.col("words"), table).alias("words"), turn.alias("turn"))
-        .groupBy("key").agg(F.first("words").alias("words"), F.min("turn").alias("turn"))
-        .where(F.size("words") >= LINE_WORDS), "distinct-lines")
-    late = later_matches(distinct, similarity).withColumn("late", F.lit(True))
-
-    fates = materialize(seen.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).join(
-        late, "key", "left").where("n > 1 or late").select("key", "first", "late"), "line-fates")
-    gone = seen.join(fates, "key").where(F.coalesce("late", F.col("place") > F.col("first"))).groupBy(
+        words.select(key, "place", by_rarity(F.col("words"), table).alias("numbers"))
+        .select("key", "place", n.alias("n"), F.slice(numbers, F.lit(1), shared).alias("rare"), _parities(numbers).alias("parities"))
+        .groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"),
+                            F.first("rare").alias("rare"), F.first("parities").alias("parities"))
+        .where(F.col("n") >= LINE_WORDS), "distinct-lines")
+    late = later_matches(distinct, docs, similarity).withColumn("late", F.lit(True))
+
+    fates = materialize(distinct.join(late, "key", "left").where("copies > 1 or late").select("key", "first", "late"), "line-fates")
+    gone = words.select(key, "place").join(fates, "key").where(F.coalesce("late", F.col("place") > F.col("first"))).groupBy(
         "place.none", "place.doc_id", "place.tag").agg(F.collect_set("place.line").alias("removed"))
     return materialize(gone.drop("none"), "gone-lines")
 
