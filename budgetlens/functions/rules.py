@@ -3,7 +3,7 @@
 A rule set is a small configuration table ``(rule_set, priority, pattern,
 label)``: the rule with the lowest priority whose pattern is found in the
 text wins. Rules are parameters, not data, so the set is read once on the
-driver (with a size guard) and compiled into one native expression that
+driver and compiled into one native expression that
 every executor evaluates without Python.
 """
 
@@ -15,9 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A rule table larger than this is treated as data, not configuration.
-MAX_RULES = 5000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -38,10 +35,7 @@ def load_rule_sets(rules: DataFrame) -> dict[str, list[Rule]]:
     if rules in _LOADED:
         return _LOADED[rules]
     rows = (rules.dropDuplicates(["rule_set", "priority"])
-            .select("rule_set", "priority", "pattern", "label")
-            .limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rules")
+            .select("rule_set", "priority", "pattern", "label").collect())
     sets: dict[str, list[Rule]] = {}
     for r in sorted(rows, key=lambda r: (r["rule_set"], r["priority"])):
         sets.setdefault(r["rule_set"], []).append(Rule(r["priority"], r["pattern"], r["label"]))

@@ -1,16 +1,20 @@
 """Column expressions for printed text: amounts and ministry labels.
 
-Everything here returns a ``Column`` built from Spark SQL functions, so it
-runs inside whole-stage code generation on the executors; no Python UDF.
+Everything here returns a ``Column`` built from Spark SQL functions, but for
+``fold_accents`` and so ``normalize_label``, which are meant for distinct labels.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
+
+from budgetlens.session import ship_package
 
 # Characters Python's ``str.isspace`` treats as white space, as one Java
 # regex character class (Java's ``\s`` alone is ASCII-only).
@@ -19,75 +23,21 @@ WHITESPACE_CLASS = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 
-# Unicode blocks whose compatibility decomposition (NFKD) is folded by
-# ``fold_accents``: Latin-1 Supplement, Latin Extended-A/B, spacing modifier
-# letters and combining marks, Latin Extended Additional, General
-# Punctuation, Letterlike Symbols, Alphabetic Presentation Forms (Latin
-# ligatures) and the full-width ASCII forms. Text outside them is unchanged.
-FOLDED_BLOCKS = (
-    (0x00A0, 0x024F),
-    (0x02B0, 0x036F),
-    (0x1E00, 0x1EFF),
-    (0x2000, 0x206F),
-    (0x2100, 0x214F),
-    (0xFB00, 0xFB06),
-    (0xFF01, 0xFF5E),
-)
-
-
-def _nfkd_without_marks(ch: str) -> str:
-    return "".join(
-        c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)
-    )
-
 
-def _build_fold_tables():
-    """Derive the fold from ``unicodedata`` so it follows the Unicode data.
-
-    Returns a ``translate`` pair for one-to-one and deleted characters and a
-    list of (character, expansion) pairs for one-to-many decompositions.
-    """
-    mapped_from, mapped_to, deleted, expansions = [], [], [], []
-    for lo, hi in FOLDED_BLOCKS:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            folded = _nfkd_without_marks(ch)
-            if folded == ch:
-                continue
-            if len(folded) == 1:
-                mapped_from.append(ch)
-                mapped_to.append(folded)
-            elif not folded:
-                deleted.append(ch)
-            else:
-                expansions.append((ch, folded))
-    return "".join(mapped_from) + "".join(deleted), "".join(mapped_to), expansions
-
-
-_FOLD_FROM, _FOLD_TO, _FOLD_EXPANSIONS = _build_fold_tables()
-
-
-def _java_char_class(chars) -> str:
-    return "[" + "".join("\\u%04X" % ord(c) for c in chars) + "]"
-
-
-_EXPANSION_CLASS = _java_char_class(c for c, _ in _FOLD_EXPANSIONS)
+@pandas_udf(StringType())
+def _without_marks(text: pd.Series) -> pd.Series:
+    return text.map(lambda s: "".join(c for c in unicodedata.normalize("NFKD", s) if not unicodedata.combining(c)),
+                    na_action="ignore")
 
 
 def fold_accents(col: Column) -> Column:
     """NFKD decomposition followed by removal of combining marks.
 
-    One-to-one folds use a single ``translate`` pass; the rare one-to-many
-    expansions (ligatures, fractions, ``…``) run only on strings that hold
-    one, behind a cheap character-class test.
+    Spark SQL has no such function, so this runs in Arrow batches; apply it
+    to distinct labels, not to every line.
     """
-    folded = F.translate(col, _FOLD_FROM, _FOLD_TO)
-    expanded = reduce(
-        lambda acc, pair: F.replace(acc, F.lit(pair[0]), F.lit(pair[1])),
-        _FOLD_EXPANSIONS,
-        folded,
-    )
-    return F.when(folded.rlike(_EXPANSION_CLASS), expanded).otherwise(folded)
+    ship_package()
+    return _without_marks(col)
 
 
 def strip_whitespace(col: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.functions.text import is_blank, normalize_label, parse_amount
-from budgetlens.session import bounded_lookup
+from budgetlens.session import join_lookup, materialize
 
 INGEST_COLUMNS = [
     "line_id", "report_id", "country_code", "admin_code", "vintage", "sheet_row",
@@ -56,31 +56,29 @@ def label_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def label_lookup(lines: DataFrame) -> tuple[DataFrame, bool]:
-    """The distinct-label table, persisted, and whether it may be broadcast."""
-    return bounded_lookup(label_table(lines))
+def label_lookup(lines: DataFrame) -> DataFrame:
+    """The distinct-label table, written once so that Spark knows its size when it plans a join."""
+    return materialize(label_table(lines), "labels")
 
 
 def parse_lines(lines: DataFrame, raw: DataFrame | None = None,
-                labels: tuple[DataFrame, bool] | None = None) -> DataFrame:
+                labels: DataFrame | None = None) -> DataFrame:
     """Add ``label_norm``, ``is_ministry``, ``amount`` and ``parse_ok``.
 
     ``parse_ok`` is false only when some text was printed but is not a
     plain decimal; blank amounts are simply missing. Labels come from the
-    distinct-label table, broadcast after a size check (null-safe on the
-    printed label, which may be null). ``labels`` is that table when the
+    distinct-label table (null-safe on the printed label, which may be null). ``labels`` is that table when the
     caller already built it (see ``label_lookup``); otherwise it is built
     from ``raw`` (the lines before de-duplication, same labels), which
     skips the de-duplication shuffle.
     """
     out = lines
     if "ministry_label" in lines.columns:
-        table, small = labels or label_lookup(lines if raw is None else raw)
-        right = F.broadcast(table) if small else table
-        out = out.join(
-            right.withColumnRenamed("ministry_label", "_label"),
+        if labels is None:
+            labels = label_lookup(lines if raw is None else raw)
+        out = join_lookup(
+            out, labels.withColumnRenamed("ministry_label", "_label"),
             out["ministry_label"].eqNullSafe(F.col("_label")),
-            "left",
         ).drop("_label")
     if "amount_text" in lines.columns:
         amount = parse_amount(F.col("amount_text"))
@@ -94,7 +92,7 @@ def parse_lines(lines: DataFrame, raw: DataFrame | None = None,
 
 
 def ingest_lines(lines: DataFrame, columns: list[str] | None = None,
-                 labels: tuple[DataFrame, bool] | None = None) -> DataFrame:
+                 labels: DataFrame | None = None) -> DataFrame:
     """Distinct, parsed execution lines with ``label_norm``, ``amount``, flags.
 
     ``columns`` limits the raw columns kept (and read); by default all.

@@ -299,3 +299,41 @@ def model_table(features: DataFrame, codes: DataFrame, cap: float = 300.0,
         }
     )
     return out.na.drop(subset=required)
+
+
+def rescale_percent(df: DataFrame, variables: list[str], ratio_below: float = 3.5) -> DataFrame:
+    """Ratios of ``variables`` in percent, one row per row of ``df`` and variable.
+
+    ``always_pct`` is 100 times the value. ``auto_pct`` is so only where the
+    variable holds ratios, that is if its largest value in all of ``df`` is at
+    most ``ratio_below``; ``auto_rescaled`` tells whether.
+    """
+    largest = df.agg(*[F.max(v).alias(v) for v in variables]).first()
+    ratios = {v: largest[v] is not None and largest[v] <= ratio_below for v in variables}
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(v).alias("variable"), (100.0 * F.col(v)).alias("always_pct"),
+                 ((100.0 if ratios[v] else 1.0) * F.col(v)).alias("auto_pct"), F.lit(ratios[v]).alias("auto_rescaled"))
+        for v in variables]))
+    return df.select(*PANEL_KEY, entries.alias("entry")).select(*PANEL_KEY, "entry.*")
+
+
+# Factors from a country's scale of amounts to millions.
+TO_MILLIONS = {"Thousands": 0.001, "Millions": 1.0, "Billions": 1000.0}
+
+
+def in_million_usd(totals: DataFrame, countries: DataFrame, exchange: DataFrame) -> DataFrame:
+    """Yearly totals of each country in millions of US dollars, ranked within the year.
+
+    ``exchange`` has the local currency's price of a dollar per country and
+    year. A total is null without a rate above 0.
+    """
+    scale, rate = F.col("amount_scale"), F.col("exchange_rate_lcu_usd")
+    factor = None
+    for name, value in TO_MILLIONS.items():
+        factor = F.when(scale == name, value) if factor is None else factor.when(scale == name, value)
+    both = totals.join(countries.dropDuplicates(["country_code"]), "country_code", "left").join(
+        exchange.select("country_code", "year", "exchange_rate_lcu_usd"), ["country_code", "year"], "left")
+    year = Window.partitionBy("year").orderBy(F.col("budget_recurrent_musd").desc_nulls_last(), "country_code")
+    return both.select("country_code", "country_name", "year", *[
+        F.when(rate > 0, F.col(m) * factor / rate).alias(f"{m}_musd") for m in MEASURES
+    ]).withColumn("rank", F.row_number().over(year))

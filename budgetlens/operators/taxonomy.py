@@ -42,16 +42,20 @@ def classify_labels(canonical: DataFrame, rules: DataFrame,
     """``(rule_set, canonical_label, function, source)`` per distinct label.
 
     The first rule of ``rule_set`` wins; otherwise an override rule matching
-    the label; otherwise the set's default. Overrides never replace a rule.
+    one of the label's normalised forms (``label_norm``; without that column,
+    the label itself); otherwise the set's default. Overrides never replace a rule.
     """
     ruled = load_rules(rules, rule_set)
     overrides = load_rules(rules, OVERRIDE_SET)
     label = F.col("canonical_label")
     by_rule = first_match(label, ruled)
-    by_override = first_match(label, overrides)
+    printed = F.col("label_norm" if "label_norm" in canonical.columns else "canonical_label")
+    override = F.struct(first_match(printed, overrides, "priority").alias("priority"),
+                        first_match(printed, overrides).alias("label"))
     return (
-        canonical.select("canonical_label").distinct()
-        .withColumns({"by_rule": by_rule, "by_override": by_override})
+        canonical.withColumn("override", F.when(any_match(printed, overrides), override))
+        .groupBy("canonical_label").agg(F.min("override").alias("override"))
+        .select("canonical_label", by_rule.alias("by_rule"), F.col("override.label").alias("by_override"))
         .select(
             F.lit(rule_set).alias("rule_set"),
             "canonical_label",

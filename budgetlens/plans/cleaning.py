@@ -22,7 +22,7 @@ def ingest_execution_lines(spark: SparkSession, root: str, out: str | None = Non
     whose amount text could not be parsed (with their original columns).
     Returns the clean table as written.
     """
-    out = out or output_dir(spark, "ingest")
+    out = out or output_dir(spark, "ingest", root)
     lines = Pipeline(spark, root).lines
     lines.write.mode("overwrite").partitionBy("country_code").parquet(f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")

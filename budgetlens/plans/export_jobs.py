@@ -19,7 +19,7 @@ def export_result_tables(spark: SparkSession, root: str, out: str | None = None)
     rewriting replaces earlier output. Returns one row per dataset with the
     row count read back from what was written.
     """
-    out = out or output_dir(spark, "exports")
+    out = out or output_dir(spark, "exports", root, every_run=False)
     p = Pipeline(spark, root)
     tables = {
         "build_budget_panel": (p.panel.select(*pn.PANEL_COLUMNS), ["country_code"]),

@@ -16,7 +16,7 @@ def consolidate_vintages(spark: SparkSession, root: str, out: str | None = None)
 
     Writes the consolidated long table and returns it as written.
     """
-    out = out or output_dir(spark, "consolidated")
+    out = out or output_dir(spark, "consolidated", root)
     Pipeline(spark, root).consolidated.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -35,7 +35,7 @@ def build_budget_panel(spark: SparkSession, root: str, out: str | None = None) -
 
     Writes the panel partitioned by country and returns it as written.
     """
-    out = out or output_dir(spark, "panel")
+    out = out or output_dir(spark, "panel", root)
     (Pipeline(spark, root).panel.select(*pn.PANEL_COLUMNS)
      .write.mode("overwrite").partitionBy("country_code").parquet(out))
     return spark.read.parquet(out).select(*pn.PANEL_COLUMNS)
@@ -144,3 +144,8 @@ def temporal_split(spark: SparkSession, root: str, cutoff: int = 2015,
         *pn.PANEL_KEY,
         F.when(F.col("year") <= cutoff, "train").otherwise("test").alias("split"),
     )
+
+
+def rescale_percent(spark: SparkSession, root: str) -> DataFrame:
+    """Execution rates and last year's in percent, always or only where a column holds ratios."""
+    return pn.rescale_percent(Pipeline(spark, root).features, [*pn.RATES, *[f"{r}_lag1" for r in pn.RATES]])

@@ -59,9 +59,9 @@ by_rule AS (
 ),
 by_override AS (
   SELECT c.canonical_label, arg_min(r.label, r.priority) AS fn
-  FROM (SELECT DISTINCT canonical_label FROM canon) c
+  FROM canon c
   LEFT JOIN (SELECT * FROM rules WHERE rule_set = 'override') r
-    ON regexp_matches(c.canonical_label, r.pattern)
+    ON regexp_matches(c.label_norm, r.pattern)
   GROUP BY c.canonical_label
 ),
 classified AS (

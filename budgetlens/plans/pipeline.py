@@ -30,8 +30,8 @@ class Pipeline:
     # --- cleaning -----------------------------------------------------------
 
     @cached_property
-    def labels(self) -> tuple[DataFrame, bool]:
-        """Distinct printed labels with normalised form and ministry flag (size-checked)."""
+    def labels(self) -> DataFrame:
+        """Distinct printed labels with normalised form and ministry flag."""
         return ingest.label_lookup(self.tables.execution_lines)
 
     @cached_property
@@ -52,7 +52,7 @@ class Pipeline:
 
     @cached_property
     def canonical(self) -> DataFrame:
-        return taxonomy.canonical_labels(ingest.ministry_label_norms(self.labels[0]), self.rules)
+        return taxonomy.canonical_labels(ingest.ministry_label_norms(self.labels), self.rules)
 
     def classified(self, rule_set: str = "function_v2") -> DataFrame:
         return taxonomy.classify_labels(self.canonical, self.rules, rule_set)

@@ -328,3 +328,9 @@ def list_anomalies(spark: SparkSession, root: str, p: Pipeline | None = None) ->
         *pn.PANEL_KEY, "budget_recurrent", "exec_recurrent",
         (100.0 * F.col("rate_recurrent")).alias("rate_recurrent_pct"), "share_pct",
     )
+
+
+def compare_countries_usd(spark: SparkSession, root: str) -> DataFrame:
+    """Planned and spent totals of every country in millions of US dollars, ranked by year."""
+    p = Pipeline(spark, root)
+    return pn.in_million_usd(annual_totals(p), p.tables.countries, p.indicator_table)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetlens.session import output_dir
@@ -12,8 +10,7 @@ from budgetlens.streaming import revisions
 
 def _state_dir(spark: SparkSession, name: str, root: str) -> str:
     """State folder of one job over one source folder (runs over it resume)."""
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return output_dir(spark, f"{name}-{tag}")
+    return output_dir(spark, name, root, every_run=False)
 
 
 def stream_late_revisions(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

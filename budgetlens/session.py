@@ -6,17 +6,11 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 import budgetlens
 
-# Largest number of rows a derived lookup table may have to be broadcast.
-# Beyond it the join falls back to a shuffle join (with AQE skew handling).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "budgetlens", driver_memory: str = "8g") -> SparkSession:
     """Session with adaptive execution, skew-join splitting and no web UI."""
@@ -65,38 +59,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return _LOCAL_DIRS[sc.applicationId]
 
 
-def bounded_lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
-    """Persist a derived lookup table and report whether it may be broadcast.
-
-    Returns ``(df, small)``: ``small`` is True when the table has at most
-    ``max_rows`` rows, the proven bound under which broadcasting is safe.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.limit(max_rows + 1).count()
-    return df, n <= max_rows
-
-
-def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a large table to a derived lookup table.
+def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "left") -> DataFrame:
+    """Keep every row of ``big`` and add the columns of ``lookup``.
 
-    The lookup is broadcast only after its row count is checked; a larger
-    one is joined by shuffle, where AQE splits skewed partitions.
+    Spark compares the lookup's bytes with ``spark.sql.autoBroadcastJoinThreshold``
+    and broadcasts it below that; else it joins by shuffle and splits skewed keys.
     """
-    lookup, small = bounded_lookup(lookup, max_rows)
-    return big.join(F.broadcast(lookup) if small else lookup, on, how)
+    return big.join(lookup, on, how)
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Shared folder for a job's written tables.
+def output_dir(spark: SparkSession, name: str, root: str, every_run: bool = True) -> str:
+    """Shared folder for the tables that a job writes from the data below ``root``.
 
     ``spark.budgetlens.output.dir`` when set, else an ``outputs`` folder in
     the shared checkpoint folder, so written tables survive executor loss.
+    Each input has a folder of its own, and so has each run, unless
+    ``every_run`` is false and a later run replaces the tables.
     """
     base = spark.conf.get("spark.budgetlens.output.dir", None)
     if not base:
         base = os.path.join(checkpoint_dir(spark), "outputs")
-    return os.path.join(base, name)
+    source = uuid.uuid5(uuid.NAMESPACE_URL, root.rstrip("/")).hex[:12]
+    return os.path.join(base, f"{name}-{source}", uuid.uuid4().hex if every_run else "latest")
 
 
 def ship_package(package=budgetlens) -> None:

@@ -31,6 +31,15 @@ def test_rule_order_beats_text_order(spark):
                    "PRIMATURE": ("PRIMATURE", None), "BUDGET": ("BUDGET", 30)}
 
 
+def test_overrides_match_the_normalised_label(spark):
+    rules = spark.createDataFrame([("alias", 1, "^PLAN", "PLANNING"), ("override", 2, "^PLAN ET", "ECONOMY")],
+                                  "rule_set string, priority int, pattern string, label string")
+    labels = spark.createDataFrame([("PLAN ET BUDGET",), ("PLANNING",), ("SPORT",)], "label_norm string")
+    found = taxonomy.classify_labels(taxonomy.canonical_labels(labels, rules), rules).collect()
+    assert {(r.canonical_label, r.function, r.source) for r in found} == {
+        ("PLANNING", "ECONOMY", "override"), ("SPORT", "NON_CLASSIFIE", "default")}
+
+
 def test_overrides_only_fill_gaps(spark):
     canon = spark.createDataFrame([("FINANCES",), ("FONCTION PUBLIQUE",), ("TOURISME",)],
                                   "canonical_label string")

@@ -35,6 +35,10 @@ def test_normalize_folds_accents_and_spaces(spark):
         "MINISTERE DE L'AGRICULTURE, DE LA PECHE", "COUR DES COMPTES", "SENAT", "AAAAAA CN"]
 
 
+def test_normalize_decomposes_all_of_unicode(spark):
+    assert _apply(spark, ["Ⅳ. Йод", "Άλφα", None, ""], normalize_label) == ["IV. ИОД", "ΑΛΦΑ", "", ""]
+
+
 def test_amount_ends_where_the_text_ends(spark):
     assert _apply(spark, ["12\n'", "12'", "1'234,5"], parse_amount) == [None, 12.0, 1234.5]
 
