@@ -14,11 +14,16 @@ checked against a pivot, the set that shares most buckets with others (the
 original among its edited copies). Sets unlike the pivot are checked against
 four further pivots, then sixteen, until none are left. So a group of copies
 costs one pair per copy and bucket, and no bucket is capped. Similarity is
-computed from the sets themselves, not from signatures.
+computed from the sets themselves, not from signatures. Pairs that cannot reach it
+are told first by 512 parities of each set, which differ in no more places than the
+sets have elements of their own; only the sets of the other pairs are read.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -33,6 +38,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 30, 5
 #: Words whose hashes a task remembers.
 CACHE_WORDS = 300_000
+#: Numbers of 64 parities each that stand for a set before it is read.
+PARITIES = 8
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -101,6 +108,13 @@ def dart_signatures(doc: np.ndarray, element: np.ndarray, documents: int, coordi
     return (best & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32).reshape(documents, coordinates)
 
 
+def parities(doc: np.ndarray, element: np.ndarray, documents: int) -> np.ndarray:
+    """Whether an odd number of a document's elements falls on each bit, in numbers of 64 bits."""
+    bits = PARITIES * 64
+    odd = np.bincount(doc * bits + element.astype(np.int64) % bits, minlength=documents * bits) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(documents, PARITIES)
+
+
 def _sets(batches):
     known: dict[str, int] = {}
     for batch in batches:
@@ -117,7 +131,8 @@ def _sets(batches):
             cuts = np.searchsorted(doc, np.arange(1, len(some)))
             short = np.split((element >> np.uint64(32)).astype(np.uint32).view(np.int32), cuts)
             yield pd.DataFrame({"doc_id": some["doc_id"].astype("Int64").array, "tag": some["tag"].to_numpy(),
-                                "signature": list(signature), "elements": short})
+                                "signature": list(signature), "elements": short,
+                                "parities": list(parities(doc, element >> np.uint64(32), len(some)))})
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -127,6 +142,15 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", (both / (F.size("x") + F.size("y") - both)).alias("similarity")))
 
 
+def possible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of ``sets(set, elements, parities)`` whose parities allow the similarity."""
+    marks = sets.select("set", F.size("elements").alias("n"), "parities")
+    differ = reduce(add, [F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(PARITIES)])
+    return (pairs.join(marks.toDF("a", "n", "x"), "a").join(marks.toDF("b", "m", "y"), "b")
+            .where((F.least("n", "m") >= F.greatest("n", "m") * similarity - 1e-9)
+                   & (differ <= (F.col("n") + F.col("m")) * ((1 - similarity) / (1 + similarity)) + 1e-9)).select("a", "b"))
+
+
 def central(members: DataFrame) -> DataFrame:
     """Members ``(bucket, set)`` of shared buckets, with a ``rank`` that grows with the company a set keeps."""
     crowds = materialize(members.join(
@@ -149,14 +173,14 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     docs = texts_of(docs, id_col, text_col).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("tag"), "text")
     sets = materialize(
-        docs.mapInPandas(_sets, "doc_id long, tag long, signature array<int>, elements array<int>")
+        docs.mapInPandas(_sets, "doc_id long, tag long, signature array<int>, elements array<int>, parities array<long>")
         .withColumn("set", F.xxhash64("elements")), "word-sets")
     band = F.explode(F.array(*[F.xxhash64(F.lit(b), F.slice("signature", b * ROWS + 1, ROWS))
                                for b in range(BANDS)]))
     members = central(sets.where(F.size("elements") > 0).select(band.alias("bucket"), "set").distinct())
     # Only sets that share a bucket are compared, so their elements are picked out once.
     held = materialize(sets.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(
-        F.first("elements").alias("elements")), "shared-sets")
+        F.first("elements").alias("elements"), F.first("parities").alias("parities")), "shared-sets")
     links, pivots = None, 1
     while True:
         members = materialize(members, "members")
@@ -167,7 +191,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         pairs = materialize(members.join(chosen, "bucket").select(
             "bucket", "set", "rank", "pivot", F.least("set", "pivot").alias("a"), F.greatest("set", "pivot").alias("b")),
             "pairs")
-        checked = similar(pairs.where("a <> b").select("a", "b").distinct(), held)
+        open_pairs = materialize(possible(pairs.where("a <> b").select("a", "b").distinct(), held, similarity), "open-pairs")
+        wanted = materialize(open_pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "wanted-sets")
+        checked = similar(open_pairs, held.select("set", "elements").join(wanted, "set", "left_semi"))
         good = materialize(checked.where(F.col("similarity") >= similarity).select("a", "b"), "links")
         links = good if links is None else links.union(good)
         settled = pairs.join(good.withColumn("near", F.lit(True)), ["a", "b"], "left").groupBy("bucket", "set", "rank")
