@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 from budgetlens.llm.common import materialize, texts_of
 
 SIMILARITY = 0.8
-#: Lines of fewer distinct words are left alone.
-LINE_WORDS = 5
 #: Bits of a word's hash that name its frequency bucket.
 BUCKET_BITS = 18
 #: Lines that share a word are compared with the earliest of them first if there are more than this.
@@ -146,7 +144,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         .select("key", "place", n.alias("n"), F.slice(numbers, F.lit(1), shared).alias("rare"), _parities(numbers).alias("parities"))
         .groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"),
                             F.first("rare").alias("rare"), F.first("parities").alias("parities"))
-        .where(F.col("n") >= LINE_WORDS), "distinct-lines")
+        .where(F.col("n") > 0), "distinct-lines")
     late = later_matches(distinct, docs, similarity).withColumn("late", F.lit(True))
 
     fates = materialize(distinct.join(late, "key", "left").where("copies > 1 or late").select("key", "first", "late"), "line-fates")
@@ -177,7 +175,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``text`` has the lines that stay, ``removed`` the numbers of the others from 0.
     Lines are compared in lower case and without regard to the order or number
-    of words; documents come in order of their id, those without one last. A
+    of words, short ones too; lines without words all stay. Documents come in order of their id, those without one last. A
     document may lose all lines and then has an empty text. Null texts count as
     empty. Rows that repeat both id and text are one document and are treated
     alike. An empty table gives an empty result; other columns are ignored.

@@ -109,7 +109,14 @@ def test_repeated_lines(spark):
                 assert all(jaccard(line, x) < 0.8 for x in kept)
                 kept.append(line)
             seen.append(line)
-        assert 4 not in found[i].removed
+        assert (4 in found[i].removed) == (i > 0)
+
+
+def test_repeated_short_lines(spark):
+    lines = ["All rights reserved.", "", "one two three four", "reserved. all rights", "one two three four five",
+             "one two three", "Menu", "one two", " ", "menu menu", "All rights reserved.", "", "-"]
+    found = line_dedup.drop_repeated_lines(frame(spark, [(1, "\n".join(lines)), (2, "Menu\n\nown")])).collect()
+    assert {r.doc_id: r.removed for r in found} == {1: [3, 4, 9, 10], 2: [0]}
 
 
 def test_repeated_passages(spark):
