@@ -11,8 +11,8 @@ computed. Equal lines count once in all of this.
 
 Thousands of versions of one line must not be paired with each other. So lines with a
 word that many lines share are first compared with the earliest of these, which settles
-nearly all of them; only lines that are left are paired among themselves. In the end no
-two lines that stay are similar, and each line that goes is similar to an earlier one.
+nearly all of them; only lines that are left are compared with every earlier line, whether
+that one stays or not. In the end a line goes if and only if an earlier one is similar.
 
 Rarity comes from a table of fixed size: the number of words per hash bucket, as a
 logarithm. Any order of words finds the same pairs; a rough one costs a few more
@@ -105,12 +105,13 @@ def later_matches(distinct: DataFrame, docs: DataFrame, similarity: float = SIMI
         return of.select("key", "parities", "n", *more, F.posexplode("rare").alias("place", "word")).select(
             "word", "key", "parities", "n", (F.col("n") - F.col("place")).alias("after"), *more)
 
-    def paired(x: DataFrame, y: DataFrame, order: str) -> DataFrame:
+    def paired(x: DataFrame, y: DataFrame) -> DataFrame:
+        """Lines of ``x`` with those of ``y`` that are not later and may be similar."""
         y = y.select("word", *[F.col(c).alias(f"{c}_1") for c in y.columns if c != "word"])
         words = F.col("n") + F.col("n_1")
         overlap = F.ceil(words * (similarity / (1 + similarity)) - 1e-9)
         return x.join(y, "word").where(
-            (F.col(f"{order}_1") < F.col(order))
+            (F.col("turn_1") <= F.col("turn")) & (F.col("key_1") != F.col("key"))
             & (F.bit_count(F.col("parities").bitwiseXOR(F.col("parities_1"))) <= words - 2 * overlap)
             & (F.least("n", "n_1") >= F.greatest("n", "n_1") * similarity - 1e-9)
             & (F.least("after", "after_1") >= overlap)
@@ -122,9 +123,9 @@ def later_matches(distinct: DataFrame, docs: DataFrame, similarity: float = SIMI
     crowds = materialize(ordered.groupBy("word").agg(F.min("turn").alias("least"), F.count(F.lit(1)).alias("lines"))
                          .where(F.col("lines") > CROWD).drop("lines"), "crowded-words")
     leaders = materialize(ordered.join(crowds, "word").where("turn = least").drop("least"), "leading-lines")
-    settled = materialize(_verified(paired(ordered, leaders, "turn"), distinct, docs, similarity), "settled-lines")
-    rest = heads(distinct.join(settled, "key", "left_anti"))
-    return settled.union(_verified(paired(rest, rest, "key"), distinct, docs, similarity)).distinct()
+    settled = materialize(_verified(paired(ordered, leaders), distinct, docs, similarity), "settled-lines")
+    rest = ordered.join(settled, "key", "left_anti")
+    return settled.union(_verified(paired(rest, ordered), distinct, docs, similarity)).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -119,6 +119,24 @@ def test_repeated_short_lines(spark):
     assert {r.doc_id: r.removed for r in found} == {1: [3, 4, 9, 10], 2: [0]}
 
 
+def test_lines_like_a_removed_line(spark):
+    """Versions of versions of one line go as well, however many share its words."""
+    pick, base = random.Random(8), words(8, 20)
+    fresh = iter(words(9, 2000))
+
+    def edited(line):
+        line = list(line)
+        for k in pick.sample(range(20), 2):
+            line[k] = next(fresh)
+        return line
+
+    versions = [edited(base) for _ in range(150)]
+    lines = [" ".join(x) for x in [base, *versions, *[edited(pick.choice(versions)) for _ in range(250)]]]
+    pick.shuffle(lines)
+    found = {r.doc_id: r.removed for r in line_dedup.drop_repeated_lines(frame(spark, list(enumerate(lines)))).collect()}
+    assert found == {i: [0] if any(jaccard(x, y) >= 0.8 for y in lines[:i]) else [] for i, x in enumerate(lines)}
+
+
 def test_repeated_passages(spark):
     passage = " ".join(w + "." * (k % 9 == 8) for k, w in enumerate(words(5, 63)))
     own = [" ".join(words(50 + i, 30)) + ". " for i in range(4)]
