@@ -1,10 +1,12 @@
 """Removal of passages that repeat, by sliding spans of sentences.
 
 A span starts at every sentence and takes in the following ones until it holds
-``SPAN_WORDS`` words. Spans are hashed and joined over all documents. The first
-place of a span (smallest document id, then position) stays; the sentences under
-every other place go. A passage is found wherever it stands as long as the whole
-sentences in it hold that many words, and single common sentences are left alone.
+``SPAN_WORDS`` words; another ends with every sentence and takes in those before it.
+So each sentence of a passage of that many words lies in a span inside the passage.
+Spans are hashed and joined over all documents. The first place of a span (smallest
+document id, then position) stays; the sentences under every other place go. A passage
+is found wherever it stands as long as the whole sentences in it hold that many words,
+and single common sentences are left alone.
 """
 
 from __future__ import annotations
@@ -43,9 +45,13 @@ def spans_of(text: str, span_words: int = SPAN_WORDS) -> tuple[np.ndarray, np.nd
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     held = np.concatenate([[0], np.cumsum(sizes)])
     # First sentence end that gives a span enough words.
-    last = np.searchsorted(held, held[:-1] + span_words)
-    start = np.flatnonzero((last < len(held)) & (sizes > 0))
-    last = last[start]
+    ends = np.searchsorted(held, held[:-1] + span_words)
+    start = np.flatnonzero((ends < len(held)) & (sizes > 0))
+    # Last sentence start that does, for the spans that are not the same.
+    last = np.flatnonzero((held[1:] >= span_words) & (sizes > 0)) + 1
+    begin = np.searchsorted(held, held[last] - span_words, side="right") - 1
+    other = ends[begin] != last
+    start, last = np.concatenate([start, begin[other]]), np.concatenate([ends[start], last[other]])
     if not len(start):
         return start, start, start
     hashes = np.fromiter((xxhash.xxh64_intdigest(" ".join(w)) if w else 0 for w in words), np.uint64, len(words))

@@ -148,6 +148,15 @@ def test_repeated_passages(spark):
         assert len(found[i].text) < len(rows[i][1]) - 0.7 * len(passage)
 
 
+@pytest.mark.parametrize("sizes", [(25, 5), (15, 10, 5), (10, 5, 10), (3, 21, 4, 4, 4), (20,), (8, 11)])
+def test_repeated_passages_go_whole(spark, sizes):
+    passage = "".join(" ".join(words(70 + k, n)) + ". " for k, n in enumerate(sizes))
+    own = [" ".join(words(80 + i, 12)) + ". " for i in range(4)]
+    rows = [(0, own[0] + passage + own[1]), (1, own[2] + passage + own[3])]
+    found = {r.doc_id: r.text for r in span_dedup.drop_repeated_passages(frame(spark, rows)).collect()}
+    assert found == {0: rows[0][1], 1: own[2] + own[3] if sum(sizes) >= 20 else rows[1][1]}
+
+
 def test_likeness_of_versions(spark):
     rows = [(i, "\n".join(" ".join(words(40 * i + k, 9)) for k in range(30))) for i in range(20)] + [(20, "one"), (21, "one")]
     found = {r.doc_id: r for r in fingerprints.edited_versions(frame(spark, rows)).collect()}
