@@ -13,7 +13,9 @@ Signatures are cut into bands. In each bucket of equal bands, every set is
 checked against a pivot, the set that shares most buckets with others (the
 original among its edited copies). Sets unlike the pivot are checked against
 four further pivots, then sixteen, until none are left. So a group of copies
-costs one pair per copy and bucket, and no bucket is capped. Similarity is
+costs one pair per copy and bucket, and no bucket is capped. Where a bucket then still
+holds sets of several classes, each is compared with all sets of the other classes, so
+that no link between two classes is missed. Similarity is
 computed from the sets themselves, not from signatures. Pairs that cannot reach it
 are told first by 512 parities of each set, which differ in no more places than the
 sets have elements of their own; only the sets of the other pairs are read.
@@ -27,7 +29,7 @@ from operator import add
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.llm.common import connected_components, materialize, portions, texts_of
@@ -142,13 +144,37 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", (both / (F.size("x") + F.size("y") - both)).alias("similarity")))
 
 
+def allowed(similarity: float) -> Column:
+    """Whether sizes ``n, m`` and parities ``x, y`` of two sets allow the similarity."""
+    differ = reduce(add, [F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(PARITIES)])
+    return ((F.least("n", "m") >= F.greatest("n", "m") * similarity - 1e-9)
+            & (differ <= (F.col("n") + F.col("m")) * ((1 - similarity) / (1 + similarity)) + 1e-9))
+
+
 def possible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``(a, b)`` of ``sets(set, elements, parities)`` whose parities allow the similarity."""
     marks = sets.select("set", F.size("elements").alias("n"), "parities")
-    differ = reduce(add, [F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(PARITIES)])
-    return (pairs.join(marks.toDF("a", "n", "x"), "a").join(marks.toDF("b", "m", "y"), "b")
-            .where((F.least("n", "m") >= F.greatest("n", "m") * similarity - 1e-9)
-                   & (differ <= (F.col("n") + F.col("m")) * ((1 - similarity) / (1 + similarity)) + 1e-9)).select("a", "b"))
+    return pairs.join(marks.toDF("a", "n", "x"), "a").join(marks.toDF("b", "m", "y"), "b").where(
+        allowed(similarity)).select("a", "b")
+
+
+def similar_pairs(pairs: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs(a, b)`` that reach the similarity; only their sets are read."""
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "wanted-sets")
+    checked = similar(pairs, held.select("set", "elements").join(wanted, "set", "left_semi"))
+    return materialize(checked.where(F.col("similarity") >= similarity).select("a", "b"), "links")
+
+
+def pairs_between(members: DataFrame, classes: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` that share a bucket, are in different ``classes(node, root)`` and may be similar."""
+    named = materialize(members.join(classes, F.col("set") == F.col("node"), "left").select(
+        "bucket", "set", F.coalesce("root", "set").alias("class")), "classed-members")
+    mixed = named.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
+    marked = materialize(named.join(mixed.select("bucket"), "bucket").join(
+        held.select("set", F.size("elements").alias("n"), "parities"), "set").select(
+            "bucket", "set", "class", "n", "parities"), "mixed-buckets")
+    return marked.toDF("bucket", "a", "class_a", "n", "x").join(marked.toDF("bucket", "b", "class_b", "m", "y"), "bucket").where(
+        (F.col("a") < F.col("b")) & (F.col("class_a") != F.col("class_b")) & allowed(similarity)).select("a", "b").distinct()
 
 
 def central(members: DataFrame) -> DataFrame:
@@ -159,6 +185,36 @@ def central(members: DataFrame) -> DataFrame:
     return crowds.drop("n").join(company, "set").select("bucket", "set", "rank")
 
 
+def classes_of(members: DataFrame, held: DataFrame, similarity: float = SIMILARITY) -> DataFrame | None:
+    """Classes ``(node, root)`` that similar sets of shared buckets form, None if no two are similar.
+
+    ``members`` has ``bucket, set, rank`` and ``held`` the ``set, elements, parities`` of each.
+    """
+    buckets = members = materialize(members, "members")
+    links, tried, pivots = None, None, 1
+    while not members.isEmpty():
+        chosen = members.groupBy("bucket", F.pmod("set", F.lit(pivots))).agg(
+            F.max_by("set", "rank").alias("pivot")).select("bucket", "pivot")
+        pairs = materialize(members.join(chosen, "bucket").select(
+            "bucket", "set", "rank", "pivot", F.least("set", "pivot").alias("a"), F.greatest("set", "pivot").alias("b")),
+            "pairs")
+        open_pairs = materialize(possible(pairs.where("a <> b").select("a", "b").distinct(), held, similarity), "open-pairs")
+        good = similar_pairs(open_pairs, held, similarity)
+        links = good if links is None else links.union(good)
+        tried = open_pairs if tried is None else tried.union(open_pairs)
+        settled = pairs.join(good.withColumn("near", F.lit(True)), ["a", "b"], "left").groupBy("bucket", "set", "rank")
+        members = materialize(settled.agg(F.max(F.coalesce("near", F.col("a") == F.col("b"))).alias("done")).where("not done")
+                              .drop("done"), "members")
+        pivots *= 4
+    # Without any link, no set left a bucket before it was compared with all others there.
+    if links is None or links.isEmpty():
+        return None
+    classes = connected_components(links)
+    more = materialize(pairs_between(buckets, classes, held, similarity).join(tried, ["a", "b"], "left_anti"), "open-pairs")
+    good = similar_pairs(more, held, similarity)
+    return classes if good.isEmpty() else connected_components(links.union(good))
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 similarity: float = SIMILARITY) -> DataFrame:
     """One row per document with the class of near duplicates it belongs to.
@@ -181,33 +237,15 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Only sets that share a bucket are compared, so their elements are picked out once.
     held = materialize(sets.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(
         F.first("elements").alias("elements"), F.first("parities").alias("parities")), "shared-sets")
-    links, pivots = None, 1
-    while True:
-        members = materialize(members, "members")
-        if members.isEmpty():
-            break
-        chosen = members.groupBy("bucket", F.pmod("set", F.lit(pivots))).agg(
-            F.max_by("set", "rank").alias("pivot")).select("bucket", "pivot")
-        pairs = materialize(members.join(chosen, "bucket").select(
-            "bucket", "set", "rank", "pivot", F.least("set", "pivot").alias("a"), F.greatest("set", "pivot").alias("b")),
-            "pairs")
-        open_pairs = materialize(possible(pairs.where("a <> b").select("a", "b").distinct(), held, similarity), "open-pairs")
-        wanted = materialize(open_pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "wanted-sets")
-        checked = similar(open_pairs, held.select("set", "elements").join(wanted, "set", "left_semi"))
-        good = materialize(checked.where(F.col("similarity") >= similarity).select("a", "b"), "links")
-        links = good if links is None else links.union(good)
-        settled = pairs.join(good.withColumn("near", F.lit(True)), ["a", "b"], "left").groupBy("bucket", "set", "rank")
-        members = settled.agg(F.max(F.coalesce("near", F.col("a") == F.col("b"))).alias("done")).where("not done") \
-            .drop("done")
-        pivots *= 4
+    classes = classes_of(members, held, similarity)
     ids = sets.select("doc_id", "tag", "set").distinct()
-    if links is not None and not links.isEmpty():
-        ids = ids.join(connected_components(links), F.col("set") == F.col("node"), "left").select(
+    if classes is not None:
+        ids = ids.join(classes, F.col("set") == F.col("node"), "left").select(
             "doc_id", "tag", F.coalesce("root", "set").alias("set"))
     # A missing id sorts after every other.
     first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tag")
-    classes = ids.groupBy("set").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("class_size"))
-    return ids.join(classes, "set").select(
+    groups = ids.groupBy("set").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("class_size"))
+    return ids.join(groups, "set").select(
         "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (first == F.col("first")).alias("kept"), "tag")
 
 

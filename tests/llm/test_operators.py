@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from budgetlens.llm import (context_tree, exact_dedup, fingerprints, line_dedup, mixing, near_dedup, pieces, span_dedup,
@@ -82,6 +83,19 @@ def test_near_groups(spark):
     assert found == {i: i if i % 100 == 50 else i // 100 * 100 for i, _ in rows}
 
 
+def test_classes_of_chained_sets(spark):
+    """In one bucket, each set is similar to the next one of its chain alone."""
+    chains, length = 3, 100
+    sets = [np.arange(100_000 * c + 10 * k, 100_000 * c + 10 * k + 100) for c in range(chains) for k in range(length)]
+    marks = near_dedup.parities(np.repeat(np.arange(len(sets)), 100), near_dedup.mix(np.concatenate(sets).astype(np.uint64)),
+                                len(sets))
+    held = spark.createDataFrame([(i, x.tolist(), m.tolist()) for i, (x, m) in enumerate(zip(sets, marks, strict=True))],
+                                 "`set` long, elements array<int>, parities array<long>")
+    members = held.selectExpr("1L AS bucket", "`set`", "hash(`set`) AS rank")
+    found = {r.node: r.root for r in near_dedup.classes_of(members, held).collect()}
+    assert {i: found.get(i, i) for i in range(len(sets))} == {i: i // length * length for i in range(len(sets))}
+
+
 def jaccard(a, b):
     a, b = set(a.lower().split()), set(b.lower().split())
     return len(a & b) / len(a | b)
