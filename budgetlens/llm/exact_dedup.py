@@ -1,8 +1,8 @@
-"""Exact de-duplication through an extendible-hash index on shared files.
+"""Exact de-duplication, with an extendible-hash index of the texts on shared files.
 
-Texts are compared after every run of white space became one space. Rows
-with the same 64-bit hash form a chain, inside which the texts themselves are
-compared, so a hash collision never joins two different texts. The index has
+Texts are compared after every run of white space became one space. Rows are
+grouped by their 64-bit hash and the text itself, so a hash collision never
+joins two different texts. The index stores the groups found. It has
 one entry per distinct text; its directory starts at the shallowest depth that
 could hold the entries and doubles while a bucket is overfull, splitting that
 bucket alone. A bucket is a contiguous range of hashes in a folder of its own.
