@@ -14,6 +14,7 @@ from budgetlens.llm.fingerprints import edited_versions
 from budgetlens.llm.line_dedup import drop_repeated_lines
 from budgetlens.llm.mixing import mixing_rates
 from budgetlens.llm.near_dedup import near_groups
+from budgetlens.llm.packing import pack_documents
 from budgetlens.llm.pieces import encode_pieces
 from budgetlens.llm.span_dedup import drop_repeated_passages
 from budgetlens.llm.token_files import read_token_files, write_token_files
@@ -89,3 +90,10 @@ def quality_mixture(spark: SparkSession, root: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document into SentencePiece ids and decode it again."""
     return encode_pieces(table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack the documents into sequences of 2048 tokens and digest each piece's ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(table(spark, root, "documents"), tokenizer, end_id=0).select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")

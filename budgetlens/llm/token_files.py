@@ -33,7 +33,7 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 BLANK = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{WHITE}]", c))
 #: Pieces whose ids a task remembers.
-CACHE_PIECES = 300_000
+CACHE_PIECES = 1_000_000
 #: Stands for a missing document id in an offsets file.
 NO_ID = np.iinfo(np.int64).min
 #: Bytes of ids that a reading task hands over at a time.
@@ -59,7 +59,7 @@ class PieceEncoder:
     def _ids_of_words(self, words: list[str]) -> list[bytes]:
         """Ids of pieces without white space inside, encoded in one text with a line end after each."""
         end = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        ids = np.array(self.tokenizer.encode("\n".join(words) + "\n", add_special_tokens=False).ids, self.dtype)
+        ids = np.frombuffer(self._ids(["\n".join(words) + "\n"])[0], self.dtype)
         cuts = np.flatnonzero(ids == end[0])
         if len(end) != 1 or len(cuts) != len(words):
             return self._ids(words)
