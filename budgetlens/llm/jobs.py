@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from budgetlens.llm.alignment import align_tokenizers
 from budgetlens.llm.common import fold
 from budgetlens.llm.context_tree import language_model_scores
 from budgetlens.llm.exact_dedup import exact_groups
@@ -97,3 +98,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(table(spark, root, "documents"), tokenizer, end_id=0).select(
         "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """Align the byte-level and the SentencePiece ids of every document and digest the groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = align_tokenizers(table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                             os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

@@ -41,15 +41,20 @@ READ_BYTES = 8 << 20
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, each distinct piece once."""
+    """Encodes texts piece by piece, each distinct piece once.
 
-    def __init__(self, tokenizer_path: str, dtype: str):
+    Without ``special_tokens``, their strings in a text are text like any other.
+    """
+
+    def __init__(self, tokenizer_path: str, dtype: str, special_tokens: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.tokenizer.encode_special_tokens = not special_tokens
         self.dtype = dtype
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [t.content for t in added if special_tokens]
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
