@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.llm.common import materialize, portions, texts_of
-from budgetlens.llm.token_files import PieceEncoder
+from budgetlens.llm.token_files import worker_encoder
 
 #: Code points of the documents whose pairs are counted together.
 BLOCK_CHARACTERS = 4_000_000
@@ -120,7 +120,7 @@ def encode_both(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
         from pyspark import TaskContext
         from sentencepiece import SentencePieceProcessor
 
-        first, second = PieceEncoder(a_path, "<u4", special_tokens=False), SentencePieceProcessor(model_file=b_path)
+        first, second = worker_encoder(a_path, "<u4", special_tokens=False), SentencePieceProcessor(model_file=b_path)
         a_bytes, b_bytes = byte_level_vocabulary(first.tokenizer), piece_vocabulary(second)
         task, seen = TaskContext.get().partitionId() << 32, 0
         for batch in batches:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetlens.llm.common import materialize, portions, texts_of
-from budgetlens.llm.token_files import PieceEncoder
+from budgetlens.llm.token_files import worker_encoder
 
 #: Weights of left-over tokens, documents and attention: tokens decide, the others break ties.
 WEIGHTS = (1.0, 1e-6, 1e-6)
@@ -79,7 +79,7 @@ def encoded_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens
     def encode(batches):
         from pyspark import TaskContext
 
-        encoder, task = PieceEncoder(tokenizer_path, "<u4"), TaskContext.get().partitionId()
+        encoder, task = worker_encoder(tokenizer_path, "<u4"), TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         seen = np.zeros(max_tokens + 1, np.int64)
         for batch in batches:

@@ -32,8 +32,8 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A byte-level tokenizer never joins text across these pieces.
 PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 BLANK = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{WHITE}]", c))
-#: Pieces whose ids a task remembers.
-CACHE_PIECES = 1_000_000
+#: Pieces whose ids a worker remembers.
+CACHE_PIECES = 800_000
 #: Stands for a missing document id in an offsets file.
 NO_ID = np.iinfo(np.int64).min
 #: Bytes of ids that a reading task hands over at a time.
@@ -91,6 +91,21 @@ class PieceEncoder:
         return out
 
 
+def worker_encoder(tokenizer_path: str, dtype: str, special_tokens: bool = True) -> PieceEncoder:
+    """The encoder of this worker process, with the pieces that its earlier tasks have met.
+
+    This module is sent to workers with each task, so what should outlast a task is kept
+    in one that they import themselves.
+    """
+    import tokenizers
+
+    encoders = vars(tokenizers).setdefault("budgetlens_encoders", {})
+    key = tokenizer_path, dtype, special_tokens
+    if key not in encoders:
+        encoders[key] = PieceEncoder(*key)
+    return encoders[key]
+
+
 def _open(folder: str):
     """File system and path of a shared folder; local files are memory-mapped."""
     from pyarrow import fs
@@ -119,7 +134,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         from tokenizers import Tokenizer
 
         width = 2 if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else 4
-        encoder = PieceEncoder(tokenizer_path, f"<u{width}")
+        encoder = worker_encoder(tokenizer_path, f"<u{width}")
         end = np.array([end_id], f"<u{width}").tobytes()
         system, path = _open(folder)
         part, name, out = TaskContext.get().partitionId(), uuid.uuid4().hex, None
