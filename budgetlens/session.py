@@ -88,12 +88,12 @@ def ship_package(package=budgetlens) -> None:
     cloudpickle.register_pickle_by_value(package)
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, label: str = "stage", compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     Cuts the lineage (later stages plan against a plain scan and survive
     executor loss) at the cost of one write of a small, bounded table.
     """
     path = os.path.join(checkpoint_dir(df.sparkSession), "stages", f"{label}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", compression).parquet(path)
     return df.sparkSession.read.parquet(path)
