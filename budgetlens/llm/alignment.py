@@ -24,7 +24,9 @@ from budgetlens.llm.common import materialize, portions, texts_of
 from budgetlens.llm.token_files import worker_encoder
 
 #: Code points of the documents whose pairs are counted together.
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 3_000_000
+#: Pieces that a worker remembers, beside the second tokenizer's model.
+REMEMBERED = 300_000
 #: Token ends that look for their ranks together.
 STRIDE = 1024
 #: A pair of ids as one number: the first id times this, plus the second.
@@ -46,6 +48,11 @@ def piece_vocabulary(model) -> list[bytes]:
             else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())]
 
 
+def id_type(vocabulary) -> str:
+    """The smallest unsigned integers that hold the ids of a vocabulary."""
+    return "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
+
+
 def galloping_ranks(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     """For each value of ``short``, the index of the first value of ``long`` that is not smaller.
 
@@ -88,8 +95,9 @@ class Aligned:
     """
 
     def __init__(self, batch: pd.DataFrame, a_sizes: np.ndarray, b_sizes: np.ndarray):
-        self.a, self.b = (np.frombuffer(b"".join(batch[c]), "<u4").astype(np.int64) for c in "ab")
-        self.n_a, self.n_b = (batch[c].str.len().to_numpy(np.int64) // 4 for c in "ab")
+        kinds = {"a": np.dtype(id_type(a_sizes)), "b": np.dtype(id_type(b_sizes))}
+        self.a, self.b = (np.frombuffer(b"".join(batch[c]), kind).astype(np.int64) for c, kind in kinds.items())
+        self.n_a, self.n_b = (batch[c].str.len().to_numpy(np.int64) // kind.itemsize for c, kind in kinds.items())
         self.a_links, self.b_links, self.a_cuts, self.b_cuts = align(
             np.cumsum(a_sizes[self.a]), np.cumsum(b_sizes[self.b]))
         self.pairs = self.a[self.a_links] * PAIR + self.b[self.b_links]
@@ -112,28 +120,30 @@ class Aligned:
 
 
 def encode_both(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """``block, doc_id, a, b``: the ids of either tokenizer as unsigned 32-bit integers.
+    """``block, doc_id, a, b``: the ids of either tokenizer as integers of their ``id_type``.
 
     Texts that either of them does not keep byte for byte have none.
     """
     def encode(batches):
         from pyspark import TaskContext
         from sentencepiece import SentencePieceProcessor
+        from tokenizers import Tokenizer
 
-        first, second = worker_encoder(a_path, "<u4", special_tokens=False), SentencePieceProcessor(model_file=b_path)
-        a_bytes, b_bytes = byte_level_vocabulary(first.tokenizer), piece_vocabulary(second)
+        second = SentencePieceProcessor(model_file=b_path)
+        a_bytes, b_bytes = byte_level_vocabulary(Tokenizer.from_file(a_path)), piece_vocabulary(second)
+        first = worker_encoder(a_path, id_type(a_bytes), special_tokens=False, remembered=REMEMBERED)
         task, seen = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for some in portions(batch):
+            for some in portions(batch, 500_000):
                 texts = some["text"].tolist()
                 a, b = first.encode([" " + t for t in texts]), second.encode(texts, num_threads=1)
                 for i, text in enumerate(texts):
                     whole = (" " + text).encode()
                     if not text or b"".join([b_bytes[t] for t in b[i]]) != whole or \
-                            b"".join([a_bytes[t] for t in np.frombuffer(a[i], "<u4").tolist()]) != whole:
+                            b"".join([a_bytes[t] for t in np.frombuffer(a[i], id_type(a_bytes)).tolist()]) != whole:
                         a[i], b[i] = b"", []
                 yield pd.DataFrame({"block": task + seen // BLOCK_CHARACTERS, "doc_id": some["doc_id"], "a": a,
-                                    "b": [np.array(t, "<u4").tobytes() for t in b]})
+                                    "b": [np.array(t, id_type(b_bytes)).tobytes() for t in b]})
                 seen += sum(map(len, texts))
 
     texts = texts_of(docs).withColumn("doc_id", F.col("doc_id").cast("string"))
@@ -155,8 +165,6 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     numbers are 0 and ``groups`` is empty. Rows with equal or missing ids stay apart. An
     empty table gives no rows; other columns are ignored.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-
     def vocabularies():
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -192,8 +200,8 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
             "count_sum": per_document(counts["count"].to_numpy(np.int64)[at]),
             "groups": found.groups(a_names, b_names)})
 
-    encoded = materialize(encode_both(docs, a_path, b_path), "two-tokenizers")
-    pairs = materialize(encoded.mapInPandas(count_pairs, "block long, pair long, n long"), "linked-ids")
+    encoded = materialize(encode_both(docs, a_path, b_path), "two-tokenizers", "zstd")
+    pairs = materialize(encoded.mapInPandas(count_pairs, "block long, pair long, n long"), "linked-ids", "zstd")
     counts = pairs.groupBy("pair").agg(F.sum("n").alias("count")).withColumn("b", F.col("pair") % PAIR)
     highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
     counts = counts.join(highest, "b").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
@@ -201,4 +209,4 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     # A block holds a bounded part of the corpus and the pairs in it.
     return encoded.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
         score, "doc_id string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-    ).withColumn("doc_id", F.col("doc_id").cast(id_type))
+    ).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

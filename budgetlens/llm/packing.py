@@ -83,7 +83,7 @@ def encoded_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens
         end = np.array([end_id], "<u4").tobytes()
         seen = np.zeros(max_tokens + 1, np.int64)
         for batch in batches:
-            for some in portions(batch):
+            for some in portions(batch, 500_000):
                 packed = [ids + end for ids in encoder.encode(some["text"].tolist())]
                 size = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
                 cuts = -(-size // max_tokens)

@@ -46,7 +46,7 @@ class PieceEncoder:
     Without ``special_tokens``, their strings in a text are text like any other.
     """
 
-    def __init__(self, tokenizer_path: str, dtype: str, special_tokens: bool = True):
+    def __init__(self, tokenizer_path: str, dtype: str, special_tokens: bool = True, remembered: int = CACHE_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -55,6 +55,7 @@ class PieceEncoder:
         self.dtype = dtype
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = [t.content for t in added if special_tokens]
+        self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -75,9 +76,9 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed integers."""
         pieces = [PIECE.findall(t) for t in texts]
-        if len(self.known) > CACHE_PIECES:
-            self.known.clear()
         known = self.known
+        if len(known) > self.remembered:  # Frequent pieces are in these texts too.
+            known = self.known = {p: known[p] for found in pieces for p in found if p in known}
         new = list({p for found in pieces for p in found if p not in known})
         words = [p for p in new if p[-1] not in BLANK]
         if words:
@@ -91,7 +92,8 @@ class PieceEncoder:
         return out
 
 
-def worker_encoder(tokenizer_path: str, dtype: str, special_tokens: bool = True) -> PieceEncoder:
+def worker_encoder(tokenizer_path: str, dtype: str, special_tokens: bool = True,
+                   remembered: int = CACHE_PIECES) -> PieceEncoder:
     """The encoder of this worker process, with the pieces that its earlier tasks have met.
 
     This module is sent to workers with each task, so what should outlast a task is kept
@@ -100,7 +102,7 @@ def worker_encoder(tokenizer_path: str, dtype: str, special_tokens: bool = True)
     import tokenizers
 
     encoders = vars(tokenizers).setdefault("budgetlens_encoders", {})
-    key = tokenizer_path, dtype, special_tokens
+    key = tokenizer_path, dtype, special_tokens, remembered
     if key not in encoders:
         encoders[key] = PieceEncoder(*key)
     return encoders[key]
