@@ -68,3 +68,10 @@ def any_match(col: Column, rules: list[Rule]) -> Column:
     if not rules:
         return F.lit(False)
     return F.coalesce(col.rlike("|".join(f"(?:{r.pattern})" for r in rules)), F.lit(False))
+
+
+def all_matches(col: Column, rules: list[Rule]) -> Column:
+    """Priorities of all rules whose pattern is found in ``col``, first rule first."""
+    if not rules:
+        return F.array().cast("array<int>")
+    return F.array_compact(F.array(*[F.when(col.rlike(r.pattern), F.lit(r.priority)) for r in rules]))

@@ -91,6 +91,14 @@ def consolidate(lines: DataFrame, canonical: DataFrame, reports: DataFrame) -> D
         *CONSOLIDATED_COLUMNS)
 
 
+def vintage_values(sums: DataFrame, reports: DataFrame) -> DataFrame:
+    """What each vintage alone says: the newest non-null sum among its reports.
+
+    ``sums`` holds the sums of one measure with their report's rank and vintage.
+    """
+    return newest_non_null(sums, ["admin_code", "canonical_label", "year", "vintage"], report_ranks(reports))
+
+
 def merge_two_vintages(lines: DataFrame, canonical: DataFrame, reports: DataFrame,
                        older: int = 2005, newer: int = 2014,
                        measure: str = "budget_recurrent") -> DataFrame:
@@ -103,9 +111,7 @@ def merge_two_vintages(lines: DataFrame, canonical: DataFrame, reports: DataFram
     sums = with_report_order(
         report_sums(lines.filter(F.col("measure") == measure), canonical), reports
     ).filter(F.col("vintage").isin(older, newer))
-    per_vintage = newest_non_null(
-        sums, ["admin_code", "canonical_label", "year", "vintage"], report_ranks(reports)
-    )
+    per_vintage = vintage_values(sums, reports)
     key = ["admin_code", "canonical_label", "year"]
     is_old = F.col("vintage") == older
     is_new = F.col("vintage") == newer

@@ -135,3 +135,22 @@ def ministry_label_norms(labels: DataFrame) -> DataFrame:
 def ministry_lines(parsed: DataFrame) -> DataFrame:
     """Keep lines whose normalised label names a ministry."""
     return parsed.filter(F.col("is_ministry"))
+
+
+# Normalised labels of the line that closes a report; sub-totals have others.
+GRAND_TOTALS = ["TOTAL", "TOTAL GENERAL"]
+
+
+def reconcile_totals(parsed: DataFrame) -> DataFrame:
+    """Printed grand total and sum of the ministry lines per report, year and measure.
+
+    Of several totals, the lowest on the sheet counts. Both come from one aggregation
+    that Spark starts before the shuffle.
+    """
+    lowest = F.when(F.col("label_norm").isin(GRAND_TOTALS), F.struct("sheet_row", "line_id"))
+    amount = F.when(F.col("is_ministry"), F.col("amount"))
+    total, found = F.col("printed_total"), F.col("ministry_sum")
+    return parsed.groupBy("report_id", "year", "measure").agg(
+        F.max_by("amount", lowest).alias("printed_total"), F.sum(amount).alias("ministry_sum"),
+        F.count(amount).alias("n_amounts"),
+    ).withColumn("coverage_pct", F.try_divide(100.0 * found, F.nullif(total, F.lit(0.0))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from budgetlens.functions.rules import any_match, first_match, load_rules
+from budgetlens.functions.rules import all_matches, any_match, first_match, load_rules
 
 ALIAS_SET = "alias"
 OVERRIDE_SET = "override"
@@ -133,3 +133,31 @@ def category_members(classified: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("canonical_label")).alias("members"))
         .withColumn("n_members", F.size("members").cast("long"))
     )
+
+
+def audit_rules(canonical: DataFrame, rules: DataFrame, new: str = "function_v2") -> DataFrame:
+    """How many distinct texts each rule is found in, and how many of them it decides.
+
+    Alias and override rules are tried on ``label_norm``, function rules on
+    ``canonical_label``. A rule decides a text if no rule of its set comes before it; an
+    override does so only where no rule of the set ``new`` is found in the canonical label.
+    Every rule is tried on every text in one pass, which gives the list of rules per text;
+    only their counts are shuffled.
+    """
+    norms = canonical.select("label_norm", "canonical_label").distinct()
+    names = canonical.select("canonical_label").distinct()
+    free = ~any_match(F.col("canonical_label"), load_rules(rules, new))
+    tried = {ALIAS_SET: (norms, "label_norm", F.lit(True)), OVERRIDE_SET: (norms, "label_norm", free)} | {
+        name: (names, "canonical_label", F.lit(True)) for name in DEFAULT_FUNCTION}
+    counts = None
+    for name, (texts, column, counted) in tried.items():
+        hits = texts.select(all_matches(F.col(column), load_rules(rules, name)).alias("hits"), counted.alias("counted"))
+        found = hits.select(F.explode("hits").alias("priority"), (F.col("counted") & (F.col("priority") == F.col("hits")[0]))
+                            .alias("decided")).groupBy("priority").agg(
+            F.count(F.lit(1)).alias("n_matched"), F.count_if("decided").alias("n_decided"))
+        found = found.withColumn("rule_set", F.lit(name))
+        counts = found if counts is None else counts.unionByName(found)
+    matched, decided = (F.coalesce(c, F.lit(0)).cast("long") for c in ("n_matched", "n_decided"))
+    return rules.dropDuplicates(["rule_set", "priority"]).join(counts, ["rule_set", "priority"], "left").select(
+        "rule_set", "priority", "pattern", "label", matched.alias("n_matched"), decided.alias("n_decided"),
+        F.when(matched == 0, "unmatched").when(decided == 0, "shadowed").otherwise("active").alias("status"))

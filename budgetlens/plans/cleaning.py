@@ -100,3 +100,16 @@ def report_inventory(spark: SparkSession, root: str) -> DataFrame:
         "byte_size", "pages", arrived.alias("arrived"), n_lines.alias("n_lines"),
         F.when(~arrived, "missing").when(n_lines == 0, "empty").otherwise("ok").alias("status"),
     )
+
+
+def audit_label_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rules that never decide a label, because none fits them or an earlier rule always wins."""
+    p = Pipeline(spark, root)
+    return taxonomy.audit_rules(p.canonical, p.rules)
+
+
+def reconcile_printed_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each report's printed grand total against the sum of its ministry lines."""
+    p = Pipeline(spark, root)
+    columns = ["line_id", "report_id", "sheet_row", "ministry_label", "year", "measure", "amount_text"]
+    return ingest.reconcile_totals(ingest.ingest_lines(p.tables.execution_lines, columns, labels=p.labels))

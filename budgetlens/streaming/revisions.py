@@ -28,39 +28,11 @@ from budgetlens.operators import consolidate as cons
 from budgetlens.operators import ingest, panel, taxonomy
 from budgetlens.session import join_lookup
 from budgetlens.sources.tables import SCHEMAS, Tables
+from budgetlens.sources.versions import commit_version, current_version, file_system, version_path
 
 SUM_KEY = ["report_id", "admin_code", "country_code", "canonical_label", "year", "measure"]
 
 
-# --- versioned state --------------------------------------------------------
-
-
-def _fs(spark: SparkSession, path: str):
-    """Hadoop file system of ``path`` (local, HDFS or object store alike)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def current_version(spark: SparkSession, base: str) -> int | None:
-    """The latest committed version: the highest number among the marker files."""
-    fs, markers = _fs(spark, os.path.join(base, "commits"))
-    if not fs.exists(markers):
-        return None
-    names = [status.getPath().getName() for status in fs.listStatus(markers)]
-    return max((int(n) for n in names if n.isdigit()), default=None)
-
-
-def commit_version(spark: SparkSession, base: str, version: int) -> None:
-    """Add the marker file of ``version``. Earlier markers stay, so a stop leaves one that holds."""
-    fs, marker = _fs(spark, os.path.join(base, "commits", str(version)))
-    fs.create(marker, True).close()
-
-
-def version_path(base: str, table: str, version: int) -> str:
-    return os.path.join(base, table, f"v{version}")
-
-
 # --- per-batch work -----------------------------------------------------------
 
 
@@ -120,7 +92,7 @@ def stream_revisions(spark: SparkSession, root: str, base: str,
     rules = t.label_rules
     reports = t.report_files
     # A stream reads folders. A table that is a single file is picked out of its folder by name.
-    fs, table = _fs(spark, os.path.join(root, "execution_lines.parquet"))
+    fs, table = file_system(spark, os.path.join(root, "execution_lines.parquet"))
     folder, names = (table.toString(), "*.parquet") if fs.getFileStatus(table).isDirectory() else (root, table.getName())
     lines = (spark.readStream.schema(SCHEMAS["execution_lines"])
              .option("pathGlobFilter", names)
@@ -234,7 +206,7 @@ def publish_version(spark: SparkSession, base: str, version: int, rules: DataFra
     for the version the run ends on. A run stopped between a commit and this
     step leaves a version without a panel, which the next run builds.
     """
-    fs, done = _fs(spark, os.path.join(version_path(base, "panel", version), "_SUCCESS"))
+    fs, done = file_system(spark, os.path.join(version_path(base, "panel", version), "_SUCCESS"))
     if fs.exists(done):
         return
     sums = spark.read.parquet(version_path(base, "sums", version))
