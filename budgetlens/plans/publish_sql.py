@@ -1,8 +1,9 @@
-"""The published tables and the audits of rules and totals in plain SQL (DuckDB dialect)."""
+"""Published tables, audits and placebo effects in plain SQL (DuckDB dialect)."""
 
 from __future__ import annotations
 
 from budgetlens.plans.panel_sql import CONSOLIDATED_CTE, LINES_CTE, classified_cte, with_chain
+from budgetlens.plans.profile_sql import MODEL_TABLE
 
 READABLE_PANEL = with_chain("""
 , scaled AS (
@@ -60,7 +61,25 @@ SELECT a.report_id, a.year, a.measure, printed_total, ministry_sum, coalesce(n_a
 FROM (SELECT DISTINCT report_id, year, measure FROM lines) a
 LEFT JOIN totals USING (report_id, year, measure) LEFT JOIN sums USING (report_id, year, measure)"""
 
+PLACEBO_CALENDARS = "WITH m AS (" + MODEL_TABLE + """
+), shifted AS (
+  SELECT s.range AS shift, m.country_code, m.rate_recurrent_pct AS y, CAST(e.year IS NOT NULL AS DOUBLE) AS t
+  FROM m CROSS JOIN range(28) s LEFT JOIN (SELECT DISTINCT country_code, year FROM event_years WHERE event = 'election') e
+    ON e.country_code = m.country_code AND e.year = 1996 + (m.year + s.range - 1996) % 28
+), demeaned AS (
+  SELECT shift, t AS treated, t - avg(t) OVER w AS t, y - avg(y) OVER w AS y
+  FROM shifted WINDOW w AS (PARTITION BY shift, country_code)
+), effects AS (
+  SELECT shift, CASE WHEN sum(treated) > 0 AND sum(t * t) > 1e-12 THEN sum(t * y) / sum(t * t) END AS theta,
+    CAST(sum(treated) AS BIGINT) AS n_treated FROM demeaned GROUP BY shift
+)
+SELECT CAST(shift AS INTEGER) AS shift, theta, n_treated,
+  (SELECT avg(CAST(abs(o.theta) >= abs(r.theta) * (1 - 1e-9) AS INTEGER)) FROM effects o, effects r
+   WHERE r.shift = 0 AND o.theta IS NOT NULL) AS p_placebo
+FROM effects"""
+
 SQL_BY_JOB = {
+    "placebo_election_effect": PLACEBO_CALENDARS,
     "publish_panel_table": READABLE_PANEL,
     "publish_budget_series": WIDE_BUDGET_SERIES,
     "audit_label_rules": LABEL_RULE_AUDIT,
