@@ -34,8 +34,23 @@ def export_result_tables(spark: SparkSession, root: str, out: str | None = None)
     return spark.createDataFrame(rows, "dataset string, rows long")
 
 
+def json_items(df: DataFrame) -> DataFrame:
+    """``n_items`` and ``content``: the rows of a small table as one JSON array.
+
+    The items are in ascending order of their fields and have all keys, null ones too.
+    Decimals keep ten digits, so that sums added up in another order give the same text.
+    """
+    fields = [F.format_string("%.9e", F.col(f.name)).cast("double").alias(f.name)
+              if f.dataType.typeName() in ("double", "float") else F.col(f.name) for f in df.schema]
+    # A null double would be printed as text.
+    fields = [F.when(F.col(f.name).isNotNull(), c).alias(f.name) for f, c in zip(df.schema, fields, strict=True)]
+    return df.select(*fields).agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.to_json(F.array_sort(F.collect_list(F.struct(*df.columns))), {"ignoreNullFields": "false"}).alias("content"))
+
+
 def profile_panel_report(spark: SparkSession, root: str) -> DataFrame:
-    """The panel profile as one nested row (and its JSON text).
+    """The panel profile as a document: a row per section with its items as JSON.
 
     Sections: overview, rate summaries, yearly totals, top functions by
     budget, mean rates by function, completeness, correlations with the
@@ -55,8 +70,6 @@ def profile_panel_report(spark: SparkSession, root: str) -> DataFrame:
     }
     parts = None
     for name, df in sections.items():
-        part = df.agg(F.count(F.lit(1)).alias("n_items"),
-                      F.to_json(F.collect_list(F.struct(*df.columns))).alias("content"))
-        part = part.select(F.lit(name).alias("section"), "n_items", "content")
+        part = json_items(df).select(F.lit(name).alias("section"), "n_items", "content")
         parts = part if parts is None else parts.unionByName(part)
     return parts
