@@ -119,7 +119,7 @@ class Aligned:
         return ["".join(out[lo:hi].tolist())[:-1] for lo, hi in zip([0, *stops[:-1]], stops, strict=True)]
 
 
-def encode_both(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+def encode_both(docs: DataFrame, a_path: str, b_path: str, a_bytes: list[bytes], b_bytes: list[bytes]) -> DataFrame:
     """``block, doc_id, a, b``: the ids of either tokenizer as integers of their ``id_type``.
 
     Texts that either of them does not keep byte for byte have none.
@@ -127,11 +127,9 @@ def encode_both(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     def encode(batches):
         from pyspark import TaskContext
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        second = SentencePieceProcessor(model_file=b_path)
-        a_bytes, b_bytes = byte_level_vocabulary(Tokenizer.from_file(a_path)), piece_vocabulary(second)
         first = worker_encoder(a_path, id_type(a_bytes), special_tokens=False, remembered=REMEMBERED)
+        second = SentencePieceProcessor(model_file=b_path)
         task, seen = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for some in portions(batch, 500_000):
@@ -165,25 +163,21 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     numbers are 0 and ``groups`` is empty. Rows with equal or missing ids stay apart. An
     empty table gives no rows; other columns are ignored.
     """
-    def vocabularies():
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        return (byte_level_vocabulary(Tokenizer.from_file(a_path)),
-                piece_vocabulary(SentencePieceProcessor(model_file=b_path)))
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
 
-    def sizes():
-        return (np.fromiter(map(len, v), np.int64, len(v)) for v in vocabularies())
+    # The vocabularies are read once and go to the tasks with their code.
+    a_bytes = byte_level_vocabulary(Tokenizer.from_file(a_path))
+    b_bytes = piece_vocabulary(SentencePieceProcessor(model_file=b_path))
+    a_sizes, b_sizes = (np.fromiter(map(len, v), np.int64, len(v)) for v in (a_bytes, b_bytes))
 
     def count_pairs(batches):
-        a_sizes, b_sizes = sizes()
         for batch in batches:
             for block, some in batch.groupby("block"):
                 pairs, n = np.unique(Aligned(some, a_sizes, b_sizes).pairs, return_counts=True)
                 yield pd.DataFrame({"block": block, "pair": pairs, "n": n})
 
     def score(docs: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        a_sizes, b_sizes = sizes()
         a_names, b_names = (np.array([[f"{i}{end}" for i in range(len(v))] for end in ends], object)
                             for v, ends in ((a_sizes, ",|"), (b_sizes, ",;")))
         found = Aligned(docs, a_sizes, b_sizes)
@@ -200,7 +194,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
             "count_sum": per_document(counts["count"].to_numpy(np.int64)[at]),
             "groups": found.groups(a_names, b_names)})
 
-    encoded = materialize(encode_both(docs, a_path, b_path), "two-tokenizers", "zstd")
+    encoded = materialize(encode_both(docs, a_path, b_path, a_bytes, b_bytes), "two-tokenizers", "zstd")
     pairs = materialize(encoded.mapInPandas(count_pairs, "block long, pair long, n long"), "linked-ids", "zstd")
     counts = pairs.groupBy("pair").agg(F.sum("n").alias("count")).withColumn("b", F.col("pair") % PAIR)
     highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
