@@ -45,3 +45,14 @@ def test_pieces_equal_the_library():
     found = codec.encode(texts)
     assert [f.tolist() for f in found] == model.encode(texts)
     assert [codec.decode(f) for f in found] == texts
+
+
+def test_words_with_marks_and_punctuation():
+    pick = random.Random(2)
+    texts = [" ".join("".join(pick.choices("aeinrstéèçßÿÀØ×÷'", k=pick.randrange(1, 14))) + pick.choice(["", ",", "...", "?!", "»", "1."])
+                      for _ in range(60)) for _ in range(200)]
+    plain = Tokenizer.from_file(BPE)
+    found = PieceEncoder(BPE, "<u4", remembered=500)
+    for lo in range(0, 200, 20):
+        assert [np.frombuffer(f, "<u4").tolist() for f in found.encode(texts[lo:lo + 20])] == \
+            [plain.encode(t, add_special_tokens=False).ids for t in texts[lo:lo + 20]]
