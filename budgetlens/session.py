@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +90,22 @@ def ship_package(package=budgetlens) -> None:
     cloudpickle.register_pickle_by_value(package)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let the shuffle files of a query go when it ends.
+
+    Otherwise they stay on the executors' disks until the driver next collects
+    its garbage. For queries whose result is written and read from there.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def materialize(df: DataFrame, label: str = "stage", compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
@@ -95,5 +113,6 @@ def materialize(df: DataFrame, label: str = "stage", compression: str = "snappy"
     executor loss) at the cost of one write of a small, bounded table.
     """
     path = os.path.join(checkpoint_dir(df.sparkSession), "stages", f"{label}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").option("compression", compression).parquet(path)
+    with short_lived_shuffles(df.sparkSession):
+        df.write.mode("errorifexists").option("compression", compression).parquet(path)
     return df.sparkSession.read.parquet(path)
