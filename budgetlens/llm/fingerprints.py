@@ -133,9 +133,9 @@ def with_next(docs: DataFrame) -> DataFrame:
         F.struct(F.col("block").alias("block"), F.lit(False).alias("guest")),
         F.struct(F.col("host").alias("block"), F.lit(True).alias("guest"))))
         .otherwise(F.array(F.struct(F.col("block").alias("block"), F.lit(False).alias("guest")))))
-    seated = docs.join(hosts, "block").select("doc_id", "text", "row", "place", seats.alias("seat")).select(
-        "doc_id", "text", "row", "place", "seat.block", "seat.guest")
-    in_order = Window.partitionBy("block").orderBy("guest", F.desc("place"), F.xxhash64("text"), "row")
+    seated = docs.join(hosts, "block").select("doc_id", "text", "row", seats.alias("seat")).select(
+        "doc_id", "text", "row", "seat.block", "seat.guest")
+    in_order = Window.partitionBy("block").orderBy("guest", F.desc_nulls_last("doc_id"), F.xxhash64("text"), "row")
     return seated.withColumn("next_text", F.lead("text").over(in_order)).where("not guest").select(
         "block", "row", "doc_id", "text", "next_text")
 
