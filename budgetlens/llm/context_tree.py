@@ -29,7 +29,7 @@ from budgetlens.llm.common import materialize, portions, texts_of
 #: Bytes of context.
 DEPTH = 5
 #: Mean code points of text in a block.
-BLOCK_CHARACTERS = 30_000_000
+BLOCK_CHARACTERS = 15_000_000
 #: Context bytes by which the tree is dealt out. Levels above are summed up over all groups.
 SHARED = 2
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
@@ -165,9 +165,15 @@ def _run_scores(run, times, upper) -> np.ndarray:
     return total
 
 
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of ``parts`` in order, and the sums of their numbers."""
+    key, of = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    return key, np.bincount(of, np.concatenate([p[1] for p in parts]), len(key)).astype(np.int64)
+
+
 def _count_block(block: pd.DataFrame) -> pd.DataFrame:
     """Distinct byte runs (``kind`` 0) and words (``kind`` 1) of a block with their number in training texts."""
-    parts = []
+    counts: list[list] = [[], []]
     for some in portions(block):
         words, train = [words_of(t) for t in some["text"]], some["train"].to_numpy().astype(np.int64)
         run, of = byte_runs([b" ".join(w) + END for w in words])
@@ -175,9 +181,15 @@ def _count_block(block: pd.DataFrame) -> pd.DataFrame:
         for kind, key, learn in ((0, run, train[of]), (1, word_keys(words), np.repeat(train, sizes))):
             # One sort counts both kinds of text.
             key, times = np.unique(key << 1 | learn, return_counts=True)
-            parts.append(pd.DataFrame({"kind": np.int32(kind), "key": key >> 1, "times": times * (key & 1)}))
-    out = pd.concat(parts).groupby(["kind", "key"], as_index=False)["times"].sum()
-    return out.assign(times=out["times"].astype("int64"), block=block["block"].iloc[0])
+            held = counts[kind]
+            held.append((key >> 1, times * (key & 1)))
+            # Parts of like size are added up at once, so that no key is held many times over.
+            while len(held) > 1 and 2 * len(held[-1][0]) > len(held[-2][0]):
+                held[-2:] = [_add_up(held[-2:])]
+    sums = [_add_up(held) for held in counts]
+    return pd.DataFrame({"kind": np.repeat(np.arange(2, dtype=np.int32), [len(key) for key, _ in sums]),
+                         "key": np.concatenate([key for key, _ in sums]),
+                         "times": np.concatenate([times for _, times in sums]), "block": block["block"].iloc[0]})
 
 
 def language_model_scores(docs: DataFrame, train, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
