@@ -160,14 +160,18 @@ def without(text: Column, removed: Column) -> Column:
     return F.when(removed.isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 
-def replace_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with ``text`` cut by ``drop_repeated_lines``, all columns kept, and ``removed`` at the end."""
+def replace_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, report: str | None = None) -> DataFrame:
+    """``docs`` with ``text`` cut by ``drop_repeated_lines`` and all other columns as they are.
+
+    ``report`` names a column to add, with the numbers of the removed lines. Null
+    texts become empty ones, repeated rows stay repeated, and an empty table stays empty.
+    """
     gone = repeated_lines(texts_of(docs), similarity)
     text = F.coalesce(F.col("d.text"), F.lit(""))
     both = docs.alias("d").join(gone.alias("g"), F.col("d.doc_id").eqNullSafe(F.col("g.doc_id"))
                                 & (F.xxhash64(text) == F.col("g.tag")), "left")
     return both.select(*[without(text, F.col("g.removed")).alias("text") if c == "text" else F.col(f"d.`{c}`")
-                         for c in docs.columns], F.col("g.removed").alias("removed"))
+                         for c in docs.columns], *([F.col("g.removed").alias(report)] if report else []))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -182,5 +186,5 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     alike. An empty table gives an empty result; other columns are ignored.
     """
     none = F.array().cast("array<int>")
-    return replace_repeated_lines(texts_of(docs, id_col, text_col), similarity).withColumn(
+    return replace_repeated_lines(texts_of(docs, id_col, text_col), similarity, "removed").withColumn(
         "removed", F.sort_array(F.coalesce("removed", none)))

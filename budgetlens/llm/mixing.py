@@ -10,6 +10,8 @@ rates follow from the steps taken and are never collected.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +59,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     rounded up or down by a hash, so that it is right on average; ``tag`` is a hash
     of the text. Labels with a null or unknown domain are passed over, and
     without any the posteriors are even. Null and empty texts have no words and
-    keep a rate by their posterior. Repeated rows get equal rates. An empty table
+    keep a rate by their posterior. Targets that cannot be met raise a warning with
+    the error left. Repeated rows get equal rates. An empty table
     gives an empty result; other columns are ignored.
     """
     domains = list(targets)
@@ -94,13 +97,20 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
                 break
             step = scale @ (held - wanted)
             rate = F.greatest(F.lit(0.0), rate - sum(a * float(s) for a, s in zip(p, step, strict=True)))
+        else:
+            warnings.warn(f"the mixture misses its targets: a share was off by {np.abs(held - wanted).max():.4f} "
+                          f"before the last of {STEPS} steps", stacklevel=2)
     chance = F.pmod(F.xxhash64("doc_id", "tag", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
     return members.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """``docs`` with each row as often as its mixing rate says, all columns kept."""
+    """``docs`` with each row as often as its mixing rate says, all columns kept.
+
+    Null and empty texts go by their posterior, repeated rows are each repeated or
+    dropped alike, and an empty table stays empty.
+    """
     rates = mixing_rates(docs, labelled, targets).select("doc_id", "tag", "copies").distinct()
     tag = F.xxhash64(F.coalesce(F.col("d.text"), F.lit("")))
     return docs.alias("d").join(rates.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (tag == F.col("r.tag"))) \
-        .where("r.copies > 0").select("d.*", F.explode(F.sequence(F.lit(1), F.col("r.copies"))).alias("_copy")).drop("_copy")
+        .where("r.copies > 0").select(F.struct("d.*").alias("doc"), F.explode(F.sequence(F.lit(1), F.col("r.copies")))).select("doc.*")

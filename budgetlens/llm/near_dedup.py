@@ -250,7 +250,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class of near duplicates, all columns kept."""
+    """``docs`` with one document of each class of near duplicates, all columns kept.
+
+    Null texts count as empty, of repeated rows one stays, and an empty table stays empty.
+    """
     kept = near_groups(docs, similarity=similarity).where("kept").select("doc_id", "tag")
     tag = F.xxhash64(F.coalesce(F.col("d.text"), F.lit("")))
     once = docs.alias("d").join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))

@@ -214,7 +214,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text is toxic, all columns kept."""
+    """``docs`` without the rows whose text is toxic, all columns kept.
+
+    Null and empty texts stay, repeated rows stay or go alike, and an empty table stays empty.
+    """
     terms, weights = learn(texts_of(docs), labels)
     found = hits(F.col("d.text"), terms)
     return docs.alias("d").where(odds(found, weights) < 0)
