@@ -30,7 +30,10 @@ def without_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that repeat an earlier one; every document stays, if only with what is its own."""
-    return replace_repeated_lines(docs).drop("removed").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cut = replace_repeated_lines(docs)
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
