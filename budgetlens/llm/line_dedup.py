@@ -22,6 +22,7 @@ candidates.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,26 +107,34 @@ def later_matches(distinct: DataFrame, docs: DataFrame, similarity: float = SIMI
             "word", "key", "parities", "n", (F.col("n") - F.col("place")).alias("after"), *more)
 
     def paired(x: DataFrame, y: DataFrame) -> DataFrame:
-        """Lines of ``x`` with those of ``y`` that are not later and may be similar."""
-        y = y.select("word", *[F.col(c).alias(f"{c}_1") for c in y.columns if c != "word"])
-        words = F.col("n") + F.col("n_1")
+        """Lines of ``x`` with those of ``y`` that are not later and may be similar.
+
+        Both sides have the same columns, so that a table joined with itself is shuffled once.
+        """
+        x, y = (side.select("word", *[F.col(c).alias(f"{c}_{i}") for c in ("key", "parities", "n", "after", "turn")])
+                for i, side in enumerate((x, y)))
+        words = F.col("n_0") + F.col("n_1")
         overlap = F.ceil(words * (similarity / (1 + similarity)) - 1e-9)
         return x.join(y, "word").where(
-            (F.col("turn_1") <= F.col("turn")) & (F.col("key_1") != F.col("key"))
-            & (F.bit_count(F.col("parities").bitwiseXOR(F.col("parities_1"))) <= words - 2 * overlap)
-            & (F.least("n", "n_1") >= F.greatest("n", "n_1") * similarity - 1e-9)
-            & (F.least("after", "after_1") >= overlap)
-        ).select(F.col("key_1").alias("a"), F.col("key").alias("b"))
-
-    turn = (F.coalesce(F.col("first.doc_id").cast("decimal(20,0)"), F.lit("9" * 19).cast("decimal(20,0)")) * 10**9
+            (F.abs("turn_1") <= F.col("turn_0")) & (F.col("key_1") != F.col("key_0"))
+            & (F.bit_count(F.col("parities_0").bitwiseXOR(F.col("parities_1"))) <= words - 2 * overlap)
+            & (F.least("n_0", "n_1") >= F.greatest("n_0", "n_1") * similarity - 1e-9)
+            & (F.least("after_0", "after_1") >= overlap)
+        ).select(F.col("key_1").alias("a"), F.col("key_0").alias("b"))
+
+    # Places in order, as numbers above zero.
+    turn = (F.lit(Decimal(10**28)) + F.coalesce(F.col("first.doc_id").cast("decimal(20,0)"), F.lit("9" * 19).cast("decimal(20,0)")) * 10**9
             + F.col("first.line"))
     ordered = heads(distinct.withColumn("turn", turn), "turn")
     crowds = materialize(ordered.groupBy("word").agg(F.min("turn").alias("least"), F.count(F.lit(1)).alias("lines"))
                          .where(F.col("lines") > CROWD).drop("lines"), "crowded-words")
     leaders = materialize(ordered.join(crowds, "word").where("turn = least").drop("least"), "leading-lines")
     settled = materialize(_verified(paired(ordered, leaders), distinct, docs, similarity), "settled-lines")
-    rest = ordered.join(settled, "key", "left_anti")
-    return settled.union(_verified(paired(rest, ordered), distinct, docs, similarity)).distinct()
+    # With its turn below zero a settled line comes after no other, but others are still compared with it.
+    marked = distinct.join(settled.withColumn("settled", F.lit(True)), "key", "left").withColumn(
+        "turn", F.when(F.col("settled"), -turn).otherwise(turn))
+    every = heads(marked, "turn")
+    return settled.union(_verified(paired(every, every), distinct, docs, similarity)).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
