@@ -83,3 +83,18 @@ def test_no_election_has_no_effect(spark):
 def test_shift_zero_is_the_orthogonal_effect(spark, small_root):
     found = causal_jobs.placebo_election_effect(spark, small_root).where("shift = 0").first()
     assert found.theta == pytest.approx(causal_jobs.orthogonal_effect(spark, small_root).first().theta)
+
+
+def test_forest_screen_recovers_an_effect_behind_a_curve(spark):
+    """A control that acts by its square misleads linear models, not forests."""
+    rng = np.random.default_rng(3)
+    n = 1500
+    x, z = rng.uniform(-2, 2, n), rng.normal(size=n)
+    t = x**2 + rng.normal(size=n)
+    y = 2 * t + 3 * x**2 + rng.normal(size=n)
+    rows = [(f"C{i % 30}", f"F{i // 30}", 2000, float(y[i]), float(t[i]), float(x[i]), float(z[i])) for i in range(n)]
+    base = spark.createDataFrame(rows, "country_code string, function string, year int, y double, t double, x double, z double")
+    found = {learner: causal_jobs.screen_effects(base, ["t"], ["x", "z"], ["y"], repeats=1, k=2, learner=learner).first()
+             for learner in ("ridge", "forest")}
+    assert abs(found["forest"]["theta"] - 2) < 0.3 < 1 < found["ridge"]["theta"] - 2
+    assert found["forest"]["n_obs"] == n
