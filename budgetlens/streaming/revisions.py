@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from budgetlens.operators import consolidate as cons
 from budgetlens.operators import ingest, panel, taxonomy
-from budgetlens.session import join_lookup
+from budgetlens.session import join_lookup, materialize
 from budgetlens.sources.tables import SCHEMAS, Tables
 from budgetlens.sources.versions import commit_version, current_version, file_system, version_path
 
@@ -67,8 +67,15 @@ def consolidated_from_sums(sums: DataFrame, reports: DataFrame) -> DataFrame:
         *cons.CONSOLIDATED_COLUMNS)
 
 
-def panel_from_consolidated(consolidated: DataFrame, rules: DataFrame) -> DataFrame:
-    classified = taxonomy.classify_labels(consolidated.select("canonical_label"), rules)
+def batch_labels(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct ministry labels of a batch: ``canonical_label, label_norm``."""
+    parsed = ingest.ministry_lines(ingest.parse_lines(lines))
+    return taxonomy.canonical_labels(parsed, rules).select("canonical_label", "label_norm")
+
+
+def panel_from_consolidated(consolidated: DataFrame, labels: DataFrame, rules: DataFrame) -> DataFrame:
+    """The panel; ``labels`` holds the normalised labels behind each canonical one, which overrides match."""
+    classified = taxonomy.classify_labels(labels, rules)
     return panel.budget_panel(panel.label_functions(consolidated, classified)).select(
         *panel.PANEL_COLUMNS)
 
@@ -77,9 +84,11 @@ def panel_from_consolidated(consolidated: DataFrame, rules: DataFrame) -> DataFr
 
 
 def stream_revisions(spark: SparkSession, root: str, base: str,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int = 1000) -> DataFrame:
     """Run the late-revision stream over the lines under ``root`` until caught up.
 
+    Each batch rewrites the sums and the result, so it takes many files at once.
+
     The stream's own checkpoint (``base/stream``) keeps the de-duplication
     state and the source offsets, so a restarted stream resumes where it
     stopped; the result table is ``base/result`` at the committed version.
@@ -139,7 +148,7 @@ def refresh_incremental(spark: SparkSession, root: str, base: str, n_batches: in
     Lines loaded after the recorded ``loaded_at`` are taken in ``n_batches``
     slices of ``loaded_at``; for each slice, lines already seen (by
     ``line_id``) are skipped, the per-report sums are merged, and the sums,
-    the seen line ids and the progress record are written as a new version
+    the labels, the seen line ids and the progress record are written as a new version
     before the marker moves; the consolidated table and the panel are built
     once, for the version the run ends on. ``stop_after`` ends the run early
     after that many slices (a planned stop). Returns the committed panel.
@@ -153,8 +162,13 @@ def refresh_incremental(spark: SparkSession, root: str, base: str, n_batches: in
     if version is not None:
         last = spark.read.parquet(version_path(base, "progress", version)).first()["last_micros"]
     # Lines may arrive later with the same load time; those already seen are skipped below.
-    since = F.timestamp_micros(F.lit(last)).cast(t.execution_lines.schema["loaded_at"].dataType)
-    pending = all_lines if last is None else all_lines.filter(F.col("loaded_at") >= since)
+    loaded_at = F.col("loaded_at")
+
+    def moment(at: int):
+        """A load time in the column's own type, so that the scan skips other lines."""
+        return F.timestamp_micros(F.lit(at)).cast(t.execution_lines.schema["loaded_at"].dataType)
+
+    pending = all_lines if last is None else all_lines.filter(loaded_at >= moment(last))
     fractions = [i / n_batches for i in range(1, n_batches)]
     cuts = pending.agg(F.percentile_approx("_micros", fractions).alias("q"),
                        F.max("_micros").alias("hi")).first()
@@ -162,10 +176,10 @@ def refresh_incremental(spark: SparkSession, root: str, base: str, n_batches: in
         bounds = sorted({int(q) for q in (cuts["q"] or [])})
         slices, prev = [], None
         for b in bounds:
-            upper = F.col("_micros") <= F.lit(b)
-            slices.append(upper if prev is None else upper & (F.col("_micros") > F.lit(prev)))
+            upper = loaded_at <= moment(b)
+            slices.append(upper if prev is None else upper & (loaded_at > moment(prev)))
             prev = b
-        slices.append(F.lit(True) if prev is None else F.col("_micros") > F.lit(prev))
+        slices.append(F.lit(True) if prev is None else loaded_at > moment(prev))
         for i, cond in enumerate(slices):
             if stop_after is not None and i >= stop_after:
                 break
@@ -176,10 +190,16 @@ def refresh_incremental(spark: SparkSession, root: str, base: str, n_batches: in
                 seen = spark.read.parquet(os.path.join(base, "seen")).filter(
                     F.col("version") <= done)
                 fresh = fresh.join(seen.select("line_id"), "line_id", "left_anti")
+            # Read for the sums, the labels and the ids.
+            fresh = materialize(fresh, "fresh-lines")
             new_version = (done or 0) + 1
             old = None if done is None else spark.read.parquet(version_path(base, "sums", done))
             sums = merge_sums(old, batch_report_sums(fresh, rules))
             sums.write.mode("overwrite").parquet(version_path(base, "sums", new_version))
+            labels = batch_labels(fresh, rules)
+            if done is not None:
+                labels = labels.union(spark.read.parquet(version_path(base, "labels", done))).distinct()
+            labels.write.mode("overwrite").parquet(version_path(base, "labels", new_version))
             (fresh.select("line_id").write.mode("overwrite")
              .parquet(os.path.join(base, "seen", f"version={new_version}")))
             batch_max = batch.agg(F.max("_micros").alias("m")).first()["m"]
@@ -213,5 +233,6 @@ def publish_version(spark: SparkSession, base: str, version: int, rules: DataFra
     consolidated_from_sums(sums, reports).write.mode("overwrite").parquet(
         version_path(base, "consolidated", version))
     consolidated = spark.read.parquet(version_path(base, "consolidated", version))
-    panel_from_consolidated(consolidated, rules).write.mode("overwrite").parquet(
+    labels = spark.read.parquet(version_path(base, "labels", version))
+    panel_from_consolidated(consolidated, labels, rules).write.mode("overwrite").parquet(
         version_path(base, "panel", version))

@@ -44,6 +44,24 @@ def test_stream_reads_a_folder_of_files(spark, small_root):
     assert_same_rows(found, small_root, panel_sql.CONSOLIDATE_VINTAGES)
 
 
+def test_many_files_take_few_batches(spark, small_root):
+    base = tempfile.mkdtemp(prefix="stream-")
+    found = revisions.stream_revisions(spark, split_root(spark, small_root, 20), base)
+    assert revisions.current_version(spark, base) <= 2
+    assert_same_rows(found, small_root, panel_sql.CONSOLIDATE_VINTAGES)
+
+
+def test_overrides_match_the_normalised_label(spark):
+    rules = spark.createDataFrame(
+        [("alias", 1, "sante", "HEALTH OFFICE"), ("override", 1, "sante publique", "SANTE")],
+        "rule_set string, priority int, pattern string, label string")
+    labels = spark.createDataFrame([("HEALTH OFFICE", "sante publique")], "canonical_label string, label_norm string")
+    amounts = spark.createDataFrame([("AAA", "HEALTH OFFICE", 2001, "budget_recurrent", 5.0)],
+                                    "country_code string, canonical_label string, year int, measure string, amount double")
+    found = revisions.panel_from_consolidated(amounts, labels, rules).collect()
+    assert {r["function"] for r in found} == {"SANTE"}
+
+
 def test_highest_marker_counts(spark):
     base = tempfile.mkdtemp(prefix="marks-")
     assert revisions.current_version(spark, base) is None
