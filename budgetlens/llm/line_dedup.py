@@ -87,11 +87,16 @@ def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, similarity
     wanted = distinct.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key", "left_semi")
     read = materialize(
         _lines(docs).join(wanted.select("key", F.col("first").alias("place")), "place").dropDuplicates(["key"])
-        .select("key", "place", F.array_distinct(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))).alias("words")),
-        "paired-lines")
-    both = F.size(F.array_intersect("x", "y"))
+        .select("key", "place", "text"), "paired-lines")
+
+    def similar(pair: Column) -> Column:
+        common = F.size(F.array_intersect(pair["x"], pair["y"]))
+        return common * (1 + similarity) >= (F.size(pair["x"]) + F.size(pair["y"])) * similarity - 1e-9
+
+    # Lines travel as text, which is smaller than their words. The array of one pair has them split once.
+    words = F.struct(*[F.array_distinct(_words(F.col(c))).alias(c) for c in ("x", "y")])
     return (pairs.join(read.toDF("a", "place_a", "x"), "a").join(read.toDF("b", "place_b", "y"), "b")
-            .where(both >= (F.size("x") + F.size("y") - both) * similarity - 1e-9)
+            .where(F.exists(F.array(words), similar))
             .select(F.when(F.col("place_a") < F.col("place_b"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct())
 
 
