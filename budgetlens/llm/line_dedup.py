@@ -5,9 +5,9 @@ by rarity, so that two lines with a Jaccard similarity of ``SIMILARITY`` must sh
 one of their first few words; only lines that do are paired. Pairs whose lengths
 or whose places of the shared word rule the similarity out are dropped. So are
 pairs whose word parities differ in too many bits: 64 counters modulo two of the
-words that hash to each, which cannot differ in more places than the lines have
-words of their own. For the few pairs left the words are read and the similarity is
-computed. Equal lines count once in all of this.
+words that hash to each, or 128 for long lines, which cannot differ in more places
+than the lines have words of their own. For the few pairs left the words are read and
+the similarity is computed. Equal lines count once in all of this.
 
 Thousands of versions of one line must not be paired with each other. So lines with a
 word that many lines share are first compared with the earliest of these, which settles
@@ -22,7 +22,6 @@ candidates.
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +32,9 @@ SIMILARITY = 0.8
 #: Bits of a word's hash that name its frequency bucket.
 BUCKET_BITS = 18
 #: Lines that share a word are compared with the earliest of them first if there are more than this.
-CROWD = 16
+CROWD = 256
+#: Lines with more distinct words have 128 parities.
+LONG = 48
 
 
 def _words(line: Column) -> Column:
@@ -41,23 +42,33 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), " "), "")
 
 
+def _blanks(text: Column, others: str = "\t\r\v\f") -> Column:
+    """``text`` with blanks for ``others``."""
+    for other in others:
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return text
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """``text`` of the lines of ``docs(doc_id, text)`` and their ``place`` in the order of lines."""
-    text = F.col("text")
-    for blank in "\t\r\v\f":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tag", "line")
-    return docs.select("doc_id", F.xxhash64("text").alias("tag"), F.posexplode(F.split(text, "\n")).alias("line", "text")) \
+    lines = F.split(_blanks(F.col("text")), "\n")
+    return docs.select("doc_id", F.xxhash64("text").alias("tag"), F.posexplode(lines).alias("line", "text")) \
         .select(place.alias("place"), "text")
 
 
-def rarity_table(lines: DataFrame) -> bytearray:
+def _frequency_class(n: int) -> int:
+    return min(31, int(math.log2(n) * 0.7))
+
+
+def rarity_table(docs: DataFrame) -> bytearray:
     """Frequency class of each word bucket: 0.7 times the binary logarithm of its count, and at most 31."""
-    counts = lines.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(
+    words = F.split(F.lower(_blanks(F.col("text"), "\n\t\r\v\f")), " ")
+    counts = docs.select(F.explode(words).alias("word")).groupBy(
         F.hash("word").bitwiseAND((1 << BUCKET_BITS) - 1).alias("bucket")).count()
     table = bytearray(1 << BUCKET_BITS)
     for bucket, n in counts.toLocalIterator():
-        table[bucket] = min(31, int(math.log2(n) * 0.7))
+        table[bucket] = _frequency_class(n)
     return table
 
 
@@ -74,11 +85,18 @@ def by_rarity(words: Column, table: bytearray) -> Column:
     return F.sort_array(F.array_distinct(F.transform(words, number)))
 
 
-def _parities(numbers: Column) -> Column:
-    """64 bits: whether an odd number of the distinct ``numbers`` falls on each."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(numbers, F.lit(0).cast("long"),
-                       lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", one, x.bitwiseAND(63))))
+def _parities(numbers: Column) -> tuple[Column, Column]:
+    """64 bits: whether an odd number of the distinct ``numbers`` falls on each; and the same for half of the numbers.
+
+    Together they hold 128 parities. The second is 0 unless the line is long.
+    """
+    def bits(one) -> Column:
+        return F.aggregate(numbers, F.lit(0).cast("long"),
+                           lambda found, x: found.bitwiseXOR(F.call_function("shiftleft", one(x), x.bitwiseAND(63))))
+
+    return (bits(lambda x: F.lit(1).cast("long")),
+            F.when(F.size(numbers) > LONG, bits(lambda x: F.shiftright(x, 6).bitwiseAND(1).cast("long")))
+            .otherwise(F.lit(0).cast("long")))
 
 
 def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -104,42 +122,45 @@ def later_matches(distinct: DataFrame, docs: DataFrame, similarity: float = SIMI
     """Keys of ``distinct`` lines that go because an earlier one is similar.
 
     ``distinct`` has a line's ``key``, its ``first`` place in ``docs``, its ``rare``
-    words, their number ``n`` in all and their ``parities``.
+    words, their number ``n`` in all and their parities ``odd`` and ``half``.
     """
+    fields = ["key", "odd", "half", "n", "after"]
+
     def heads(of: DataFrame, *more: str) -> DataFrame:
         """One row per rare word; ``after`` counts the words from it to the line's end."""
-        return of.select("key", "parities", "n", *more, F.posexplode("rare").alias("place", "word")).select(
-            "word", "key", "parities", "n", (F.col("n") - F.col("place")).alias("after"), *more)
+        return of.select("key", "odd", "half", "n", *more, F.posexplode("rare").alias("place", "word")).select(
+            "word", "key", "odd", "half", "n", (F.col("n") - F.col("place")).alias("after"), *more)
 
-    def paired(x: DataFrame, y: DataFrame) -> DataFrame:
-        """Lines of ``x`` with those of ``y`` that are not later and may be similar.
+    def paired(x: DataFrame, y: DataFrame, wanted: Column) -> DataFrame:
+        """Lines of ``x`` with those of ``y`` that may be similar.
 
         Both sides have the same columns, so that a table joined with itself is shuffled once.
         """
-        x, y = (side.select("word", *[F.col(c).alias(f"{c}_{i}") for c in ("key", "parities", "n", "after", "turn")])
+        x, y = (side.select("word", *[F.col(c).alias(f"{c}_{i}") for c in side.columns if c != "word"])
                 for i, side in enumerate((x, y)))
         words = F.col("n_0") + F.col("n_1")
         overlap = F.ceil(words * (similarity / (1 + similarity)) - 1e-9)
+        odd, half = (F.col(f"{c}_0").bitwiseXOR(F.col(f"{c}_1")) for c in ("odd", "half"))
+        own = words - 2 * overlap
         return x.join(y, "word").where(
-            (F.abs("turn_1") <= F.col("turn_0")) & (F.col("key_1") != F.col("key_0"))
-            & (F.bit_count(F.col("parities_0").bitwiseXOR(F.col("parities_1"))) <= words - 2 * overlap)
+            wanted & (F.bit_count(odd) <= own)
             & (F.least("n_0", "n_1") >= F.greatest("n_0", "n_1") * similarity - 1e-9)
             & (F.least("after_0", "after_1") >= overlap)
+            & ((F.least("n_0", "n_1") <= LONG) | (F.bit_count(half) + F.bit_count(odd.bitwiseXOR(half)) <= own))
         ).select(F.col("key_1").alias("a"), F.col("key_0").alias("b"))
 
-    # Places in order, as numbers above zero.
-    turn = (F.lit(Decimal(10**28)) + F.coalesce(F.col("first.doc_id").cast("decimal(20,0)"), F.lit("9" * 19).cast("decimal(20,0)")) * 10**9
-            + F.col("first.line"))
-    ordered = heads(distinct.withColumn("turn", turn), "turn")
-    crowds = materialize(ordered.groupBy("word").agg(F.min("turn").alias("least"), F.count(F.lit(1)).alias("lines"))
-                         .where(F.col("lines") > CROWD).drop("lines"), "crowded-words")
-    leaders = materialize(ordered.join(crowds, "word").where("turn = least").drop("least"), "leading-lines")
-    settled = materialize(_verified(paired(ordered, leaders), distinct, docs, similarity), "settled-lines")
-    # With its turn below zero a settled line comes after no other, but others are still compared with it.
-    marked = distinct.join(settled.withColumn("settled", F.lit(True)), "key", "left").withColumn(
-        "turn", F.when(F.col("settled"), -turn).otherwise(turn))
-    every = heads(marked, "turn")
-    return settled.union(_verified(paired(every, every), distinct, docs, similarity)).distinct()
+    # A word of many lines is frequent, so rare ones need not be counted.
+    frequent = heads(distinct, "first").where(F.shiftright("word", 26) >= _frequency_class(CROWD + 1))
+    leaders = materialize(
+        frequent.groupBy("word").agg(F.min(F.struct("first", *fields)).alias("line"), F.count(F.lit(1)).alias("lines"))
+        .where(F.col("lines") > CROWD).select("word", *[f"line.{c}" for c in fields]), "leading-lines")
+    settled = materialize(_verified(paired(frequent.drop("first"), leaders, F.col("key_1") != F.col("key_0")),
+                                    distinct, docs, similarity), "settled-lines")
+    # Settled lines are not compared with each other, but others are still compared with them.
+    every = heads(distinct.join(settled.withColumn("settled", F.lit(True)), "key", "left")
+                  .withColumn("settled", F.coalesce("settled", F.lit(False))), "settled")
+    open_pairs = (F.col("key_1") < F.col("key_0")) & ~(F.col("settled_0") & F.col("settled_1"))
+    return settled.union(_verified(paired(every, every, open_pairs), distinct, docs, similarity)).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -149,16 +170,18 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     Documents that lose nothing are left out.
     """
     lines = _lines(docs)
-    table = rarity_table(lines)
+    table = rarity_table(docs)
     words = lines.select("place", _words(F.col("text")).alias("words"))
     key = F.xxhash64("words").alias("key")
     numbers, n = F.col("numbers"), F.size("numbers")
+    odd, half = _parities(numbers)
     shared = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
     distinct = materialize(
         words.select(key, "place", by_rarity(F.col("words"), table).alias("numbers"))
-        .select("key", "place", n.alias("n"), F.slice(numbers, F.lit(1), shared).alias("rare"), _parities(numbers).alias("parities"))
+        .select("key", "place", n.alias("n"), F.slice(numbers, F.lit(1), shared).alias("rare"),
+                odd.alias("odd"), half.alias("half"))
         .groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"),
-                            F.first("rare").alias("rare"), F.first("parities").alias("parities"))
+                            F.first("rare").alias("rare"), F.first("odd").alias("odd"), F.first("half").alias("half"))
         .where(F.col("n") > 0), "distinct-lines")
     late = later_matches(distinct, docs, similarity).withColumn("late", F.lit(True))
 

@@ -151,6 +151,21 @@ def test_lines_like_a_removed_line(spark):
     assert found == {i: [0] if any(jaccard(x, y) >= 0.8 for y in lines[:i]) else [] for i, x in enumerate(lines)}
 
 
+def test_long_lines_with_few_common_words_are_not_read(spark, monkeypatch):
+    written, write = {}, line_dedup.materialize
+
+    def counted(df, label):
+        out = write(df, label)
+        written[label] = max(written.get(label, 0), out.count())
+        return out
+
+    monkeypatch.setattr(line_dedup, "materialize", counted)
+    pick, pool = random.Random(4), [f"w{i}" for i in range(600)]
+    rows = [(i, " ".join(pick.sample(pool, 150))) for i in range(30)]
+    assert line_dedup.repeated_lines(frame(spark, rows)).count() == 0
+    assert written["distinct-lines"] == 30 and written["line-pairs"] == 0
+
+
 def test_repeated_passages(spark):
     passage = " ".join(w + "." * (k % 9 == 8) for k, w in enumerate(words(5, 63)))
     own = [" ".join(words(50 + i, 30)) + ". " for i in range(4)]
