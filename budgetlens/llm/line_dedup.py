@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.llm.common import materialize, texts_of
+from budgetlens.session import passing_stages
 
 SIMILARITY = 0.8
 #: Bits of a word's hash that name its frequency bucket.
@@ -169,6 +170,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     ``tag`` is a hash of the text and ``removed`` holds line numbers from 0.
     Documents that lose nothing are left out.
     """
+    with passing_stages(docs.sparkSession):
+        return _repeated_lines(docs, similarity)
+
+
+def _repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     lines = _lines(docs)
     table = rarity_table(docs)
     words = lines.select("place", _words(F.col("text")).alias("words"))
