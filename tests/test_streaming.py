@@ -51,6 +51,15 @@ def test_many_files_take_few_batches(spark, small_root):
     assert_same_rows(found, small_root, panel_sql.CONSOLIDATE_VINTAGES)
 
 
+def test_lines_that_come_again_in_later_batches_count_once(spark, small_root):
+    base = tempfile.mkdtemp(prefix="stream-")
+    found = revisions.stream_revisions(spark, split_root(spark, small_root, 3), base, max_files_per_trigger=1)
+    assert revisions.current_version(spark, base) >= 3
+    assert_same_rows(found, small_root, panel_sql.CONSOLIDATE_VINTAGES)
+    # The ids are kept with the versions; a state store would run for each use of a batch.
+    assert not os.path.exists(os.path.join(base, "stream", "state"))
+
+
 def test_overrides_match_the_normalised_label(spark):
     rules = spark.createDataFrame(
         [("alias", 1, "sante", "HEALTH OFFICE"), ("override", 1, "sante publique", "SANTE")],
