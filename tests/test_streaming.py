@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+
 from budgetlens.plans import panel_jobs
 from budgetlens.streaming import revisions
 from compare import assert_same_rows
@@ -60,6 +62,14 @@ def test_lines_that_come_again_in_later_batches_count_once(spark, small_root):
     assert not os.path.exists(os.path.join(base, "stream", "state"))
 
 
+def test_each_slice_writes_only_its_own_sums(spark, small_root):
+    base = tempfile.mkdtemp(prefix="incr-")
+    revisions.refresh_incremental(spark, small_root, base, n_batches=6)
+    files = [pq.ParquetFile(os.path.join(at, x)) for at, _, names in os.walk(base) for x in names if x.endswith(".parquet")]
+    sums = sum(f.metadata.num_rows for f in files if "amount_sum" in f.schema_arrow.names)
+    assert 0 < sums <= spark.read.parquet(os.path.join(small_root, "execution_lines.parquet")).count()
+
+
 def test_overrides_match_the_normalised_label(spark):
     rules = spark.createDataFrame(
         [("alias", 1, "sante", "HEALTH OFFICE"), ("override", 1, "sante publique", "SANTE")],
