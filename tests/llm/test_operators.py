@@ -8,9 +8,9 @@ import re
 import numpy as np
 import pytest
 
+from budgetlens import session
 from budgetlens.llm import (context_tree, exact_dedup, fingerprints, line_dedup, mixing, near_dedup, pieces, span_dedup,
                             toxicity)
-from budgetlens.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, tag string, `set` int, removed string"
 
@@ -167,11 +167,10 @@ def test_long_lines_with_few_common_words_are_not_read(spark, monkeypatch):
     assert written["distinct-lines"] == 30 and written["line-pairs"] == 0
 
 
-def test_line_dedup_leaves_only_its_last_table(spark):
-    stages = os.path.join(checkpoint_dir(spark), "stages")
-    before = set(os.listdir(stages)) if os.path.isdir(stages) else set()
+def test_line_dedup_leaves_only_its_last_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "checkpoint_dir", lambda _: str(tmp_path))
     found = line_dedup.repeated_lines(frame(spark, [(1, "one line\nown"), (2, "one line")]))
-    assert [x.rpartition("-")[0] for x in set(os.listdir(stages)) - before] == ["gone-lines"]
+    assert [x.rpartition("-")[0] for x in os.listdir(tmp_path / "stages")] == ["gone-lines"]
     assert [(r.doc_id, r.removed) for r in found.collect()] == [(2, [0])]
 
 
