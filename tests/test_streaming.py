@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from budgetlens.plans import panel_jobs
 from budgetlens.streaming import revisions
@@ -70,6 +71,20 @@ def test_each_slice_writes_only_its_own_sums(spark, small_root):
     assert 0 < sums <= spark.read.parquet(os.path.join(small_root, "execution_lines.parquet")).count()
 
 
+def test_copies_count_once_and_lines_are_shuffled_once(spark):
+    line = (1, "R1", "A-1", "AAA", "Santé", 2001, "budget_recurrent", "1,5")
+    lines = spark.createDataFrame([line, line, (2, *line[1:4], "SANTE", *line[5:])], (
+        "line_id long, report_id string, admin_code string, country_code string, ministry_label string, "
+        "year int, measure string, amount_text string"))
+    labels = spark.createDataFrame([("Santé", "SANTE", True), ("SANTE", "SANTE", True)],
+                                   "ministry_label string, label_norm string, is_ministry boolean")
+    canonical = spark.createDataFrame([("SANTE", "HEALTH")], "label_norm string, canonical_label string")
+    sums = revisions.batch_report_sums(lines, F.broadcast(labels), F.broadcast(canonical))
+    assert [(r["canonical_label"], r["amount_sum"], r["has_amount"]) for r in sums.collect()] == [("HEALTH", 3.0, True)]
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_overrides_match_the_normalised_label(spark):
     rules = spark.createDataFrame(
         [("alias", 1, "sante", "HEALTH OFFICE"), ("override", 1, "sante publique", "SANTE")],
