@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.llm.common import materialize, portions, texts_of
+from budgetlens.session import passing_stages, short_lived_shuffles
 
 #: Bytes of context.
 DEPTH = 5
@@ -210,34 +211,36 @@ def language_model_scores(docs: DataFrame, train, id_col: str = "doc_id", text_c
     size = rows.agg(F.sum(F.length("text")), F.sum(F.col("train").cast("long"))).first()
     blocks = max(1, math.ceil((size[0] or 0) / BLOCK_CHARACTERS))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    counts = materialize(rows.groupBy("block").applyInPandas(
-        _count_block, "kind int, key long, times long, block int"), "run-counts")
-    totals = counts.groupBy("kind", "key").agg(F.sum("times").alias("times"))
-
-    # Runs are dealt out by their nearest context bytes, all that share them together.
-    near = F.pmod(F.xxhash64(F.shiftright("key", 8 * (DEPTH + 1 - SHARED))), F.lit(max(64, 4 * blocks)))
-    runs = materialize(totals.where("kind = 0").withColumn("part", near), "runs")
-
-    def nodes(part: pd.DataFrame) -> pd.DataFrame:
-        _, top = subtree(part["key"].to_numpy(), part["times"].to_numpy(), SHARED)
-        return _shorter(top)
-
-    # At most 256 * 255 nodes have a context of one byte.
-    upper = _upper_levels(runs.groupBy("part").applyInPandas(
-        nodes, "key long, zeros double, ones double, log double").groupBy("key").agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("log").alias("log")).toPandas())
-
-    def scores(part: pd.DataFrame) -> pd.DataFrame:
-        key = part["key"].to_numpy()
-        return pd.DataFrame({"key": key, "value": _run_scores(key, part["times"].to_numpy(), upper)})
-
-    known = totals.where("kind = 1 and times > 0")
-    ends = int(size[1] or 0)
-    sums = known.agg(F.count(F.lit(1)), F.sum("times")).first()
-    n, v = (sums[1] or 0) + ends, sums[0] + (ends > 0)
-    model = runs.groupBy("part").applyInPandas(scores, "key long, value float").withColumn("kind", F.lit(0)).union(
-        known.select("key", F.col("times").cast("float"), "kind"))
-    needed = counts.select("block", "kind", "key").join(model, ["kind", "key"])
+    # Each step's tables and shuffle files go once the next step is written, so they never add up on disk.
+    with passing_stages(spark), short_lived_shuffles(spark):
+        counts = materialize(rows.groupBy("block").applyInPandas(
+            _count_block, "kind int, key long, times long, block int"), "run-counts", "zstd")
+        totals = counts.groupBy("kind", "key").agg(F.sum("times").alias("times"))
+
+        # Runs are dealt out by their nearest context bytes, all that share them together.
+        near = F.pmod(F.xxhash64(F.shiftright("key", 8 * (DEPTH + 1 - SHARED))), F.lit(max(64, 4 * blocks)))
+        runs = materialize(totals.where("kind = 0").withColumn("part", near), "runs", "zstd")
+
+        def nodes(part: pd.DataFrame) -> pd.DataFrame:
+            _, top = subtree(part["key"].to_numpy(), part["times"].to_numpy(), SHARED)
+            return _shorter(top)
+
+        # At most 256 * 255 nodes have a context of one byte.
+        upper = _upper_levels(runs.groupBy("part").applyInPandas(
+            nodes, "key long, zeros double, ones double, log double").groupBy("key").agg(
+                F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("log").alias("log")).toPandas())
+
+        def scores(part: pd.DataFrame) -> pd.DataFrame:
+            key = part["key"].to_numpy()
+            return pd.DataFrame({"key": key, "value": _run_scores(key, part["times"].to_numpy(), upper)})
+
+        known = totals.where("kind = 1 and times > 0")
+        ends = int(size[1] or 0)
+        sums = known.agg(F.count(F.lit(1)), F.sum("times")).first()
+        n, v = (sums[1] or 0) + ends, sums[0] + (ends > 0)
+        model = materialize(runs.groupBy("part").applyInPandas(scores, "key long, value float").withColumn("kind", F.lit(0)).union(
+            known.select("key", F.col("times").cast("float"), "kind")), "run-scores", "zstd")
+        needed = materialize(counts.select("block", "kind", "key").join(model, ["kind", "key"]), "block-scores", "zstd")
 
     def score(texts: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("key")

@@ -218,6 +218,14 @@ def test_language_scores_are_probabilities(spark):
     assert found[0].train_tokens == 40 * 31
 
 
+def test_language_model_leaves_only_its_last_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "checkpoint_dir", lambda _: str(tmp_path))
+    docs = spark.createDataFrame([(1, "a rose is a rose"), (2, "a rose")], "doc_id long, text string")
+    found = context_tree.language_model_scores(docs, docs["doc_id"] == 1)
+    assert len(os.listdir(tmp_path / "stages")) == 1
+    assert {r.doc_id: (r.n_tokens, r.n_known) for r in found.collect()} == {1: (6, 6), 2: (3, 3)}
+
+
 def test_toxicity_finds_misspelled_terms(spark):
     # Made-up abuse with invented insults.
     rows = [(i, " ".join(words(i, 40) + (["you", "grobnik", "and", "snarfel"] if i % 4 == 0 else []))) for i in range(200)]
