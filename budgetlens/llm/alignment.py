@@ -13,6 +13,7 @@ the counts of its own pairs only, so blocks meet their few pairs again, not each
 
 from __future__ import annotations
 
+import struct
 from itertools import count
 
 import numpy as np
@@ -130,6 +131,7 @@ def encode_both(docs: DataFrame, a_path: str, b_path: str, a_bytes: list[bytes],
 
         first = worker_encoder(a_path, id_type(a_bytes), special_tokens=False, remembered=REMEMBERED)
         second = SentencePieceProcessor(model_file=b_path)
+        a_kind, b_kind = (np.dtype(id_type(v)).char for v in (a_bytes, b_bytes))
         task, seen = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for some in portions(batch, 500_000):
@@ -137,11 +139,11 @@ def encode_both(docs: DataFrame, a_path: str, b_path: str, a_bytes: list[bytes],
                 a, b = first.encode([" " + t for t in texts]), second.encode(texts, num_threads=1)
                 for i, text in enumerate(texts):
                     whole = (" " + text).encode()
-                    if not text or b"".join([b_bytes[t] for t in b[i]]) != whole or \
-                            b"".join([a_bytes[t] for t in np.frombuffer(a[i], id_type(a_bytes)).tolist()]) != whole:
+                    if not text or b"".join(map(b_bytes.__getitem__, b[i])) != whole or \
+                            b"".join(map(a_bytes.__getitem__, memoryview(a[i]).cast(a_kind))) != whole:
                         a[i], b[i] = b"", []
                 yield pd.DataFrame({"block": task + seen // BLOCK_CHARACTERS, "doc_id": some["doc_id"], "a": a,
-                                    "b": [np.array(t, id_type(b_bytes)).tobytes() for t in b]})
+                                    "b": [struct.pack(f"<{len(t)}{b_kind}", *t) for t in b]})
                 seen += sum(map(len, texts))
 
     texts = texts_of(docs).withColumn("doc_id", F.col("doc_id").cast("string"))
