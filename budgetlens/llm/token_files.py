@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,10 @@ from budgetlens.session import checkpoint_dir
 
 #: Characters with the Unicode property White_Space.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A Latin word up to the mark, digit or white space after it. Without the mark, fewer pieces differ.
+WORD = f" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]++(?=[!-@\\[-`{{-~{WHITE}]|\\Z)"
 #: A byte-level tokenizer never joins text across these pieces.
-PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+PIECE = re.compile(f"{WORD}| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 BLANK = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{WHITE}]", c))
 #: Pieces whose ids a worker remembers.
 CACHE_PIECES = 800_000
@@ -76,16 +79,17 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed integers."""
         pieces = [PIECE.findall(t) for t in texts]
+        met = set(chain.from_iterable(pieces))
         known = self.known
         if len(known) > self.remembered:  # Frequent pieces are in these texts too.
-            known = self.known = {p: known[p] for found in pieces for p in found if p in known}
-        new = list({p for found in pieces for p in found if p not in known})
+            known = self.known = {p: known[p] for p in met if p in known}
+        new = met.difference(known)
         words = [p for p in new if p[-1] not in BLANK]
         if words:
             known.update(zip(words, self._ids_of_words(words), strict=True))
         blank = [p for p in new if p[-1] in BLANK]
         known.update(zip(blank, self._ids(blank), strict=True))
-        out = [b"".join([known[p] for p in found]) for found in pieces]
+        out = [b"".join(map(known.__getitem__, found)) for found in pieces]
         for i, text in enumerate(texts):
             if any(s in text for s in self.special):
                 out[i] = self._ids([text])[0]

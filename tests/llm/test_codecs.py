@@ -56,3 +56,12 @@ def test_words_with_marks_and_punctuation():
     for lo in range(0, 200, 20):
         assert [np.frombuffer(f, "<u4").tolist() for f in found.encode(texts[lo:lo + 20])] == \
             [plain.encode(t, add_special_tokens=False).ids for t in texts[lo:lo + 20]]
+
+
+def test_marks_after_a_word_do_not_make_it_new():
+    words = ["budget", "straße", "Ministère", "x9"]
+    texts = [" ".join(w + mark for w in words) for mark in ("", ",", ".", "!?", "...", "'s", "-")]
+    encoder, plain = PieceEncoder(BPE, "<u4"), Tokenizer.from_file(BPE)
+    assert [np.frombuffer(f, "<u4").tolist() for f in encoder.encode(texts)] == \
+        [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert {p for p in encoder.known if "straße" in p} == {" straße"}
