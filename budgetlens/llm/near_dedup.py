@@ -12,10 +12,10 @@ probability equal to the weighted Jaccard similarity.
 Signatures are cut into bands. In each bucket of equal bands, every set is
 checked against a pivot, the set that shares most buckets with others (the
 original among its edited copies). Sets unlike the pivot are checked against
-four further pivots, then sixteen, until none are left. So a group of copies
+four further pivots, then sixteen, as long as that settles many of them. So a group of copies
 costs one pair per copy and bucket, and no bucket is capped. Where a bucket then still
-holds sets of several classes, each is compared with all sets of the other classes, so
-that no link between two classes is missed. Similarity is
+holds sets of several classes, those of different classes are compared if they differ from the
+first pivot in the same rare elements, as similar sets must, so that no link is missed. Similarity is
 computed from the sets themselves, not from signatures. Pairs that cannot reach it
 are told first by 512 parities of each set, which differ in no more places than the
 sets have elements of their own; only the sets of the other pairs are read.
@@ -29,7 +29,7 @@ from operator import add
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetlens.llm.common import connected_components, materialize, portions, texts_of
@@ -42,6 +42,8 @@ BANDS, ROWS = 30, 5
 CACHE_WORDS = 300_000
 #: Numbers of 64 parities each that stand for a set before it is read.
 PARITIES = 8
+#: Comparing with more pivots ends when a round leaves more than this share of the sets.
+STILL_OPEN = 0.75
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -165,16 +167,52 @@ def similar_pairs(pairs: DataFrame, held: DataFrame, similarity: float) -> DataF
     return materialize(checked.where(F.col("similarity") >= similarity).select("a", "b"), "links")
 
 
-def pairs_between(members: DataFrame, classes: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` that share a bucket, are in different ``classes(node, root)`` and may be similar."""
-    named = materialize(members.join(classes, F.col("set") == F.col("node"), "left").select(
-        "bucket", "set", F.coalesce("root", "set").alias("class")), "classed-members")
+def pairs_between(compared: DataFrame, classes: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` that share a bucket, are in different ``classes(node, root)`` and may be similar.
+
+    ``compared`` has each ``bucket, set`` and the ``pivot`` that all sets of the bucket were compared with.
+    What sets two sets apart is what only one of them differs from the pivot in. Sets similar to the pivot are in
+    one class, so one of the two is not. Such a set has many differences, and the other must share some of them.
+    It must share so many that one is among the first of both when the rare ones come first.
+    """
+    apart = (1 - similarity) / (1 + similarity)
+    named = materialize(compared.join(classes, F.col("set") == F.col("node"), "left").select(
+        "bucket", "pivot", "set", F.coalesce("root", "set").alias("class")), "classed-members")
     mixed = named.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
-    marked = materialize(named.join(mixed.select("bucket"), "bucket").join(
-        held.select("set", F.size("elements").alias("n"), "parities"), "set").select(
-            "bucket", "set", "class", "n", "parities"), "mixed-buckets")
-    return marked.toDF("bucket", "a", "class_a", "n", "x").join(marked.toDF("bucket", "b", "class_b", "m", "y"), "bucket").where(
-        (F.col("a") < F.col("b")) & (F.col("class_a") != F.col("class_b")) & allowed(similarity)).select("a", "b").distinct()
+    elements = held.select("set", "elements")
+    n, m, both = F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y"))
+    marked = materialize(
+        named.join(mixed.select("bucket"), "bucket").select("pivot", "set", "class").distinct()
+        .join(elements.toDF("set", "x"), "set").join(elements.toDF("pivot", "y"), "pivot")
+        .select("pivot", "set", "class", n.alias("n"), m.alias("m"), (both / (n + m - both) >= similarity).alias("near"),
+                F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("differences")), "differences")
+    single = marked.select("pivot", "set", "class", "n", "m", "near", F.size("differences").alias("d"),
+                           F.explode("differences").alias("element"))
+    counts = single.groupBy("pivot", "element").agg(
+        F.count(F.lit(1)).alias("sets"), F.min("class").alias("lo"), F.max("class").alias("hi"))
+    rare_first = Window.partitionBy("pivot", "set").orderBy("sets", "element")
+    # ``after`` counts the differences from this one to the last.
+    ranked = single.join(counts, ["pivot", "element"]).withColumn(
+        "after", F.col("d") + 1 - F.row_number().over(rare_first)).where("lo < hi")
+    # The fewest differences that a set shares with a similar one: near the pivot with one that is not, and the reverse.
+    fewest = F.when(F.col("near"), (F.col("d") + (F.col("m") - F.col("n")) * apart) / 2).otherwise(
+        F.col("d") - F.col("n") * (1 / similarity - 1))
+    places = materialize(ranked.where(F.col("after") >= F.greatest(fewest - 1e-9, F.lit(1))).select(
+        "pivot", "element", "set", "class", "n", "d", "after", "near", (F.col("after") > F.col("m") * apart - 1e-9).alias("early")),
+        "rare-differences")
+
+    def paired(x: DataFrame, y: DataFrame, wanted: Column) -> DataFrame:
+        x, y = (side.select("pivot", "element", *[F.col(c).alias(f"{c}_{i}") for c in ("set", "class", "n", "d", "after")])
+                for i, side in enumerate((x, y)))
+        shared = (F.col("d_0") + F.col("d_1") - (F.col("n_0") + F.col("n_1")) * apart) / 2
+        return x.join(y, ["pivot", "element"]).where(
+            wanted & (F.col("class_0") != F.col("class_1")) & (F.least("after_0", "after_1") >= shared - 1e-9)
+            & (F.least("n_0", "n_1") >= F.greatest("n_0", "n_1") * similarity - 1e-9)
+        ).select(F.least("set_0", "set_1").alias("a"), F.greatest("set_0", "set_1").alias("b"))
+
+    far, early = places.where("not near"), places.where("early and not near")
+    pairs = paired(far, places.where("near"), F.lit(True)).union(paired(early, early, F.col("set_0") < F.col("set_1")))
+    return possible(pairs.distinct(), held, similarity)
 
 
 def central(members: DataFrame) -> DataFrame:
@@ -190,14 +228,17 @@ def classes_of(members: DataFrame, held: DataFrame, similarity: float = SIMILARI
 
     ``members`` has ``bucket, set, rank`` and ``held`` the ``set, elements, parities`` of each.
     """
-    buckets = members = materialize(members, "members")
-    links, tried, pivots = None, None, 1
-    while not members.isEmpty():
+    members = materialize(members, "members")
+    links, tried, compared, pivots = None, None, None, 1
+    left, before = members.count(), None
+    # Rounds go on while they settle many sets; the others are compared by their differences.
+    while left and (before is None or left <= before * STILL_OPEN):
         chosen = members.groupBy("bucket", F.pmod("set", F.lit(pivots))).agg(
             F.max_by("set", "rank").alias("pivot")).select("bucket", "pivot")
         pairs = materialize(members.join(chosen, "bucket").select(
             "bucket", "set", "rank", "pivot", F.least("set", "pivot").alias("a"), F.greatest("set", "pivot").alias("b")),
             "pairs")
+        compared = pairs.select("bucket", "set", "pivot") if compared is None else compared
         open_pairs = materialize(possible(pairs.where("a <> b").select("a", "b").distinct(), held, similarity), "open-pairs")
         good = similar_pairs(open_pairs, held, similarity)
         links = good if links is None else links.union(good)
@@ -205,14 +246,16 @@ def classes_of(members: DataFrame, held: DataFrame, similarity: float = SIMILARI
         settled = pairs.join(good.withColumn("near", F.lit(True)), ["a", "b"], "left").groupBy("bucket", "set", "rank")
         members = materialize(settled.agg(F.max(F.coalesce("near", F.col("a") == F.col("b"))).alias("done")).where("not done")
                               .drop("done"), "members")
+        before, left = left, members.count()
         pivots *= 4
-    # Without any link, no set left a bucket before it was compared with all others there.
-    if links is None or links.isEmpty():
+    if links is None:
         return None
     classes = connected_components(links)
-    more = materialize(pairs_between(buckets, classes, held, similarity).join(tried, ["a", "b"], "left_anti"), "open-pairs")
+    more = materialize(pairs_between(compared, classes, held, similarity).join(tried, ["a", "b"], "left_anti"), "open-pairs")
     good = similar_pairs(more, held, similarity)
-    return classes if good.isEmpty() else connected_components(links.union(good))
+    if not good.isEmpty():
+        return connected_components(links.union(good))
+    return None if classes.isEmpty() else classes
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

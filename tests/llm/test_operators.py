@@ -97,6 +97,43 @@ def test_classes_of_chained_sets(spark):
     assert {i: found.get(i, i) for i in range(len(sets))} == {i: i // length * length for i in range(len(sets))}
 
 
+def test_versions_around_the_similarity_are_rarely_paired(spark, monkeypatch):
+    """Many versions of one text, about half of them too far from it, and some close to a version only."""
+    pick, base = random.Random(2), np.arange(150)
+    fresh = iter(range(1000, 1_000_000))
+
+    def edited(elements, times):
+        out = elements.copy()
+        for k in (pick.randrange(0, 146) for _ in range(times)):
+            out[k:k + 5] = [next(fresh) for _ in range(5)]
+        return out
+
+    sets = [base, *(edited(base, pick.randrange(1, 8)) for _ in range(400))]
+    sets += [edited(sets[pick.randrange(1, 400)], 1) for _ in range(30)]
+    marks = near_dedup.parities(np.repeat(np.arange(len(sets)), 150), near_dedup.mix(np.concatenate(sets).astype(np.uint64)),
+                                len(sets))
+    held = spark.createDataFrame([(i, x.tolist(), m.tolist()) for i, (x, m) in enumerate(zip(sets, marks, strict=True))],
+                                 "`set` long, elements array<int>, parities array<long>")
+    compared, write = [], near_dedup.materialize
+
+    def counted(df, label):
+        out = write(df, label)
+        compared.extend([out.count()] if label == "open-pairs" else [])
+        return out
+
+    monkeypatch.setattr(near_dedup, "materialize", counted)
+    members = held.selectExpr("explode(array(1L, 2L)) AS bucket", "`set`", "-`set` AS rank")
+    found = {r.node: r.root for r in near_dedup.classes_of(members, held).collect()}
+    root = list(range(len(sets)))
+    held_by = [set(x.tolist()) for x in sets]
+    for i, x in enumerate(held_by):
+        for j, y in enumerate(held_by[:i]):
+            if root[i] != root[j] and len(x & y) / len(x | y) >= 0.8:
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    assert {i: found.get(i, i) for i in range(len(sets))} == dict(enumerate(root))
+    assert len(set(root)) > 100 and sum(compared) < 5 * len(sets)
+
+
 def jaccard(a, b):
     a, b = set(a.lower().split()), set(b.lower().split())
     return len(a & b) / len(a | b)
