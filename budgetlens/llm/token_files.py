@@ -35,6 +35,8 @@ WORD = f" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]++(?=[!-@\\[-`{{-~{WHI
 #: A byte-level tokenizer never joins text across these pieces.
 PIECE = re.compile(f"{WORD}| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 BLANK = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{WHITE}]", c))
+#: A piece of letters alone, which a byte-level tokenizer hands to its merge model as it is.
+LETTERS = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 #: Pieces whose ids a worker remembers.
 CACHE_PIECES = 800_000
 #: Stands for a missing document id in an offsets file.
@@ -51,13 +53,21 @@ class PieceEncoder:
 
     def __init__(self, tokenizer_path: str, dtype: str, special_tokens: bool = True, remembered: int = CACHE_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = not special_tokens
         self.dtype = dtype
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = [t.content for t in added if special_tokens]
+        # Byte-level characters of the bytes that letters and blanks have.
+        split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.characters = {b: split.pre_tokenize_str(chr(b))[0][0] for b in (32, *range(65, 91), *range(97, 123))}
+        for c in map(chr, range(0xC0, 0x100)):
+            self.characters.update(zip(c.encode(), split.pre_tokenize_str(c)[0][0], strict=True))
+        self.direct = (self.tokenizer.normalizer is None
+                       and isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
+                       and not any(LETTERS.fullmatch(t.content) for t in added))
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
@@ -76,6 +86,16 @@ class PieceEncoder:
         ends = (cuts * size).tolist()
         return [packed[a:b] for a, b in zip([0, *[e + size for e in ends[:-1]]], ends, strict=True)]
 
+    def _ids_of_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of pieces of letters, from the merge model itself, which saves splitting them again."""
+        model, characters = self.tokenizer.model, self.characters
+        blank = characters[32]
+        ids = [[t.id for t in model.tokenize(w.replace(" ", blank) if w.isascii()
+                                             else w.encode().decode("latin-1").translate(characters))] for w in words]
+        packed = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
+        ends = (np.cumsum([len(x) for x in ids]) * np.dtype(self.dtype).itemsize).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed integers."""
         pieces = [PIECE.findall(t) for t in texts]
@@ -84,6 +104,10 @@ class PieceEncoder:
         if len(known) > self.remembered:  # Frequent pieces are in these texts too.
             known = self.known = {p: known[p] for p in met if p in known}
         new = met.difference(known)
+        letters = [p for p in new if LETTERS.fullmatch(p)] if self.direct else []
+        if letters:
+            known.update(zip(letters, self._ids_of_letters(letters), strict=True))
+            new.difference_update(letters)
         words = [p for p in new if p[-1] not in BLANK]
         if words:
             known.update(zip(words, self._ids_of_words(words), strict=True))

@@ -65,3 +65,15 @@ def test_marks_after_a_word_do_not_make_it_new():
     assert [np.frombuffer(f, "<u4").tolist() for f in encoder.encode(texts)] == \
         [plain.encode(t, add_special_tokens=False).ids for t in texts]
     assert {p for p in encoder.known if "straße" in p} == {" straße"}
+
+
+def test_words_of_letters_are_not_split_again(monkeypatch):
+    text = "One été Über ÿ ÀÉÎ straße naïve one\nTwo  three A Àx"
+    encoder, split = PieceEncoder(BPE, "<u4"), []
+    encode = encoder._ids_of_words
+    monkeypatch.setattr(encoder, "_ids_of_words", lambda words: split.extend(words) or encode(words))
+    found = encoder.encode([text, text + " don't 5"])
+    plain = Tokenizer.from_file(BPE)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [
+        plain.encode(t, add_special_tokens=False).ids for t in (text, text + " don't 5")]
+    assert set(split) == {"'t", " 5"}
