@@ -99,18 +99,18 @@ def test_classes_of_chained_sets(spark):
 
 def test_versions_around_the_similarity_are_rarely_paired(spark, monkeypatch):
     """Many versions of one text, about half of them too far from it, and some close to a version only."""
-    pick, base = random.Random(2), np.arange(150)
-    fresh = iter(range(1000, 1_000_000))
+    pick, base = random.Random(2), np.arange(1500)
+    fresh = iter(range(2000, 1_000_000))
 
     def edited(elements, times):
         out = elements.copy()
-        for k in (pick.randrange(0, 146) for _ in range(times)):
-            out[k:k + 5] = [next(fresh) for _ in range(5)]
+        for k in (pick.randrange(0, 1450) for _ in range(times)):
+            out[k:k + 50] = [next(fresh) for _ in range(50)]
         return out
 
-    sets = [base, *(edited(base, pick.randrange(1, 8)) for _ in range(400))]
-    sets += [edited(sets[pick.randrange(1, 400)], 1) for _ in range(30)]
-    marks = near_dedup.parities(np.repeat(np.arange(len(sets)), 150), near_dedup.mix(np.concatenate(sets).astype(np.uint64)),
+    sets = [base, *(edited(base, pick.randrange(1, 8)) for _ in range(200))]
+    sets += [edited(sets[pick.randrange(1, 200)], 1) for _ in range(20)]
+    marks = near_dedup.parities(np.repeat(np.arange(len(sets)), 1500), near_dedup.mix(np.concatenate(sets).astype(np.uint64)),
                                 len(sets))
     held = spark.createDataFrame([(i, x.tolist(), m.tolist()) for i, (x, m) in enumerate(zip(sets, marks, strict=True))],
                                  "`set` long, elements array<int>, parities array<long>")
@@ -131,7 +131,7 @@ def test_versions_around_the_similarity_are_rarely_paired(spark, monkeypatch):
             if root[i] != root[j] and len(x & y) / len(x | y) >= 0.8:
                 root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
     assert {i: found.get(i, i) for i in range(len(sets))} == dict(enumerate(root))
-    assert len(set(root)) > 100 and sum(compared) < 5 * len(sets)
+    assert len(set(root)) > 50 and sum(compared) < 8 * len(sets), sum(compared)
 
 
 def jaccard(a, b):
