@@ -65,19 +65,14 @@ def shares(spark: SparkSession, base: str, table: str, version: int) -> DataFram
     return spark.read.parquet(os.path.join(base, table)).where(F.col("version") <= version).drop("version")
 
 
-def add_lines(spark: SparkSession, base: str, lines: DataFrame, rules: DataFrame,
-              done: int | None, version: int) -> None:
-    """Write the ids, sums and labels of the lines that no version up to ``done`` has counted.
+def add_lines(spark: SparkSession, base: str, fresh: DataFrame, printed: DataFrame,
+              rules: DataFrame, version: int) -> None:
+    """Write the ids, sums and labels of ``fresh``, lines that no version has counted yet.
 
-    Only ids are compared with those seen before. The few that come again are left out by a
-    lookup, so the lines themselves are not shuffled for it.
+    ``printed`` has their printed labels, in any number of rows.
     """
-    fresh = lines.select(*ingest.CONSOLIDATION_COLUMNS)
     with passing_stages(spark, keep=0):
-        if done is not None:
-            again = fresh.select("line_id").join(shares(spark, base, "seen", done), "line_id", "left_semi")
-            fresh = fresh.join(materialize(again, "lines-again"), "line_id", "left_anti")
-        labels = ingest.label_lookup(fresh)
+        labels = ingest.label_lookup(printed)
         canonical = materialize(taxonomy.canonical_labels(ingest.ministry_label_norms(labels), rules), "canonical-labels")
         for table, added in (("report_sums", batch_report_sums(fresh, labels, canonical)),
                              ("label_forms", canonical.select("canonical_label", "label_norm")),
@@ -86,6 +81,20 @@ def add_lines(spark: SparkSession, base: str, lines: DataFrame, rules: DataFrame
                 added.write.mode("overwrite").parquet(share_path(base, table, version))
 
 
+def lines_again(lines: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """``(line_id, slice)`` of the lines whose id is in ``seen`` or in an earlier slice of ``lines``.
+
+    Only ids are compared, all slices at once. The few that come again are then left out by a
+    lookup, so the lines themselves are not shuffled for it. Ids take few bytes in a file but
+    many in memory, so they are merged and never broadcast.
+    """
+    ids = lines.select("line_id", "slice")
+    earlier = ids if seen is None else ids.unionByName(seen.select("line_id", F.lit(-1).alias("slice")))
+    return ids.alias("line").join(
+        earlier.alias("earlier").hint("merge"),
+        F.expr("line.line_id = earlier.line_id AND earlier.slice < line.slice"), "left_semi")
+
+
 def report_sums(spark: SparkSession, base: str, version: int) -> DataFrame:
     """The per-(report, key) sums of all versions up to ``version``.
 
@@ -141,7 +150,12 @@ def stream_revisions(spark: SparkSession, root: str, base: str,
         done = current_version(spark, base)
         if done is not None and done >= version:
             return
-        add_lines(spark, base, batch, rules, done, version)
+        fresh = batch.select(*ingest.CONSOLIDATION_COLUMNS)
+        with passing_stages(spark, keep=0):
+            if done is not None:
+                again = fresh.select("line_id").join(shares(spark, base, "seen", done), "line_id", "left_semi")
+                fresh = fresh.join(materialize(again, "lines-again"), "line_id", "left_anti")
+            add_lines(spark, base, fresh, fresh, rules, version)
         consolidated_from_sums(report_sums(spark, base, version), reports).write.mode("overwrite").parquet(
             version_path(base, "result", version))
         commit_version(spark, base, version)
@@ -204,19 +218,23 @@ def refresh_incremental(spark: SparkSession, root: str, base: str, n_batches: in
             slices.append(upper if prev is None else upper & (loaded_at > moment(prev)))
             prev = b
         slices.append(F.lit(True) if prev is None else loaded_at > moment(prev))
-        for i, cond in enumerate(slices):
-            if stop_after is not None and i >= stop_after:
-                break
-            batch = pending.filter(cond)
-            done = current_version(spark, base)
-            new_version = (done or 0) + 1
-            add_lines(spark, base, batch, rules, done, new_version)
-            batch_max = batch.agg(F.max("_micros").alias("m")).first()["m"]
-            progress = batch_max if batch_max is not None else last
-            spark.createDataFrame([(progress,)], "last_micros long").write.mode(
-                "overwrite").parquet(version_path(base, "progress", new_version))
-            commit_version(spark, base, new_version)
-            last = progress
+        # What the slices need to know of each other comes from one pass over all of them.
+        sliced = pending.withColumn("slice", F.coalesce(*[F.when(cond, i) for i, cond in enumerate(slices)]))
+        with passing_stages(spark, keep=0):
+            seen = None if version is None else shares(spark, base, "seen", version)
+            again = materialize(lines_again(sliced, seen), "lines-again")
+            fresh = sliced.join(again, ["line_id", "slice"], "left_anti")
+            printed = materialize(fresh.select("slice", "ministry_label").distinct(), "printed-labels")
+            # A bound is the load time of some line, so each slice ends at its own.
+            for i, (cond, progress) in enumerate(zip(slices, [*bounds, cuts["hi"]])):
+                if stop_after is not None and i >= stop_after:
+                    break
+                new_version = (current_version(spark, base) or 0) + 1
+                add_lines(spark, base, fresh.filter(cond).select(*ingest.CONSOLIDATION_COLUMNS),
+                          printed.filter(F.col("slice") == i), rules, new_version)
+                spark.createDataFrame([(progress,)], "last_micros long").write.mode(
+                    "overwrite").parquet(version_path(base, "progress", new_version))
+                commit_version(spark, base, new_version)
     version = current_version(spark, base)
     if version is None:
         return spark.createDataFrame([], ", ".join(

@@ -102,3 +102,40 @@ def test_highest_marker_counts(spark):
     for version in (1, 2, 10):
         revisions.commit_version(spark, base, version)
     assert revisions.current_version(spark, base) == 10
+
+
+def test_lines_again_are_those_of_an_earlier_slice_or_version(spark):
+    lines = spark.createDataFrame([(1, 0), (1, 0), (1, 1), (1, 2), (2, 1), (None, 0), (None, 1), (3, 2), (4, 0), (5, None)],
+                                  "line_id long, slice int")
+    again = revisions.lines_again(lines, None)
+    assert sorted(map(tuple, again.collect())) == [(1, 1), (1, 2)]
+    seen = spark.createDataFrame([(4,), (3,), (None,)], "line_id long")
+    assert sorted(map(tuple, revisions.lines_again(lines, seen).collect())) == [(1, 1), (1, 2), (3, 2), (4, 0)]
+
+
+def test_slices_share_one_comparison_of_ids_and_end_at_their_bounds(spark, small_root, monkeypatch):
+    compared = []
+    real = revisions.lines_again
+    monkeypatch.setattr(revisions, "lines_again", lambda *args: compared.append(1) or real(*args))
+    base = tempfile.mkdtemp(prefix="incr-")
+    revisions.refresh_incremental(spark, small_root, base, n_batches=4)
+    assert len(compared) == 1
+    lines = spark.read.parquet(os.path.join(small_root, "execution_lines.parquet")).select(
+        "line_id", F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("at"))
+    ended = [spark.read.parquet(revisions.version_path(base, "progress", v)).first()[0] for v in range(1, 5)]
+    for version, end in enumerate(ended, 1):
+        counted = revisions.shares(spark, base, "seen", version).distinct()
+        assert counted.count() == lines.where(F.col("at") <= end).select("line_id").distinct().count()
+        assert lines.where(F.col("at") == end).count() > 0
+
+
+def test_a_line_loaded_again_later_counts_once_in_its_first_slice(spark, small_root):
+    root = tempfile.mkdtemp(prefix="again-")
+    for name in os.listdir(small_root):
+        if name != "execution_lines.parquet":
+            os.symlink(os.path.join(small_root, name), os.path.join(root, name))
+    lines = spark.read.parquet(os.path.join(small_root, "execution_lines.parquet"))
+    later = lines.where("line_id % 3 = 0").withColumn("loaded_at", F.expr("loaded_at + INTERVAL 9 YEARS"))
+    lines.unionByName(later).write.parquet(os.path.join(root, "execution_lines.parquet"))
+    found = revisions.refresh_incremental(spark, root, tempfile.mkdtemp(prefix="incr-"), n_batches=5)
+    assert_same_rows(found, small_root, panel_sql.BUILD_BUDGET_PANEL)
